@@ -20,10 +20,18 @@ def filesystem(root: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), root.removeprefix("file://")
 
 
+NAME_MAX = 255
+
+
 def temp_name(final_path: str) -> str:
-    """A dot-prefixed sibling of ``final_path``, unique to this write."""
+    """A dot-prefixed sibling of ``final_path`` (``.name.<id>``), unique to this write;
+    a shorter ``.tmp-<id>`` when the long form would exceed the name limit."""
     head, tail = final_path.rsplit("/", 1)
-    return f"{head}/.{tail}.{uuid.uuid4().hex[:12]}.tmp"
+    token = uuid.uuid4().hex[:12]
+    name = f".{tail}.{token}"
+    if len(name.encode("utf-8", "surrogateescape")) > NAME_MAX:
+        name = f".tmp-{token}"
+    return f"{head}/{name}"
 
 
 def write_atomic(fs: pafs.FileSystem, final_path: str, data: bytes, mtime_s: float | None = None) -> None:
