@@ -9,12 +9,12 @@ bytes. Each archive is written under a temporary name and renamed when complete.
 from __future__ import annotations
 
 import io
+import warnings
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from filefeed.sinks.files import filesystem, temp_name
@@ -59,7 +59,10 @@ def _zip_writer(out_root: str):
                 info = zipfile.ZipInfo(entry, date_time=FIXED_ENTRY_TIME)
                 info.compress_type = zipfile.ZIP_DEFLATED
                 info.external_attr = 0o644 << 16
-                current[5].writestr(info, bytes(content) if content is not None else b"")
+                with warnings.catch_warnings():
+                    # Two versions of one path may share a bundle; both are kept.
+                    warnings.simplefilter("ignore", UserWarning)
+                    current[5].writestr(info, bytes(content) if content is not None else b"")
                 current[6] += 1
         close()
         yield pd.DataFrame(done, columns=[f.name for f in ZIP_RESULT.fields])
@@ -110,5 +113,3 @@ def read_zip_entries(path: str) -> list[tuple[str, bytes]]:
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         return [(i.filename, zf.read(i)) for i in zf.infolist()]
 
-
-__all__ = ["write_zip_bundles", "read_zip_entries", "F"]
