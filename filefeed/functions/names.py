@@ -42,7 +42,8 @@ def stamp_ts(stamp: Column, lenient: bool = False) -> Column:
     if not lenient:
         secs = (second.cast("decimal(10,3)") + millis.cast("decimal(10,3)") / 1000).cast("decimal(16,6)")
         ts = F.try_make_timestamp(year, month, day, hour, minute, secs, F.lit("UTC"))
-        return F.when(valid_len, ts)
+        # make_timestamp accepts second 60 (as the next minute); a stamp may not.
+        return F.when(valid_len & (second < 60), ts)
     base = F.try_make_timestamp(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"), F.lit("UTC"))
     shift = F.make_interval(F.lit(0), month - 1, F.lit(0), day - 1, hour, minute,
                             (second + millis / 1000).cast("decimal(18,6)"))
