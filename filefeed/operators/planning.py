@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filefeed.session import materialize
+
 NO_QUOTA = 2**62  # stands for "unlimited" in comparisons
 CONFLICT_ACTIONS = {"replace": "replace", "ignore": "ignore", "fail": "failure"}
 
@@ -47,6 +49,7 @@ def plan_deliveries(rows: DataFrame, existing: DataFrame, quota_levels: list[int
          .withColumn("_e", F.coalesce("_e", F.lit(0)))
          .withColumn("_in_existing", F.coalesce("_in_existing", F.lit(False)))
          .withColumn("_live", F.col("_dir_exists") | F.coalesce(F.col("create_dirs"), F.lit(False))))
+    r = materialize(r)
 
     # Rows that could write: live and new names. Per (dir, name) only the earliest row
     # of each quota matters, and of those only rows with a higher quota than every
@@ -58,10 +61,14 @@ def plan_deliveries(rows: DataFrame, existing: DataFrame, quota_levels: list[int
     cand = (cand.withColumn("_prev_q", F.max("_q").over(wn))
             .where(F.col("_prev_q").isNull() | (F.col("_q") > F.col("_prev_q")))
             .drop("_prev_q"))
-    cand = cand.join(ex_counts, "dir", "left").withColumn("_e", F.coalesce("_e", F.lit(0)))
+    cand = materialize(cand.join(ex_counts, "dir", "left").withColumn("_e", F.coalesce("_e", F.lit(0))))
 
+    # A quota above every directory's existing entries plus distinct new names is
+    # never reached; such levels need no threshold.
+    reach = (cand.groupBy("dir", "_e").agg(F.countDistinct("filename").alias("_n"))
+             .agg(F.max(F.col("_e") + F.col("_n")).alias("m")).collect()[0]["m"]) or 0
     thresholds = None  # dir, _q, _t: position of the (q - e)-th write
-    for v in sorted(set(quota_levels)):
+    for v in sorted(q for q in set(quota_levels) if q <= reach):
         eligible = cand
         if thresholds is not None:
             eligible = eligible.join(thresholds, ["dir", "_q"], "left")
@@ -73,7 +80,7 @@ def plan_deliveries(rows: DataFrame, existing: DataFrame, quota_levels: list[int
                .where(F.col("_k") <= v)
                .where(F.col("_k") == F.lit(v) - F.col("_e"))
                .select("dir", F.lit(v).cast("long").alias("_q"), F.col("_wpos").alias("_t")))
-        thresholds = kth if thresholds is None else thresholds.unionByName(kth)
+        thresholds = materialize(kth if thresholds is None else thresholds.unionByName(kth))
 
     def passes(df: DataFrame, pos: str) -> DataFrame:
         if thresholds is None:

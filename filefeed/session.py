@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+_LOCK = threading.Lock()
+
 # Settings every job relies on: UTC rendering of times and adaptive execution,
 # which coalesces small shuffles and splits skewed join partitions at run time.
 DEFAULT_CONF = {
@@ -55,3 +62,46 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, run-unique folder for ``job`` under the shared root."""
     return f"{shared_root(spark)}/filefeed/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (once per context).
+
+    Equivalent to ``--py-files``: the package is zipped on the driver and added with
+    ``addPyFile``. Skipped when the workers can already import it (an installed package
+    is found through the same search path on every node).
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    with _LOCK:
+        if key in _SHIPPED:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="filefeed-"), "filefeed.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(pkg_dir):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+        sc.addPyFile(archive)
+        _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Save ``df`` and return a frame reading the saved copy, cutting its lineage.
+
+    Uses ``checkpoint()`` into the context's reliable checkpoint folder; without one,
+    writes a Parquet table into a fresh folder under ``spark.checkpoint.dir``.
+    A lost executor then re-reads the saved rows instead of recomputing the plan.
+    """
+    spark = df.sparkSession
+    try:
+        has_dir = spark.sparkContext.getCheckpointDir() is not None
+    except Exception:
+        has_dir = False
+    if has_dir:
+        return df.checkpoint(eager=True)
+    path = fresh_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (BinaryType, BooleanType, IntegerType, LongType, MapType,
                                StringType, StructField, StructType, TimestampType)
 
+from filefeed.session import ship_package
+
 
 def _schema(*fields: tuple) -> StructType:
     return StructType([StructField(name, kind, True) for name, kind in fields])
@@ -59,6 +61,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        ship_package(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

@@ -8,13 +8,10 @@ data present, then stop); pass ``trigger`` for a long-running service.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
 
 from filefeed.functions import names as N
@@ -38,32 +35,44 @@ def run(writer, checkpoint: str, trigger: dict | None = None):
 
 
 # ---------------------------------------------------------------- first row per key
+#
+# "First row per key" runs as a native streaming aggregation: the state holds, per
+# key, the smallest (landed_at, ...) struct seen so far, and update mode emits a key
+# only when that minimum changes. Each micro-batch's emitted rows are written to
+# their own folder (``batch=N``, overwritten if the batch is replayed after a
+# failure), and readers take the minimum per key over all batches. The result thus
+# equals the batch rule whatever the batch sizes, and a restart emits nothing twice.
 
 INGESTED = StructType([
     StructField("file_id", LongType()), StructField("feed", StringType()),
     StructField("full_path", StringType()), StructField("size", LongType()),
     StructField("modified_at", TimestampType()), StructField("landed_at", TimestampType()),
 ])
-SEEN = StructType([StructField("seen", LongType())])
 
 
-def _emit_first(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a path's earliest row (ties: smaller file_id) the first time the path is seen."""
-    if state.exists:
-        for _ in rows:
-            pass
-        return
-    pdf = pd.concat(list(rows)).sort_values(["landed_at", "file_id"]).head(1)
-    state.update((1,))
-    yield pdf[[f.name for f in INGESTED.fields]]
+def _batch_writer(folder: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id:08d}")
+    return write
+
+
+def _first_per_key(folder: str, key: str, schema: str, order: list[str]) -> DataFrame:
+    """Per key, the smallest row (by ``order``) over every emitted batch."""
+    spark = SparkSession.getActiveSession()
+    try:
+        rows = spark.read.parquet(folder)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    first = rows.groupBy(key).agg(F.min(F.struct(*order, *[c for c in rows.columns
+                                                            if c not in order + [key, "batch"]])).alias("r"))
+    return first.select(key, "r.*")
 
 
 def ingest_stream(stream: DataFrame) -> DataFrame:
-    """Each visible full path once: its earliest row, as a stateful operator keyed by path."""
-    rows = (stream.where(F.col("filename").rlike(VISIBLE))
-            .select("file_id", "feed", N.full_path().alias("full_path"), "size", "modified_at", "landed_at"))
-    return rows.groupBy("full_path").applyInPandasWithState(
-        _emit_first, INGESTED, SEEN, "append", GroupStateTimeout.NoTimeout)
+    """Per visible full path, the earliest row so far (ties: smaller file_id), in update mode."""
+    rows = stream.where(F.col("filename").rlike(VISIBLE)).withColumn("full_path", N.full_path())
+    first = F.min(F.struct("landed_at", "file_id", "feed", "size", "modified_at"))
+    return rows.groupBy("full_path").agg(first.alias("r")).select("full_path", "r.*")
 
 
 def stream_ingest_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -72,9 +81,11 @@ def stream_ingest_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
     use_utc(spark)
     out = out_dir or fresh_dir(spark, "stream_ingest")
     stream = table_stream(spark, tables_dir, "landed_files", max_files_per_trigger)
-    run(ingest_stream(stream).writeStream.format("parquet").option("path", f"{out}/ingested"),
+    run(ingest_stream(stream).writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/ingested")),
         f"{out}/checkpoint", trigger)
-    return spark.read.schema(INGESTED).parquet(f"{out}/ingested")
+    got = _first_per_key(f"{out}/ingested", "full_path", INGESTED.simpleString()[7:-1].replace(":", " "),
+                         ["landed_at", "file_id"])
+    return got.select([f.name for f in INGESTED.fields])
 
 
 ALERT = StructType([
@@ -84,31 +95,29 @@ ALERT = StructType([
 ])
 
 
-def _alert_first(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """At a file's first row: alert when it landed more than 6 whole hours after its name time."""
-    if state.exists:
-        for _ in rows:
-            pass
-        return
-    first = pd.concat(list(rows)).sort_values("landed_at").head(1)
-    state.update((1,))
-    lag = first["lag_hours"].iloc[0]
-    if pd.notna(lag) and lag > 6:
-        yield first[[f.name for f in ALERT.fields]]
-
-
 def stream_late_file_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            trigger: dict | None = None) -> DataFrame:
-    """Streaming alert: each file that lands seven or more whole hours after its name time."""
+                            late_after_hours: int = 6, trigger: dict | None = None) -> DataFrame:
+    """Streaming alert: each file whose first row lands more than ``late_after_hours`` whole
+    hours after its name time (seven or more by default)."""
     use_utc(spark)
     out = out_dir or fresh_dir(spark, "stream_alerts")
     stream = table_stream(spark, tables_dir, "landed_files")
+    first = (stream.groupBy("file_id")
+             .agg(F.min(F.struct("landed_at", "feed", "filename")).alias("r"))
+             .select("file_id", "r.*"))
     lag = F.floor((F.unix_micros("landed_at") - F.unix_micros(N.name_ts("filename"))) / F.lit(3_600_000_000))
-    rows = stream.select("file_id", "feed", "filename", "landed_at", lag.cast("long").alias("lag_hours"))
-    alerts = rows.groupBy("file_id").applyInPandasWithState(
-        _alert_first, ALERT, SEEN, "append", GroupStateTimeout.NoTimeout)
-    run(alerts.writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/checkpoint", trigger)
-    return spark.read.schema(ALERT).parquet(f"{out}/alerts")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/first_rows/batch={batch_id:08d}")
+        saved = batch.sparkSession.read.parquet(f"{out}/first_rows/batch={batch_id:08d}")
+        (saved.withColumn("lag_hours", lag.cast("long")).where(F.col("lag_hours") > late_after_hours)
+         .write.mode("overwrite").parquet(f"{out}/monitoring/batch={batch_id:08d}"))
+
+    run(first.writeStream.outputMode("update").foreachBatch(emit), f"{out}/checkpoint", trigger)
+    rows = _first_per_key(f"{out}/first_rows", "file_id",
+                          "file_id long, landed_at timestamp, feed string, filename string", ["landed_at"])
+    alerts = rows.withColumn("lag_hours", lag.cast("long")).where(F.col("lag_hours") > late_after_hours)
+    return alerts.select([f.name for f in ALERT.fields])
 
 
 # ---------------------------------------------------------------- dashboard upserts
