@@ -63,9 +63,9 @@ def plan_deliveries(rows: DataFrame, existing: DataFrame, quota_levels: list[int
             .drop("_prev_q"))
     cand = materialize(cand.join(ex_counts, "dir", "left").withColumn("_e", F.coalesce("_e", F.lit(0))))
 
-    # A quota above every directory's existing entries plus distinct new names is
-    # never reached; such levels need no threshold.
-    reach = (cand.groupBy("dir", "_e").agg(F.countDistinct("filename").alias("_n"))
+    # A quota above every directory's existing entries plus candidate rows (an upper
+    # bound on its new names, counted map-side) is never reached; skip such levels.
+    reach = (cand.groupBy("dir", "_e").agg(F.count("*").alias("_n"))
              .agg(F.max(F.col("_e") + F.col("_n")).alias("m")).collect()[0]["m"]) or 0
     thresholds = None  # dir, _q, _t: position of the (q - e)-th write
     for v in sorted(q for q in set(quota_levels) if q <= reach):
