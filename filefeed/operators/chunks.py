@@ -61,17 +61,21 @@ def reassemble(chunks: DataFrame, key: str = "transfer_id") -> DataFrame:
     tile ``[0, total_size)`` exactly (no gap, no overlap). Output: ``key, filename,
     route, content`` (content null on failure).
     """
+    # One row per (offset, bytes); a length that disagrees with the bytes on any copy is kept as a flag.
     uniq = (chunks.withColumn("_d", F.sha2("bytes", 256))
-            .dropDuplicates([key, "offset", "_d"]).drop("_d"))
+            .withColumn("_bad_len", (F.octet_length("bytes") != F.col("length")).cast("int"))
+            .groupBy(key, "offset", "_d")
+            .agg(F.min("filename").alias("filename"), F.max("total_size").alias("total_size"),
+                 F.max("length").alias("length"), F.max("_bad_len").alias("_bad_len"),
+                 F.first("bytes").alias("bytes")))
     w = Window.partitionBy(key).orderBy("offset")
     ordered = (uniq.withColumn("_prev_end", F.lag(F.col("offset") + F.col("length")).over(w))
-               .withColumn("_bad_len", F.octet_length("bytes") != F.col("length"))
                .withColumn("_gap", F.coalesce(F.col("_prev_end"), F.lit(0)) != F.col("offset")))
     g = ordered.groupBy(key).agg(
         F.min("filename").alias("filename"),
         F.max("total_size").alias("total_size"),
         F.max(F.col("offset") + F.col("length")).alias("_end"),
-        F.max(F.col("_bad_len").cast("int")).alias("_bad_len"),
+        F.max("_bad_len").alias("_bad_len"),
         F.max(F.col("_gap").cast("int")).alias("_gap"),
         F.count("*").alias("_n"), F.countDistinct("offset").alias("_offsets"),
         F.expr("listagg(bytes, X'') WITHIN GROUP (ORDER BY offset)").alias("_content"))

@@ -9,9 +9,10 @@ import duckdb
 
 from filefeed.plans import (bundles, content, delivery, file_names, folders, landing_reports, ledger, notices,
                             outbound, remote, transfer)
+from filefeed.streaming import jobs as streams
 
 MODULES = [bundles, content, delivery, file_names, folders, landing_reports, ledger, notices, outbound, remote,
-           transfer]
+           transfer, streams]
 
 
 def job(name):
