@@ -34,21 +34,41 @@ def temp_name(final_path: str) -> str:
     return f"{head}/{name}"
 
 
+_MADE: set[tuple[int, str]] = set()
+
+
 def write_atomic(fs: pafs.FileSystem, final_path: str, data: bytes, mtime_s: float | None = None) -> None:
-    """Write ``data`` to a temporary name, then rename it to ``final_path``."""
+    """Write ``data`` to a temporary name, then rename it to ``final_path``.
+
+    Parent folders are created once per worker process; local paths use plain OS calls.
+    """
     parent = final_path.rsplit("/", 1)[0]
-    if parent:
-        fs.create_dir(parent, recursive=True)
+    local = isinstance(fs, pafs.LocalFileSystem)
+    key = (id(fs), parent)
+    if parent and key not in _MADE:
+        if local:
+            os.makedirs(parent, exist_ok=True)
+        else:
+            fs.create_dir(parent, recursive=True)
+        _MADE.add(key)
     tmp = temp_name(final_path)
     try:
-        with fs.open_output_stream(tmp) as out:
-            out.write(data)
-        if mtime_s is not None and isinstance(fs, pafs.LocalFileSystem):
-            os.utime(tmp, (mtime_s, mtime_s))
-        fs.move(tmp, final_path)
+        if local:
+            with open(tmp, "wb") as out:
+                out.write(data)
+            if mtime_s is not None:
+                os.utime(tmp, (mtime_s, mtime_s))
+            os.replace(tmp, final_path)
+        else:
+            with fs.open_output_stream(tmp) as out:
+                out.write(data)
+            fs.move(tmp, final_path)
     except Exception:
         try:
-            fs.delete_file(tmp)
-        except Exception:
+            if local:
+                os.unlink(tmp)
+            else:
+                fs.delete_file(tmp)
+        except OSError:
             pass
         raise
