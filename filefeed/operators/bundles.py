@@ -50,9 +50,13 @@ def hourly_backfill(candidates: DataFrame) -> DataFrame:
         "bundle", F.concat(F.date_format(F.date_trunc("hour", "modified_at"), BUNDLE_STAMP), F.lit(".zip")))
 
 
-def with_entry_names(members: DataFrame, group: tuple[str, ...] = ("feed", "bundle")) -> DataFrame:
+def with_entry_names(members: DataFrame, group: tuple[str, ...] = ("feed", "bundle"),
+                     keep_dirs: bool = False) -> DataFrame:
     """Entry name inside the zip: the file name, or ``path + filename`` where the name
-    occurs more than once in the bundle."""
+    occurs more than once in the bundle. ``keep_dirs`` always keeps the relative path."""
+    if keep_dirs:
+        rel = F.when(F.col("path") == "/", F.col("filename")).otherwise(F.concat("path", "filename"))
+        return members.withColumn("entry", rel)
     w = Window.partitionBy(*group, "filename")
     dup = F.count("*").over(w) > 1
     return members.withColumn("entry", F.when(dup, F.concat("path", "filename")).otherwise(F.col("filename")))

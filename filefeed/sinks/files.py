@@ -9,6 +9,7 @@ and a rerun leaves the same files. Paths may be local/NFS paths or any URI
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 import pyarrow.fs as pafs
@@ -37,9 +38,40 @@ def temp_name(final_path: str) -> str:
 _MADE: set[tuple[int, str]] = set()
 
 
-def write_atomic(fs: pafs.FileSystem, final_path: str, data: bytes, mtime_s: float | None = None) -> None:
+RENAME_TRIES = 10
+RENAME_PAUSE_S = 0.1
+
+
+def _apply_metadata(path: str, mode: int | None, owner: str | None, group: str | None) -> None:
+    """Set permissions, owner and group; failures are tolerated (the file stands)."""
+    try:
+        if mode is not None:
+            os.chmod(path, mode)
+        if owner is not None or group is not None:
+            import shutil
+            shutil.chown(path, user=owner, group=group)
+    except (OSError, LookupError):
+        pass
+
+
+def _replace_with_retries(tmp: str, final_path: str) -> None:
+    for attempt in range(RENAME_TRIES):
+        try:
+            os.replace(tmp, final_path)
+            return
+        except OSError:
+            if attempt == RENAME_TRIES - 1:
+                raise
+            time.sleep(RENAME_PAUSE_S)
+
+
+def write_atomic(fs: pafs.FileSystem, final_path: str, data: bytes, mtime_s: float | None = None,
+                 mode: int | None = None, owner: str | None = None, group: str | None = None) -> None:
     """Write ``data`` to a temporary name, then rename it to ``final_path``.
 
+    Optional modify time, permissions (``mode``), owner and group are set on the
+    temporary file before the rename; metadata errors are tolerated, other errors
+    remove the temporary file and raise. The rename is tried 10 times, 100 ms apart.
     Parent folders are created once per worker process; local paths use plain OS calls.
     """
     parent = final_path.rsplit("/", 1)[0]
@@ -56,9 +88,10 @@ def write_atomic(fs: pafs.FileSystem, final_path: str, data: bytes, mtime_s: flo
         if local:
             with open(tmp, "wb") as out:
                 out.write(data)
+            _apply_metadata(tmp, mode, owner, group)
             if mtime_s is not None:
                 os.utime(tmp, (mtime_s, mtime_s))
-            os.replace(tmp, final_path)
+            _replace_with_retries(tmp, final_path)
         else:
             with fs.open_output_stream(tmp) as out:
                 out.write(data)

@@ -70,3 +70,13 @@ def read_or_empty(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     if fs.get_file_info(base).type == pafs.FileType.Directory:
         return spark.read.schema(schema).parquet(table_dir)
     return spark.createDataFrame([], schema)
+
+
+def write_routes(result: DataFrame, out_dir: str, route_col: str = "route") -> dict[str, DataFrame]:
+    """Split a routed result into one output per route (``out_dir/route=<r>``) in a single
+    write, so every input row lands in exactly one output; returns a frame per route."""
+    result.write.mode("errorifexists").partitionBy(route_col).parquet(out_dir)
+    spark = result.sparkSession
+    written = spark.read.parquet(out_dir)
+    routes = [r[0] for r in written.select(route_col).distinct().limit(10_000).collect()]
+    return {r: written.where(written[route_col] == r) for r in routes}
