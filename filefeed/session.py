@@ -89,19 +89,14 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def materialize(df):
-    """Save ``df`` and return a frame reading the saved copy, cutting its lineage.
+    """Save ``df`` as a Parquet table in a fresh folder under ``spark.checkpoint.dir`` and
+    return a frame reading it, cutting its lineage.
 
-    Uses ``checkpoint()`` into the context's reliable checkpoint folder; without one,
-    writes a Parquet table into a fresh folder under ``spark.checkpoint.dir``.
-    A lost executor then re-reads the saved rows instead of recomputing the plan.
+    Unlike ``Dataset.checkpoint()``, which computes its input once for the count and
+    again to write the checkpoint, this computes it once. A lost executor then re-reads
+    the saved rows instead of recomputing the plan.
     """
     spark = df.sparkSession
-    try:
-        has_dir = spark.sparkContext.getCheckpointDir() is not None
-    except Exception:
-        has_dir = False
-    if has_dir:
-        return df.checkpoint(eager=True)
     path = fresh_dir(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
