@@ -86,6 +86,5 @@ def _write_and_summarise(t: Tables, chosen: DataFrame, out: str) -> DataFrame:
         .write.mode("errorifexists").parquet(f"{out}/_manifest")
     manifest = spark.read.parquet(f"{out}/_manifest")
     content = t.landed_files.select("file_id", "content").dropDuplicates(["file_id"])
-    written = write_zip_bundles(manifest.join(content, "file_id"), f"{out}/zips")
-    written.write.mode("errorifexists").parquet(f"{out}/_archives")
+    write_zip_bundles(manifest.join(content, "file_id"), f"{out}/zips")
     return B.bundle_summary(manifest)

@@ -177,8 +177,8 @@ def stream_hourly_bundles(spark: SparkSession, tables_dir: str, out_dir: str | N
         rows = exploded.select("feed", F.concat("_stamp", F.lit(".zip")).alias("bundle"), "m.*")
         one = rows.dropDuplicates(["feed", "bundle", "file_id"])
         named = B.with_entry_names(one)
-        write_zip_bundles(named.join(landed, "file_id"), f"{out}/zips").write.mode("overwrite") \
-            .parquet(f"{out}/zip_receipts/batch={batch_id:08d}")
+        (write_zip_bundles(named.join(landed, "file_id"), f"{out}/zips")
+         .write.mode("overwrite").parquet(f"{out}/zip_receipts/batch={batch_id:08d}"))
 
     run(closed.writeStream.outputMode("append").foreachBatch(close), f"{out}/checkpoint", trigger)
     schema = (f"feed string, window_start timestamp, window_end timestamp, members array<{BUNDLE_MEMBER}>, "

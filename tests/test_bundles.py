@@ -45,7 +45,7 @@ def test_zips_hold_member_bytes_and_rerun_is_identical(spark, sf0001, scratch):
     by_bundle = {}
     for m in manifest:
         by_bundle.setdefault((m.feed, m.bundle), {})[m.entry] = content[m.file_id]
-    zips = glob.glob(f"{scratch}/a/zips/*/*.zip")
+    zips = glob.glob(f"{scratch}/a/zips/[!_]*/*.zip")
     assert len(zips) == len(summary)
     for z in zips:
         feed, bundle = z.split("/")[-2], os.path.basename(z)
@@ -55,7 +55,8 @@ def test_zips_hold_member_bytes_and_rerun_is_identical(spark, sf0001, scratch):
         assert summary[(feed, bundle)].entries == [e for e, _ in entries]
         with open(z, "rb") as a, open(z.replace("/a/", "/b/"), "rb") as b:
             assert a.read() == b.read()
-    assert not glob.glob(f"{scratch}/a/zips/*/.*")
+    assert not glob.glob(f"{scratch}/a/zips/[!_]*/.*")
+    assert not os.path.exists(f"{scratch}/a/zips/_parts")
 
 
 def test_hourly_job_modes(spark, sf001, scratch):
@@ -63,3 +64,29 @@ def test_hourly_job_modes(spark, sf001, scratch):
     modes = {r.feed: r.bundle_mode for r in Tables(spark, sf001).feed_config.collect()}
     assert out and all(r.bundle == "20260310080000.zip" for r in out.values())
     assert all(f in modes for f in out)
+
+
+def test_one_bundle_split_over_many_parts(spark, scratch):
+    import hashlib
+    import struct
+    import zipfile
+
+    from filefeed.sinks.archives import _central_records, write_zip_bundles
+    rows = [("F", "b.zip", f"e{i:04d}", bytearray(hashlib.sha256(str(i).encode()).digest() * (i % 7)))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "feed string, bundle string, entry string, content binary")
+    out = write_zip_bundles(df, f"{scratch}/z", partitions=16).collect()
+    assert len(out) == 1 and out[0].members == 600
+    with zipfile.ZipFile(out[0].zip_path) as zf:
+        assert zf.testzip() is None
+        assert [(i.filename, zf.read(i)) for i in zf.infolist()] == [(e, bytes(c)) for _, _, e, c in rows]
+    # Rebasing past 4 GiB moves the offset into a ZIP64 extra field.
+    buf = __import__("io").BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("x", b"abc")
+        start = zf.start_dir
+    rec = next(_central_records(buf.getvalue()[start:], 1, 5 << 30))
+    assert struct.unpack_from("<I", rec, 42)[0] == 0xFFFFFFFF
+    n, m = struct.unpack_from("<HH", rec, 28)
+    extra = rec[46 + n:46 + n + m]
+    assert struct.unpack_from("<HHQ", extra, 0) == (1, 8, 5 << 30)
