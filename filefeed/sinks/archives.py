@@ -22,6 +22,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -223,8 +224,9 @@ def write_zip_bundles(members: DataFrame, out_root: str, partitions: int | None
     archives = parts.groupBy("feed", "bundle").applyInPandas(_assembler(out_root), ZIP_RESULT)
     archives.write.mode("overwrite").parquet(f"{out_root}/_archives")
     fs, base = filesystem(out_root)
-    fs.delete_dir(f"{base}/_parts")
-    fs.delete_dir(f"{base}/_parts_manifest")
+    for made in (f"{base}/_parts", f"{base}/_parts_manifest"):
+        if fs.get_file_info(made).type == pafs.FileType.Directory:
+            fs.delete_dir(made)
     return spark.read.parquet(f"{out_root}/_archives")
 
 
