@@ -88,3 +88,34 @@ def _write_and_summarise(t: Tables, chosen: DataFrame, out: str) -> DataFrame:
     content = t.landed_files.select("file_id", "content").dropDuplicates(["file_id"])
     write_zip_bundles(manifest.join(content, "file_id"), f"{out}/zips")
     return B.bundle_summary(manifest)
+
+
+MANIFEST = "feed string, bundle string, entry string, size long, compressed_size long, crc32 string"
+
+
+def _read_manifests(batches):
+    import zipfile
+
+    import pandas as pd
+
+    from filefeed.sinks.files import filesystem
+    for pdf in batches:
+        rows = []
+        for feed, bundle, path in zip(pdf["feed"], pdf["bundle"], pdf["zip_path"]):
+            fs, p = filesystem(path)
+            with fs.open_input_file(p) as f, zipfile.ZipFile(f) as zf:
+                for info in zf.infolist():
+                    rows.append((feed, bundle, info.filename, info.file_size, info.compress_size,
+                                 f"{info.CRC:08x}"))
+        yield pd.DataFrame(rows, columns=["feed", "bundle", "entry", "size", "compressed_size", "crc32"])
+
+
+def zip_bundle_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backfill the hourly zips, then read each written archive's central directory back:
+    one row per entry with its size, compressed size and CRC-32 — a check of the bundles
+    that does not unpack them. Each archive is read by one task, directory only."""
+    use_utc(spark)
+    out = out_dir or fresh_dir(spark, "zip_manifest")
+    backfill_hourly_zips(spark, tables_dir, out).collect()
+    archives = spark.read.parquet(f"{out}/zips/_archives")
+    return archives.select("feed", "bundle", "zip_path").repartition("zip_path").mapInPandas(_read_manifests, MANIFEST)

@@ -88,3 +88,18 @@ def plan_remote_fetch(spark: SparkSession, tables_dir: str, per_directory: int =
 
 
 __all__ = ["fetch_uri"]
+
+
+def remote_fetch_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: remote files fetched successfully, and the mean and largest delay (seconds)
+    from a file's first listing to its first successful fetch."""
+    t = Tables(spark, tables_dir)
+    files = L.files_only(t.remote_listing)
+    first_seen = (files.groupBy("host", "dir", "name").agg(F.min("listed_at").alias("first_listed"))
+                  .withColumn("uri", F.concat(F.lit("ftp://"), "host", "dir", F.lit("/"), "name")))
+    fetched = (t.transfer_events.where((F.lower("event") == "fetch") & (F.lower("outcome") == "success"))
+               .groupBy("uri").agg(F.min("event_at").alias("fetched_at")))
+    lag = (F.unix_micros("fetched_at") - F.unix_micros("first_listed")) / F.lit(1_000_000)
+    return (first_seen.join(fetched, "uri").withColumn("lag_s", lag)
+            .groupBy("host").agg(F.count("*").alias("fetched"), F.avg("lag_s").alias("mean_lag_s"),
+                                 F.floor(F.max("lag_s")).cast("long").alias("max_lag_s")))

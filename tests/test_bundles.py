@@ -90,3 +90,18 @@ def test_one_bundle_split_over_many_parts(spark, scratch):
     n, m = struct.unpack_from("<HH", rec, 28)
     extra = rec[46 + n:46 + n + m]
     assert struct.unpack_from("<HHQ", extra, 0) == (1, 8, 5 << 30)
+
+
+def test_zip_manifest_matches_member_bytes(spark, sf0001, scratch):
+    import zlib
+
+    from filefeed.plans.bundles import zip_bundle_manifest
+    got = zip_bundle_manifest(spark, sf0001, scratch).collect()
+    manifest = spark.read.parquet(f"{scratch}/_manifest").collect()
+    content = {r.file_id: bytes(r.content) for r in
+               Tables(spark, sf0001).landed_files.select("file_id", "content").collect()}
+    expect = {(m.feed, m.bundle, m.entry): content[m.file_id] for m in manifest}
+    assert len(got) == len(expect)
+    for r in got:
+        data = expect[(r.feed, r.bundle, r.entry)]
+        assert r.size == len(data) and r.crc32 == f"{zlib.crc32(data):08x}"
