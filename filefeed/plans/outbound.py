@@ -16,7 +16,7 @@ from filefeed.plans.delivery import existing_entries, quota_levels, write_planne
 from filefeed.operators.planning import plan_deliveries
 from filefeed.functions.destinations import target_dir
 from filefeed.operators.joins import broadcast_if_small
-from filefeed.plans.notices import message_counts, routed_messages
+from filefeed.plans.notices import routed_messages
 from filefeed.session import fresh_dir, use_utc
 from filefeed.sinks.http import send_requests
 from filefeed.sinks.messages import publish

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from filefeed.operators import listing as L
 from filefeed.operators.dedupe import current_remote
-from filefeed.plans.ledger import fetch_uri
 from filefeed.sources.tables import Tables
 
 
@@ -87,8 +86,6 @@ def plan_remote_fetch(spark: SparkSession, tables_dir: str, per_directory: int =
     return capped.select("host", "dir", "name", "size", "modified_at", "listed_at")
 
 
-__all__ = ["fetch_uri"]
-
 
 def remote_fetch_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host: remote files fetched successfully, and the mean and largest delay (seconds)
