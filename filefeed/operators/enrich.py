@@ -45,11 +45,15 @@ def with_permissions(df: DataFrame, column: str = "permissions") -> DataFrame:
 
 
 def with_destination(df: DataFrame, template: str | None = None, dot_rename: bool = True,
-                     temp_name: str | None = None) -> DataFrame:
+                     temp_name: str | None = None, home: str | None = None) -> DataFrame:
     """Adds ``dir``, ``final_path`` and ``temp_path`` from a ``${name}`` template (a literal,
-    or the ``target_dir`` column when ``template`` is None)."""
+    or the ``target_dir`` column when ``template`` is None). A relative result resolves
+    against ``home`` (a remote login directory) when given."""
     tpl = F.lit(template) if template is not None else F.col("target_dir")
-    out = df.withColumn("dir", target_dir(tpl)).withColumn("final_path", F.concat("dir", "filename"))
+    d = target_dir(tpl)
+    if home is not None:
+        d = F.when(d.startswith("/"), d).otherwise(target_dir(F.concat(F.lit(home.rstrip("/") + "/"), d)))
+    out = df.withColumn("dir", d).withColumn("final_path", F.concat("dir", "filename"))
     tmp = (F.concat("dir", F.lit(temp_name)) if temp_name else
            F.concat("dir", F.lit("."), "filename") if dot_rename else F.col("final_path"))
     return out.withColumn("temp_path", tmp)

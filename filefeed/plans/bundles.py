@@ -117,5 +117,5 @@ def zip_bundle_manifest(spark: SparkSession, tables_dir: str, out_dir: str | Non
     use_utc(spark)
     out = out_dir or fresh_dir(spark, "zip_manifest")
     backfill_hourly_zips(spark, tables_dir, out).collect()
-    archives = spark.read.parquet(f"{out}/zips/_archives")
+    archives = spark.read.parquet(f"{out}/zips/_archives-*")
     return archives.select("feed", "bundle", "zip_path").repartition("zip_path").mapInPandas(_read_manifests, MANIFEST)

@@ -39,7 +39,7 @@ def folder_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write the current version of every landing path into a fresh tree and read the tree
     back (every entry, hidden and empty ones included): rel_path, size and MD5."""
     out, root = _tree(spark, tables_dir, out_dir, "folder_tree")
-    files = list_tree(spark, root, f"{out}/listing").where(~F.col("is_dir"))
+    files = list_tree(spark, root, f"{out}/listing").where(~F.col("is_dir") & ~F.col("is_link"))
     got = fetch_files(files, root).where(F.col("route") == "success")
     return got.select("rel_path", F.octet_length("content").cast("long").alias("size"),
                       F.md5("content").alias("md5"))

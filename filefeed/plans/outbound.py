@@ -20,7 +20,7 @@ from filefeed.plans.notices import routed_messages
 from filefeed.session import fresh_dir, use_utc
 from filefeed.sinks.http import send_requests
 from filefeed.sinks.messages import publish
-from filefeed.sinks.tables import append
+from filefeed.sinks.tables import append, write_batch
 from filefeed.sources.remote import fetch_remote
 from filefeed.sources.tables import Tables
 from filefeed.streaming.jobs import run
@@ -92,8 +92,7 @@ def stream_remote_polling(spark: SparkSession, tables_dir: str, out_dir: str | N
         reqs = todo.select(F.col("entry_id").alias("order_id"), "host", F.lit(None).cast("int").alias("port"),
                            F.concat("dir", F.lit("/"), "name").alias("remote_path"), "uri")
         got = fetch_remote(reqs.drop("uri"), opener).join(reqs.select("order_id", "uri"), "order_id")
-        (got.drop("content").withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{receipts}/batch={batch_id:08d}"))
+        write_batch(got.drop("content").withColumn("batch", F.lit(batch_id)), receipts, batch_id)
 
     run(stream.writeStream.foreachBatch(poll), f"{out}/checkpoint", trigger)
     try:

@@ -10,7 +10,8 @@ bytes do not depend on where a part boundary falls, so reruns write equal archiv
 
 Compression, the costly step, is spread over all tasks; the per-bundle step only
 copies bytes. Archives and parts go through temporary names and renames, and parts
-are removed once every archive is in place.
+are removed once every archive is in place (only the run-unique folders this call
+created).
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+import uuid
+
 from filefeed.sinks.files import filesystem, temp_name
 
 FIXED_ENTRY_TIME = (1980, 1, 1, 0, 0, 0)
@@ -45,7 +48,7 @@ ZIP_RESULT = StructType([
 ])
 
 
-def _part_writer(root: str):
+def _part_writer(root: str, parts_dir: str):
     """Write each (feed, bundle) run of a sorted partition into one part zip."""
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = filesystem(root)
@@ -67,7 +70,7 @@ def _part_writer(root: str):
             for feed, bundle, entry, content in zip(pdf["feed"], pdf["bundle"], pdf["entry"], pdf["content"]):
                 if cur is None or (cur[0], cur[1]) != (feed, bundle):
                     close()
-                    folder = f"{base}/_parts/{feed}/{bundle}"
+                    folder = f"{base}/{parts_dir}/{feed}/{bundle}"
                     fs.create_dir(folder, recursive=True)
                     key = entry.encode("utf-8", "surrogateescape").hex()[:64]
                     final = f"{folder}/{key}.part"
@@ -212,22 +215,24 @@ def write_zip_bundles(members: DataFrame, out_root: str, partitions: int | None
 
     ``members`` needs ``feed, bundle, entry, content``; entries are stored in name
     order. Returns one row per archive (the result is computed eagerly and saved under
-    ``out_root/_archives``).
+    ``out_root/_archives-<run id>``).
     """
     spark = members.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism * 2
     ordered = (members.select("feed", "bundle", "entry", "content")
                .repartitionByRange(n, "feed", "bundle", "entry")
                .sortWithinPartitions("feed", "bundle", "entry"))
-    ordered.mapInPandas(_part_writer(out_root), PART).write.mode("overwrite").parquet(f"{out_root}/_parts_manifest")
-    parts = spark.read.parquet(f"{out_root}/_parts_manifest")
+    run = uuid.uuid4().hex[:12]
+    parts_dir, manifest = f"_parts-{run}", f"_parts_manifest-{run}"
+    ordered.mapInPandas(_part_writer(out_root, parts_dir), PART).write.parquet(f"{out_root}/{manifest}")
+    parts = spark.read.parquet(f"{out_root}/{manifest}")
     archives = parts.groupBy("feed", "bundle").applyInPandas(_assembler(out_root), ZIP_RESULT)
-    archives.write.mode("overwrite").parquet(f"{out_root}/_archives")
+    archives.write.parquet(f"{out_root}/_archives-{run}")
     fs, base = filesystem(out_root)
-    for made in (f"{base}/_parts", f"{base}/_parts_manifest"):
+    for made in (f"{base}/{parts_dir}", f"{base}/{manifest}"):  # made by this call only
         if fs.get_file_info(made).type == pafs.FileType.Directory:
             fs.delete_dir(made)
-    return spark.read.parquet(f"{out_root}/_archives")
+    return spark.read.parquet(f"{out_root}/_archives-{run}")
 
 
 def read_zip_entries(path: str) -> list[tuple[str, bytes]]:

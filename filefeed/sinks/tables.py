@@ -80,3 +80,20 @@ def write_routes(result: DataFrame, out_dir: str, route_col: str = "route") -> d
     written = spark.read.parquet(out_dir)
     routes = [r[0] for r in written.select(route_col).distinct().limit(10_000).collect()]
     return {r: written.where(written[route_col] == r) for r in routes}
+
+
+def batch_committed(table_dir: str, batch_id: int) -> bool:
+    """True when micro-batch ``batch_id`` of a per-batch table has been written completely."""
+    fs, base = _fs(table_dir)
+    marker = f"{base.rstrip('/')}/batch={batch_id:08d}/_SUCCESS"
+    return fs.get_file_info(marker).type == pafs.FileType.File
+
+
+def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``table_dir/batch=N`` exactly once.
+
+    A batch replayed after a restart finds its committed folder and writes nothing,
+    so nothing is ever overwritten or removed.
+    """
+    if not batch_committed(table_dir, batch_id):
+        df.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/batch={batch_id:08d}")

@@ -114,13 +114,15 @@ def _completer(opener: Callable):
                 if action == "keep":
                     out.append((oid, "kept"))
                     continue
+                if action == "delete":
+                    # Sources are never removed by this library: a delete decision is
+                    # reported for the owner of the remote tree to carry out.
+                    out.append((oid, "delete pending"))
+                    continue
                 key = (host, int(port) if pd.notna(port) else DEFAULT_PORT)
                 try:
                     s = sessions.get(key) or sessions.setdefault(key, opener(*key))
-                    if action == "delete":
-                        s.delete(src)
-                    else:
-                        s.rename(src, target)
+                    s.rename(src, target)
                     out.append((oid, "done"))
                 except ftplib.error_perm as exc:
                     # A source that is already gone counts as done.
@@ -137,7 +139,10 @@ def _completer(opener: Callable):
 
 
 def apply_completions(plan: DataFrame, opener: Callable | None = None) -> DataFrame:
-    """Carry out ``keep``/``move``/``delete`` decisions (``order_id, host, port, source,
-    action, target``). Failures are warnings; the delivery stands."""
+    """Carry out completion decisions (``order_id, host, port, source, action, target``):
+    ``move`` renames the remote source; ``keep`` does nothing; ``delete`` is reported as
+    pending and left to the tree's owner, since sources are never removed here. A
+    source already gone counts as done; other failures are warnings and the delivery
+    stands."""
     return plan.select("order_id", "host", "port", "source", "action", "target") \
         .mapInPandas(_completer(opener or ftp_opener()), COMPLETED)

@@ -18,7 +18,7 @@ from filefeed.functions import names as N
 from filefeed.operators import bundles as B
 from filefeed.session import fresh_dir, use_utc
 from filefeed.sinks.archives import write_zip_bundles
-from filefeed.sinks.tables import read_current, upsert
+from filefeed.sinks.tables import batch_committed, read_current, upsert, write_batch
 from filefeed.sources.tables import Tables
 from filefeed.streaming.sources import table_stream
 
@@ -52,7 +52,7 @@ INGESTED = StructType([
 
 def _batch_writer(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id:08d}")
+        write_batch(batch, folder, batch_id)
     return write
 
 
@@ -108,10 +108,10 @@ def stream_late_file_alerts(spark: SparkSession, tables_dir: str, out_dir: str |
     lag = F.floor((F.unix_micros("landed_at") - F.unix_micros(N.name_ts("filename"))) / F.lit(3_600_000_000))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/first_rows/batch={batch_id:08d}")
+        write_batch(batch, f"{out}/first_rows", batch_id)
         saved = batch.sparkSession.read.parquet(f"{out}/first_rows/batch={batch_id:08d}")
-        (saved.withColumn("lag_hours", lag.cast("long")).where(F.col("lag_hours") > late_after_hours)
-         .write.mode("overwrite").parquet(f"{out}/monitoring/batch={batch_id:08d}"))
+        write_batch(saved.withColumn("lag_hours", lag.cast("long")).where(F.col("lag_hours") > late_after_hours),
+                    f"{out}/monitoring", batch_id)
 
     run(first.writeStream.outputMode("update").foreachBatch(emit), f"{out}/checkpoint", trigger)
     rows = _first_per_key(f"{out}/first_rows", "file_id",
@@ -170,15 +170,16 @@ def stream_hourly_bundles(spark: SparkSession, tables_dir: str, out_dir: str | N
     def close(batch: DataFrame, batch_id: int) -> None:
         b = batch.select("feed", F.col("window.start").alias("window_start"),
                          F.col("window.end").alias("window_end"), "members")
-        b.write.mode("overwrite").parquet(f"{out}/bundles/batch={batch_id:08d}")
+        if batch_committed(f"{out}/zip_receipts", batch_id):
+            return
+        write_batch(b, f"{out}/bundles", batch_id)
         saved = batch.sparkSession.read.parquet(f"{out}/bundles/batch={batch_id:08d}")
         exploded = saved.select("feed", F.date_format("window_start", B.BUNDLE_STAMP).alias("_stamp"),
                                 F.explode("members").alias("m"))
         rows = exploded.select("feed", F.concat("_stamp", F.lit(".zip")).alias("bundle"), "m.*")
         one = rows.dropDuplicates(["feed", "bundle", "file_id"])
         named = B.with_entry_names(one)
-        (write_zip_bundles(named.join(landed, "file_id"), f"{out}/zips")
-         .write.mode("overwrite").parquet(f"{out}/zip_receipts/batch={batch_id:08d}"))
+        write_batch(write_zip_bundles(named.join(landed, "file_id"), f"{out}/zips"), f"{out}/zip_receipts", batch_id)
 
     run(closed.writeStream.outputMode("append").foreachBatch(close), f"{out}/checkpoint", trigger)
     schema = (f"feed string, window_start timestamp, window_end timestamp, members array<{BUNDLE_MEMBER}>, "

@@ -25,12 +25,14 @@ def folder_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1
                   archive_dir: str | None = None) -> DataFrame:
     """Arriving files under ``root`` as a stream of rows (bytes, name, directories, size,
     modify time), each file once per checkpoint, at most ``max_files_per_trigger`` per
-    batch. ``clean_source`` may be ``delete`` or ``archive`` (with ``archive_dir``) to
-    consume sources once their batch is committed; the default keeps them.
+    batch. ``clean_source='archive'`` (with ``archive_dir``) moves sources away once their
+    batch is committed; the default keeps them. Sources are never deleted.
 
     Like the batch ``binaryFile`` scan it skips names starting with ``.`` or ``_``.
     """
     from pyspark.sql import functions as F
+    if clean_source not in ("off", "archive"):
+        raise ValueError("clean_source must be 'off' or 'archive'")
     base = root.rstrip("/")
     schema = "path string, modificationTime timestamp, length long, content binary"
     reader = (spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")

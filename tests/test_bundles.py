@@ -56,7 +56,7 @@ def test_zips_hold_member_bytes_and_rerun_is_identical(spark, sf0001, scratch):
         with open(z, "rb") as a, open(z.replace("/a/", "/b/"), "rb") as b:
             assert a.read() == b.read()
     assert not glob.glob(f"{scratch}/a/zips/[!_]*/.*")
-    assert not os.path.exists(f"{scratch}/a/zips/_parts")
+    assert not glob.glob(f"{scratch}/a/zips/_parts*")
 
 
 def test_hourly_job_modes(spark, sf001, scratch):

@@ -86,3 +86,41 @@ def test_delivery_rerun_leaves_same_files(spark, sf0001, scratch):
     assert second == first and snapshot() == before
     written = {k for k, v in first.items() if v[0] in ("write", "replace")}
     assert len(before) <= len(written)
+
+
+def test_transfer_log_lines_end_in_crlf(spark, sf0001, scratch):
+    from filefeed.plans.ledger import write_transfer_log
+    rows = write_transfer_log(spark, sf0001, scratch).collect()
+    text = b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{scratch}/log/part-*")))
+    lines = text.split(b"\r\n")
+    assert lines[-1] == b"" and len(lines) - 1 == len(rows)
+    assert sorted(x.decode() for x in lines[:-1]) == sorted(r.line for r in rows)
+
+
+def test_relative_destination_uses_home(spark):
+    df = spark.createDataFrame([("a.txt", "F", "p/")], "filename string, feed string, path string")
+    r = enrich.with_destination(df, "in/${feed}", home="/home/u").collect()[0]
+    assert r.dir == "/home/u/in/F/"
+
+
+def test_completion_never_deletes(spark):
+    from filefeed.sources.remote import apply_completions
+    calls = []
+
+    def opener(host, port):
+        class Session:
+            def rename(self, a, b):
+                calls.append(("rename", a, b))
+
+            def delete(self, a):
+                calls.append(("delete", a))
+
+            def quit(self):
+                pass
+        return Session()
+
+    plan = spark.createDataFrame([(1, "h", 21, "/a", "move", "/b/a"), (2, "h", 21, "/c", "delete", None),
+                                  (3, "h", 21, "/d", "keep", None)],
+                                 "order_id long, host string, port int, source string, action string, target string")
+    got = {r.order_id: r.status for r in apply_completions(plan, opener).collect()}
+    assert got == {1: "done", 2: "delete pending", 3: "kept"}
