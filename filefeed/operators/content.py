@@ -208,3 +208,39 @@ def explode_tars(df: DataFrame, drop_sidecars: bool = False, with_content: bool
     """
     schema = TAR_MEMBER_WITH_CONTENT if with_content else TAR_MEMBER
     return df.select("file_id", "content").mapInPandas(_tar_rows(drop_sidecars, with_content), schema)
+
+
+UNPACKED = StructType([
+    StructField("file_id", LongType()), StructField("feed", StringType()), StructField("path", StringType()),
+    StructField("entry_index", IntegerType()), StructField("route", StringType()),
+    StructField("name", StringType()), StructField("content", BinaryType()),
+])
+
+
+def _unpack_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cols = [f.name for f in UNPACKED.fields]
+    for pdf in batches:
+        rows = []
+        for fid, feed, path, route, name, new_name, data in zip(
+                pdf["file_id"], pdf["feed"], pdf["path"], pdf["route"], pdf["filename"], pdf["new_filename"],
+                pdf["content"]):
+            if route != "success":
+                rows.append([fid, feed, path, None, "failure", name, None])
+            elif not str(new_name).lower().endswith(".tar"):
+                rows.append([fid, feed, path, None, "success", new_name, data])
+            else:
+                try:
+                    members = read_tar(bytes(data) if data is not None else b"")
+                except Exception:
+                    rows.append([fid, feed, path, None, "failure", None, None])
+                    continue
+                for i, (entry, is_dir, body) in enumerate(members):
+                    rows.append([fid, feed, path, i, "success", entry, None if is_dir else body])
+        yield pd.DataFrame(rows, columns=cols)
+
+
+def unpack_decoded(decoded: DataFrame) -> DataFrame:
+    """One pass over decompressed files: failures stay one row (original name), decoded
+    tars expand into their members, everything else passes as one row (new name)."""
+    return (decoded.select("file_id", "feed", "path", "route", "filename", "new_filename", "content")
+            .mapInPandas(_unpack_rows, UNPACKED))

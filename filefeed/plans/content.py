@@ -80,20 +80,10 @@ def explode_tars_drop_sidecars(spark: SparkSession, tables_dir: str) -> DataFram
 def unpack(files: DataFrame) -> DataFrame:
     """Decompress by MIME type, expand resulting tars, and tag each result with its name time.
 
-    Output: ``file_id, entry_index, route, name, content, md5, time`` plus the file's
-    ``feed, path``; failures keep one row per file.
+    Output: ``file_id, feed, path, entry_index, route, name, content, md5, time``;
+    failures keep one row per file. Decoding and expansion run in one pass per batch.
     """
-    dec = C.decompress_files(files).cache()
-    is_tar = (F.col("route") == "success") & F.lower("new_filename").endswith(".tar")
-    plain = dec.where(~is_tar).select(
-        "file_id", "feed", "path", F.lit(None).cast("int").alias("entry_index"), "route",
-        F.when(F.col("route") == "failure", F.col("filename")).otherwise(F.col("new_filename")).alias("name"),
-        F.when(F.col("route") == "success", F.col("content")).alias("content"))
-    tars = dec.where(is_tar)
-    members = C.explode_tars(tars.select("file_id", "content"), with_content=True)
-    expanded = members.join(tars.select("file_id", "feed", "path"), "file_id").select(
-        "file_id", "feed", "path", "entry_index", "route", F.col("entry_name").alias("name"), "content")
-    both = plain.unionByName(expanded)
+    both = C.unpack_decoded(C.decompress_files(files))
     base = F.substring_index(F.col("name"), "/", -1)
     return both.withColumn("md5", F.md5("content")).withColumn("time", N.name_time_text(base))
 

@@ -110,3 +110,21 @@ def test_explode_tars(spark):
     assert len(failures) == len(bad) and all(r.route == "failure" and r.entry_index is None for r in failures)
     dropped = [r for r in C.explode_tars(df, drop_sidecars=True).collect() if r.file_id == 1]
     assert sorted((r.entry_index, r.entry_name) for r in dropped) == [(0, "d/"), (1, "d/x.txt"), (2, "d/x.txt")]
+
+
+def test_unpack_stage(spark):
+    from filefeed.plans.content import unpack
+    tar = make_tar([("d/", "d", b""), ("d/Z_SURF_I_1_2026030912_O.txt", "f", b"obs")])
+    items = [(1, "F", "p/", "a.tar.gz", "application/gzip", bytearray(gzip.compress(tar))),
+             (2, "F", "p/", "Z_SURF_I_1_2026030913_O.gz", "application/gzip", bytearray(b"broken")),
+             (3, "F", "p/", "Z_SURF_I_1_2026030914_O.txt", "text/plain", bytearray(b"plain"))]
+    df = spark.createDataFrame(items, "file_id long, feed string, path string, filename string, "
+                                      "mime_type string, content binary")
+    got = sorted(((r.file_id, r.entry_index if r.entry_index is not None else -1, r.route, r.name, r.md5, r.time)
+                  for r in unpack(df).collect()))
+    assert got == [
+        (1, 0, "success", "d/", None, None),
+        (1, 1, "success", "d/Z_SURF_I_1_2026030912_O.txt", hashlib.md5(b"obs").hexdigest(), "2026-03-09 12"),
+        (2, -1, "failure", "Z_SURF_I_1_2026030913_O.gz", None, "2026-03-09 13"),
+        (3, -1, "success", "Z_SURF_I_1_2026030914_O.txt", hashlib.md5(b"plain").hexdigest(), "2026-03-09 14"),
+    ]
