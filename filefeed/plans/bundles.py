@@ -116,6 +116,6 @@ def zip_bundle_manifest(spark: SparkSession, tables_dir: str, out_dir: str | Non
     that does not unpack them. Each archive is read by one task, directory only."""
     use_utc(spark)
     out = out_dir or fresh_dir(spark, "zip_manifest")
-    backfill_hourly_zips(spark, tables_dir, out).collect()
+    backfill_hourly_zips(spark, tables_dir, out)  # writes the zips eagerly
     archives = spark.read.parquet(f"{out}/zips/_archives-*")
     return archives.select("feed", "bundle", "zip_path").repartition("zip_path").mapInPandas(_read_manifests, MANIFEST)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import threading
@@ -67,9 +68,10 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers (once per context).
 
-    Equivalent to ``--py-files``: the package is zipped on the driver and added with
-    ``addPyFile``. Skipped when the workers can already import it (an installed package
-    is found through the same search path on every node).
+    Equivalent to ``--py-files``: the package is zipped in memory on the driver, saved
+    under the shared ``spark.checkpoint.dir`` (a local temporary file only when that is
+    unset, as on a single machine) and added with ``addPyFile``. Skipped when the
+    package is installed, since every node then imports it from its own environment.
     """
     sc = spark.sparkContext
     key = sc.applicationId
@@ -77,14 +79,24 @@ def ship_package(spark: SparkSession) -> None:
         if key in _SHIPPED:
             return
         pkg_dir = os.path.dirname(os.path.abspath(__file__))
-        archive = os.path.join(tempfile.mkdtemp(prefix="filefeed-"), "filefeed.zip")
-        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        if "site-packages" in pkg_dir or "dist-packages" in pkg_dir:
+            _SHIPPED.add(key)
+            return
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
             for folder, _, files in os.walk(pkg_dir):
-                for name in files:
+                for name in sorted(files):
                     if name.endswith((".py", ".sql")):
                         full = os.path.join(folder, name)
                         zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-        sc.addPyFile(archive)
+        try:
+            target = f"{fresh_dir(spark, 'pyfiles')}/filefeed.zip"
+        except ValueError:
+            target = os.path.join(tempfile.mkdtemp(prefix="filefeed-"), "filefeed.zip")
+        from filefeed.sinks.files import filesystem, write_atomic
+        fs, path = filesystem(target)
+        write_atomic(fs, path, buf.getvalue())
+        sc.addPyFile(target)
         _SHIPPED.add(key)
 
 
