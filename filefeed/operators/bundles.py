@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filefeed.operators.dedupe import current_per_path
@@ -57,9 +57,11 @@ def with_entry_names(members: DataFrame, group: tuple[str, ...] = ("feed", "bund
     if keep_dirs:
         rel = F.when(F.col("path") == "/", F.col("filename")).otherwise(F.concat("path", "filename"))
         return members.withColumn("entry", rel)
-    w = Window.partitionBy(*group, "filename")
-    dup = F.count("*").over(w) > 1
-    return members.withColumn("entry", F.when(dup, F.concat("path", "filename")).otherwise(F.col("filename")))
+    # Name counts combine map-side, so a bundle holding most files is not one task.
+    counts = members.groupBy(*group, "filename").agg(F.count("*").alias("_same_name"))
+    named = members.join(counts, [*group, "filename"])
+    entry = F.when(F.col("_same_name") > 1, F.concat("path", "filename")).otherwise(F.col("filename"))
+    return named.withColumn("entry", entry).drop("_same_name")
 
 
 def bundle_summary(members: DataFrame, group: tuple[str, ...] = ("feed", "bundle")) -> DataFrame:
