@@ -63,3 +63,37 @@ def lookup_case_blind(requests: DataFrame, listing: DataFrame, req_dir: Column,
     return j.select(req["*"], F.col("_w.name").alias("matched_name"),
                     *[F.col(f"_w.{c}").alias(f"matched_{c}") for c in cols]
                     ).drop("_dir", "_lname")
+
+
+def consecutive_pairs(df: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:
+    """Each row joined to the row before it among rows with the same ``keys`` (in
+    ``order``), as ``prev_<col>`` columns; first rows of a key are left out.
+
+    A ``lag`` window would put all rows of one key into one task. Instead the rows are
+    sorted globally (range partitioning spreads even a single hot key over many
+    partitions), numbered consecutively from per-partition counts (one small row per
+    partition), and joined to their predecessor on that number, a key that never skews.
+    """
+    from filefeed.session import materialize
+    spark = df.sparkSession
+    sorted_rows = (df.select(*keys, *order, *[c for c in cols if c not in keys + order])
+                   .orderBy(*keys, *order)
+                   .withColumn("_pid", F.spark_partition_id())
+                   .withColumn("_mid", F.monotonically_increasing_id()))
+    staged = materialize(sorted_rows)
+    counts = sorted(tuple(r) for r in staged.groupBy("_pid").count().collect())
+    offsets, total = [], 0
+    for pid, n in counts:
+        offsets.append((pid, total))
+        total += n
+    starts = F.broadcast(spark.createDataFrame(offsets, "_pid int, _start long"))
+    numbered = staged.join(starts, "_pid").withColumn(
+        "_idx", F.col("_start") + F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    prev = numbered.select((F.col("_idx") + 1).alias("_idx"),
+                           *[F.col(c).alias(f"prev_{c}") for c in keys + order + [c for c in cols if c not in keys + order]])
+    j = numbered.join(prev, "_idx")
+    same = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"prev_{k}"))
+        same = cond if same is None else same & cond
+    return j.where(same).drop("_pid", "_mid", "_start", "_idx", *[f"prev_{k}" for k in keys])

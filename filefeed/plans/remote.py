@@ -6,7 +6,7 @@ A listing is polled repeatedly, so most jobs first take the current state: per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filefeed.operators import listing as L
@@ -25,11 +25,8 @@ def filter_remote_listing(spark: SparkSession, tables_dir: str, file_pattern: st
 def remote_size_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive polls of one remote file whose sizes differ: it was still being written."""
     rl = L.files_only(Tables(spark, tables_dir).remote_listing)
-    w = Window.partitionBy("host", "dir", "name").orderBy("listed_at", "entry_id")
-    return (rl.select("host", "dir", "name", "listed_at", "size",
-                      F.lag("listed_at").over(w).alias("prev_listed_at"),
-                      F.lag("size").over(w).alias("prev_size"))
-            .where(F.col("prev_size").isNotNull() & (F.col("prev_size") != F.col("size")))
+    pairs = L.consecutive_pairs(rl, ["host", "dir", "name"], ["listed_at", "entry_id"], ["size"])
+    return (pairs.where(F.col("prev_size") != F.col("size"))
             .select("host", "dir", "name", "listed_at", "prev_listed_at", "prev_size", "size"))
 
 
