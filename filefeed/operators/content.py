@@ -22,6 +22,7 @@ from pyspark.sql.types import (BinaryType, BooleanType, IntegerType, LongType, S
 
 from filefeed.functions import codec_bytes
 from filefeed.functions.codecs import COMPRESS_ONLY, plan_compress, plan_decompress
+from filefeed.session import ship_package
 
 CODEC_RESULT = StructType([StructField("content", BinaryType()), StructField("error", StringType())])
 ARROW_BATCH_ROWS = 256
@@ -73,6 +74,7 @@ def decompress_files(df: DataFrame, rename: bool = True, max_output: int | None
     to ``failure``; unknown types pass untouched; a stream that does not decode
     completely routes to ``failure`` with name, type and bytes kept.
     """
+    ship_package(df.sparkSession)
     p = plan_decompress(rename=rename)
     staged = df.select("*", p["codec"].alias("codec"), p["route"].alias("_plan_route"),
                        p["new_filename"].alias("_new_name"), p["new_mime_type"].alias("_new_type"))
@@ -94,6 +96,7 @@ def compress_files(df: DataFrame, codec: Column, rename: bool = True, verify: bo
     With ``verify``, adds ``restored_md5``: the MD5 of the output decoded again (of the
     output itself when unchanged), which must equal the input's.
     """
+    ship_package(df.sparkSession)
     p = plan_compress(codec, rename=rename)
     staged = (df.withColumn("_codec", codec)
               .withColumn("_res", compress_column(F.col("_codec"), F.col("content")))
@@ -206,6 +209,7 @@ def explode_tars(df: DataFrame, drop_sidecars: bool = False, with_content: bool
     ``failure`` row with null entry columns. ``drop_sidecars`` removes top-level
     names containing ``._`` before numbering.
     """
+    ship_package(df.sparkSession)
     schema = TAR_MEMBER_WITH_CONTENT if with_content else TAR_MEMBER
     return df.select("file_id", "content").mapInPandas(_tar_rows(drop_sidecars, with_content), schema)
 
@@ -242,5 +246,6 @@ def _unpack_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def unpack_decoded(decoded: DataFrame) -> DataFrame:
     """One pass over decompressed files: failures stay one row (original name), decoded
     tars expand into their members, everything else passes as one row (new name)."""
+    ship_package(decoded.sparkSession)
     return (decoded.select("file_id", "feed", "path", "route", "filename", "new_filename", "content")
             .mapInPandas(_unpack_rows, UNPACKED))

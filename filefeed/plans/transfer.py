@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filefeed.operators.chunks import integrity, reassemble, split_chunks
 from filefeed.operators.dedupe import one_per_file
 from filefeed.plans.delivery import WRITE_RESULT
-from filefeed.session import fresh_dir
+from filefeed.session import fresh_dir, ship_package
 from filefeed.sinks.files import filesystem, write_atomic
 from filefeed.sources.tables import Tables
 
@@ -44,6 +44,7 @@ def _writer(out_root: str):
 def write_rebuilt(rebuilt: DataFrame, out_root: str, name_col: str = "filename",
                   key: str = "transfer_id") -> DataFrame:
     """Write each successful file under its name; when names repeat, the largest key wins."""
+    ship_package(rebuilt.sparkSession)
     w = Window.partitionBy(name_col).orderBy(F.col(key).desc())
     final = (rebuilt.where(F.col("route") == "success")
              .withColumn("_rn", F.row_number().over(w)).where("_rn = 1")

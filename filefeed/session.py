@@ -44,10 +44,12 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for job outputs: ``spark.checkpoint.dir``, or the session's
+    warehouse directory (``spark.sql.warehouse.dir``, shared storage on a cluster) when no
+    checkpoint folder is configured.
 
-    Jobs that must write (bundles, delivered files, receipts) default to a fresh
-    folder below it, so every executor sees the same tree. Raises when unset.
+    Jobs that must write (bundles, delivered files, receipts) default to a fresh folder
+    below it, so every executor sees the same tree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -55,6 +57,9 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        root = f"{warehouse.rstrip('/')}/_filefeed_work" if warehouse else None
     if not root:
         raise ValueError("set spark.checkpoint.dir (or pass out_dir) so jobs have a shared folder")
     return root.rstrip("/")

@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 import uuid
 
+from filefeed.session import ship_package
 from filefeed.sinks.files import filesystem, temp_name
 
 FIXED_ENTRY_TIME = (1980, 1, 1, 0, 0, 0)
@@ -218,6 +219,7 @@ def write_zip_bundles(members: DataFrame, out_root: str, partitions: int | None
     ``out_root/_archives-<run id>``).
     """
     spark = members.sparkSession
+    ship_package(spark)
     n = partitions or spark.sparkContext.defaultParallelism * 2
     ordered = (members.select("feed", "bundle", "entry", "content")
                .repartitionByRange(n, "feed", "bundle", "entry")

@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from filefeed.session import ship_package
+
 CONNECT_TIMEOUT_S = 30
 READ_TIMEOUT_S = 180
 
@@ -54,5 +56,6 @@ def _sender(make_transport: Callable):
 def send_requests(built: DataFrame, make_transport: Callable | None = None) -> DataFrame:
     """Send rows of ``request_id, route, method, full_url, content_type, body``; return the
     status and UTF-8 body of each reply (``''`` on error), non-2xx routed to ``failure``."""
+    ship_package(built.sparkSession)
     cols = ["request_id", "route", "method", "full_url", "content_type", "body"]
     return built.select(*cols).mapInPandas(_sender(make_transport or requests_transport), SENT)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
+from filefeed.session import ship_package
+
 DEFAULT_PORT = 21
 CONNECT_TIMEOUT_S = 30
 
@@ -94,6 +96,7 @@ def _fetcher(opener: Callable):
 def fetch_remote(requests: DataFrame, opener: Callable | None = None, connections_per_host: int = 4,
                  partitions: int | None = None) -> DataFrame:
     """Fetch ``requests(order_id, host, port, remote_path)``; one row per request."""
+    ship_package(requests.sparkSession)
     n = partitions or requests.sparkSession.sparkContext.defaultParallelism
     slot = F.pmod(F.xxhash64("remote_path"), F.lit(connections_per_host))
     spread = (requests.select("order_id", "host", F.col("port").cast("int").alias("port"), "remote_path")
@@ -144,5 +147,6 @@ def apply_completions(plan: DataFrame, opener: Callable | None = None) -> DataFr
     pending and left to the tree's owner, since sources are never removed here. A
     source already gone counts as done; other failures are warnings and the delivery
     stands."""
+    ship_package(plan.sparkSession)
     return plan.select("order_id", "host", "port", "source", "action", "target") \
         .mapInPandas(_completer(opener or ftp_opener()), COMPLETED)
