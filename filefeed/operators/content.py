@@ -25,14 +25,20 @@ from filefeed.functions.codecs import COMPRESS_ONLY, plan_compress, plan_decompr
 from filefeed.session import ship_package
 
 CODEC_RESULT = StructType([StructField("content", BinaryType()), StructField("error", StringType())])
-ARROW_BATCH_ROWS = 256
+ARROW_BATCH_ROWS = 2048
+ARROW_BATCH_BYTES = 64 << 20
 
 
-def limit_arrow_batches(spark, rows: int = ARROW_BATCH_ROWS) -> None:
-    """Keep Arrow batches of file bytes small enough for a Python worker."""
+def limit_arrow_batches(spark, rows: int = ARROW_BATCH_ROWS, max_bytes: int = ARROW_BATCH_BYTES) -> None:
+    """Keep Arrow batches of file bytes small enough for a Python worker: at most ``rows``
+    rows and ``max_bytes`` bytes per batch (lower settings already in place are kept)."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if int(spark.conf.get(key, "10000")) > rows:
         spark.conf.set(key, str(rows))
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = spark.conf.get(key, None)
+    if current is None or int(str(current).rstrip("b")) > max_bytes:
+        spark.conf.set(key, str(max_bytes))
 
 
 def _codec_udf(mode: str, max_output: int | None):
