@@ -124,3 +124,23 @@ def test_completion_never_deletes(spark):
                                  "order_id long, host string, port int, source string, action string, target string")
     got = {r.order_id: r.status for r in apply_completions(plan, opener).collect()}
     assert got == {1: "done", 2: "delete pending", 3: "kept"}
+
+
+def test_ingest_rerun_ingests_nothing(spark, sf0001, scratch):
+    from filefeed.plans.ledger import ingest_landing
+    first = ingest_landing(spark, sf0001, scratch).collect()
+    assert first and len({r.full_path for r in first}) == len(first)
+    events = spark.read.parquet(f"{scratch}/events").collect()
+    assert len(events) == len(first) and {e.event for e in events} == {"receive"}
+    assert ingest_landing(spark, sf0001, scratch).count() == 0
+    stored = spark.read.parquet(f"{scratch}/files")
+    assert stored.count() == len(first) and "content" in stored.columns
+
+
+def test_quarantine_splits_every_file_once(spark, sf0001, scratch):
+    from filefeed.plans.file_names import quarantine_bad_names
+    got = quarantine_bad_names(spark, sf0001, scratch).collect()
+    ids = [r.file_id for r in got]
+    assert len(ids) == len(set(ids))
+    assert all((r.reason is None) == r.accepted for r in got)
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == sum(not r.accepted for r in got)
