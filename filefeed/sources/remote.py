@@ -16,7 +16,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (BinaryType, BooleanType, IntegerType, LongType, StringType, StructField,
+                               StructType)
 
 from filefeed.session import ship_package
 
@@ -150,3 +151,108 @@ def apply_completions(plan: DataFrame, opener: Callable | None = None) -> DataFr
     ship_package(plan.sparkSession)
     return plan.select("order_id", "host", "port", "source", "action", "target") \
         .mapInPandas(_completer(opener or ftp_opener()), COMPLETED)
+
+
+REMOTE_ENTRY = StructType([
+    StructField("host", StringType()), StructField("dir", StringType()), StructField("name", StringType()),
+    StructField("is_dir", BooleanType()), StructField("is_link", BooleanType()), StructField("size", LongType()),
+    StructField("modify", StringType()), StructField("depth", IntegerType()), StructField("error", StringType()),
+])
+
+
+def _remote_lister(opener: Callable):
+    def list_dirs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sessions: dict = {}
+        for pdf in batches:
+            rows = []
+            for host, port, folder, depth in zip(pdf["host"], pdf["port"], pdf["dir"], pdf["depth"]):
+                key = (host, int(port) if pd.notna(port) else DEFAULT_PORT)
+                try:
+                    s = sessions.get(key) or sessions.setdefault(key, opener(*key))
+                    entries = list(s.mlsd(folder, facts=["type", "size", "modify"]))
+                except Exception as exc:
+                    # A missing or unreadable subdirectory is skipped (recorded, not fatal).
+                    rows.append((host, folder, None, None, None, None, None, int(depth),
+                                 f"{type(exc).__name__}: {exc}"[:300]))
+                    continue
+                for name, facts in entries:
+                    kind = facts.get("type", "file")
+                    if kind in ("cdir", "pdir"):
+                        continue
+                    size = facts.get("size")
+                    rows.append((host, folder, name, kind == "dir", "link" in kind or kind == "OS.unix=symlink",
+                                 int(size) if size is not None else None, facts.get("modify"), int(depth) + 1, None))
+            yield pd.DataFrame(rows, columns=[f.name for f in REMOTE_ENTRY.fields])
+        for s in sessions.values():
+            try:
+                s.quit()
+            except Exception:
+                pass
+    return list_dirs
+
+
+def list_remote_tree(roots: DataFrame, work_dir: str, opener: Callable | None = None, max_depth: int = 100,
+                     connections_per_host: int = 4) -> DataFrame:
+    """Manifest of remote trees (``roots(host, port, dir)``), level by level without reading
+    content, down to ``max_depth``. Each level's directories are spread over
+    ``connections_per_host`` slots per host, and each level is saved to
+    ``work_dir/level=N`` before the next is listed. Links are listed, never descended.
+    """
+    from pyspark.sql import functions as F
+    spark = roots.sparkSession
+    ship_package(spark)
+    frontier = roots.select("host", F.col("port").cast("int").alias("port"),
+                            F.regexp_replace("dir", "/+$", "").alias("dir"), F.lit(0).alias("depth"))
+    ports = roots.select("host", F.col("port").cast("int").alias("port")).distinct()
+    for level in range(1, max_depth + 1):
+        spread = frontier.withColumn("_slot", F.pmod(F.xxhash64("dir"), F.lit(connections_per_host)))
+        listed = (spread.repartition("host", "_slot").drop("_slot")
+                  .mapInPandas(_remote_lister(opener or ftp_opener()), REMOTE_ENTRY))
+        listed.write.mode("errorifexists").parquet(f"{work_dir}/level={level:03d}")
+        saved = spark.read.schema(REMOTE_ENTRY).parquet(f"{work_dir}/level={level:03d}")
+        frontier = (saved.where(F.col("is_dir") & ~F.col("is_link"))
+                    .select("host", F.concat("dir", F.lit("/"), "name").alias("dir"), "depth")
+                    .join(ports, "host"))
+        if frontier.limit(1).count() == 0:
+            break
+    return spark.read.schema(REMOTE_ENTRY).parquet(f"{work_dir}/level=*")
+
+
+STORED = StructType([StructField("host", StringType()), StructField("remote_path", StringType()),
+                     StructField("status", StringType())])
+
+
+def _remote_writer(opener: Callable):
+    def put(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sessions: dict = {}
+        for pdf in batches:
+            out = []
+            for host, port, path, data in zip(pdf["host"], pdf["port"], pdf["remote_path"], pdf["content"]):
+                key = (host, int(port) if pd.notna(port) else DEFAULT_PORT)
+                folder, name = path.rsplit("/", 1)
+                tmp = f"{folder}/.{name}"
+                try:
+                    s = sessions.get(key) or sessions.setdefault(key, opener(*key))
+                    s.storbinary(f"STOR {tmp}", io.BytesIO(bytes(data) if data is not None else b""))
+                    s.rename(tmp, path)
+                    out.append((host, path, "written"))
+                except Exception as exc:
+                    out.append((host, path, f"error: {type(exc).__name__}: {exc}"[:300]))
+            yield pd.DataFrame(out, columns=["host", "remote_path", "status"])
+        for s in sessions.values():
+            try:
+                s.quit()
+            except Exception:
+                pass
+    return put
+
+
+def write_remote_files(files: DataFrame, opener: Callable | None = None, connections_per_host: int = 4) -> DataFrame:
+    """Upload ``files(host, port, remote_path, content)`` over FTP under a temporary dot
+    name, then rename into place; one receipt row per file."""
+    from pyspark.sql import functions as F
+    ship_package(files.sparkSession)
+    slot = F.pmod(F.xxhash64("remote_path"), F.lit(connections_per_host))
+    spread = files.select("host", "port", "remote_path", "content").withColumn("_slot", slot) \
+        .repartition("host", "_slot").drop("_slot")
+    return spread.mapInPandas(_remote_writer(opener or ftp_opener()), STORED)

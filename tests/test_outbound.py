@@ -63,3 +63,39 @@ def test_ftp_fetch_classification(spark):
     assert got[3].route == "permission.denied"
     assert got[4].route == "comms.failure"
     assert classify(TimeoutError()) == "comms.failure"
+
+
+def test_remote_tree_listing_and_upload(spark, scratch):
+    # A made-up remote tree served by an in-process stand-in.
+    def opener(host, port):
+        tree = {"/pub": [("a.txt", {"type": "file", "size": "3"}), ("sub", {"type": "dir"}),
+                         (".", {"type": "cdir"}), ("ln", {"type": "OS.unix=symlink"})],
+                "/pub/sub": [("b.txt", {"type": "file", "size": "5"}), ("deep", {"type": "dir"})],
+                "/pub/sub/deep": []}
+
+        class Session:
+            def mlsd(self, path, facts=None):
+                if path not in tree:
+                    raise ftplib.error_perm("550 no such directory")
+                return iter(tree[path])
+
+            def storbinary(self, cmd, fp):
+                assert cmd.startswith("STOR ") and "/." in cmd
+
+            def rename(self, a, b):
+                pass
+
+            def quit(self):
+                pass
+        return Session()
+
+    from filefeed.sources.remote import list_remote_tree, write_remote_files
+    roots = spark.createDataFrame([("h.invalid", 21, "/pub/")], "host string, port int, dir string")
+    got = {(r.dir, r.name): (r.is_dir, r.is_link, r.size, r.depth)
+           for r in list_remote_tree(roots, f"{scratch}/levels", opener).collect() if r.name}
+    assert got == {("/pub", "a.txt"): (False, False, 3, 1), ("/pub", "sub"): (True, False, None, 1),
+                   ("/pub", "ln"): (False, True, None, 1), ("/pub/sub", "b.txt"): (False, False, 5, 2),
+                   ("/pub/sub", "deep"): (True, False, None, 2)}
+    files = spark.createDataFrame([("h.invalid", 21, "/in/x.bin", bytearray(b"xyz"))],
+                                  "host string, port int, remote_path string, content binary")
+    assert [r.status for r in write_remote_files(files, opener).collect()] == ["written"]
