@@ -8,6 +8,7 @@ and a rerun leaves the same files. Paths may be local/NFS paths or any URI
 
 from __future__ import annotations
 
+import errno
 import os
 import time
 import uuid
@@ -54,13 +55,18 @@ def _apply_metadata(path: str, mode: int | None, owner: str | None, group: str |
         pass
 
 
+# Rename errors worth another try (a busy target, a stale handle on a network share);
+# anything else cannot succeed by waiting and is raised at once.
+TRANSIENT = {errno.EBUSY, errno.EAGAIN, errno.ESTALE, errno.ETXTBSY, errno.EINTR}
+
+
 def _replace_with_retries(tmp: str, final_path: str) -> None:
     for attempt in range(RENAME_TRIES):
         try:
             os.replace(tmp, final_path)
             return
-        except OSError:
-            if attempt == RENAME_TRIES - 1:
+        except OSError as exc:
+            if exc.errno not in TRANSIENT or attempt == RENAME_TRIES - 1:
                 raise
             time.sleep(RENAME_PAUSE_S)
 
@@ -74,7 +80,9 @@ def write_atomic(fs: pafs.FileSystem, final_path: str, data: bytes, mtime_s: flo
     remove the temporary file and raise. The rename is tried 10 times, 100 ms apart.
     Parent folders are created once per worker process; local paths use plain OS calls.
     """
-    parent = final_path.rsplit("/", 1)[0]
+    parent, name = final_path.rsplit("/", 1)
+    if len(name.encode("utf-8", "surrogateescape")) > NAME_MAX:
+        raise OSError(errno.ENAMETOOLONG, "file name longer than 255 bytes", final_path)
     local = isinstance(fs, pafs.LocalFileSystem)
     key = (id(fs), parent)
     if parent and key not in _MADE:
