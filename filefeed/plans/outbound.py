@@ -107,11 +107,15 @@ def unpack_deliver_announce(spark: SparkSession, tables_dir: str, as_of: datetim
                             out_dir: str | None = None) -> DataFrame:
     """The whole delivery job: decompress, unpack tars, tag name times, deliver every
     resulting file under its feed's conflict and quota rules, then announce each
-    delivered file on its topic. Returns one receipt per delivered item."""
+    delivered file on its topic. Returns one receipt per item: each decoded file or
+    archive member (directories aside), and one failure receipt per file that could
+    not be decoded or unpacked."""
     use_utc(spark)
     t = Tables(spark, tables_dir)
     out = out_dir or fresh_dir(spark, "unpack_deliver")
-    items = unpack(_files(spark, tables_dir)).where((F.col("route") == "success") & F.col("content").isNotNull())
+    unpacked = unpack(_files(spark, tables_dir))
+    # Directory entries of archives carry no bytes and are not delivered.
+    items = unpacked.where((F.col("route") == "failure") | F.col("content").isNotNull())
     # Delivery order is (file_id, entry_index); a global sort followed by
     # monotonically_increasing_id gives an order-preserving numeric position.
     items = (items.orderBy("file_id", "entry_index")
@@ -120,12 +124,20 @@ def unpack_deliver_announce(spark: SparkSession, tables_dir: str, as_of: datetim
     items.write.mode("errorifexists").parquet(f"{out}/items")
     items = spark.read.parquet(f"{out}/items")
     cfg = broadcast_if_small(t.feed_config.select(
-        "feed", "target_dir", "conflict", F.col("max_files").alias("quota"), "create_dirs"))
-    rows = (items.join(cfg, "feed")
+        "feed", "target_dir", "conflict", F.col("max_files").alias("quota"), "create_dirs",
+        F.lit(True).alias("_configured")))
+    rows = (items.where(F.col("route") == "success").join(cfg, "feed", "left")
             .select(F.col("item_id").alias("file_id"), "feed", "filename", "path", "quota", "create_dirs",
-                    "conflict", target_dir().alias("dir"))
+                    "conflict", "_configured", F.when(F.col("_configured"), target_dir()).alias("dir"))
             .withColumn("target_path", F.concat("dir", "filename")))
-    plan = plan_deliveries(rows, existing_entries(t.target_listing), quota_levels(t.feed_config))
+    planned = plan_deliveries(rows.where(F.col("_configured").isNotNull()), existing_entries(t.target_listing),
+                              quota_levels(t.feed_config))
+    unconfigured = rows.where(F.col("_configured").isNull()).withColumn("action", F.lit("failure"))
+    not_unpacked = (items.where(F.col("route") == "failure")
+                    .select(F.col("item_id").alias("file_id"), "feed", "filename",
+                            F.lit(None).cast("string").alias("target_path"), F.lit("failure").alias("action")))
+    plan = (planned.unionByName(unconfigured, allowMissingColumns=True)
+            .unionByName(not_unpacked, allowMissingColumns=True).drop("_configured"))
     plan = plan.withColumn("route", F.when(F.col("action").isin("write", "replace", "ignore"), "success")
                            .otherwise("failure"))
     plan.write.mode("errorifexists").parquet(f"{out}/plan")

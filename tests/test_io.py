@@ -144,3 +144,15 @@ def test_quarantine_splits_every_file_once(spark, sf0001, scratch):
     assert len(ids) == len(set(ids))
     assert all((r.reason is None) == r.accepted for r in got)
     assert spark.read.parquet(f"{scratch}/quarantine").count() == sum(not r.accepted for r in got)
+
+
+def test_full_delivery_has_one_receipt_per_item(spark, sf0001, scratch):
+    from filefeed.plans.content import _files, unpack
+    from filefeed.plans.outbound import unpack_deliver_announce
+    got = unpack_deliver_announce(spark, sf0001, out_dir=scratch).collect()
+    items = unpack(_files(spark, sf0001)).where("route = 'failure' OR content IS NOT NULL").collect()
+    key = lambda r: (r.file_id, r.entry_index)
+    assert sorted(map(key, got), key=repr) == sorted(map(key, items), key=repr)
+    assert all((r.route == "success") == (r.action in ("write", "replace", "ignore")) for r in got)
+    msgs = spark.read.parquet(f"{scratch}/messages").count()
+    assert msgs == sum(r.action in ("write", "replace") for r in got)
