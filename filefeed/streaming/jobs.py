@@ -38,10 +38,11 @@ def run(writer, checkpoint: str, trigger: dict | None = None):
 #
 # "First row per key" runs as a native streaming aggregation: the state holds, per
 # key, the smallest (landed_at, ...) struct seen so far, and update mode emits a key
-# only when that minimum changes. Each micro-batch's emitted rows are written to
-# their own folder (``batch=N``, overwritten if the batch is replayed after a
-# failure), and readers take the minimum per key over all batches. The result thus
-# equals the batch rule whatever the batch sizes, and a restart emits nothing twice.
+# only when that minimum changes. Each micro-batch's emitted rows are written once to
+# their own folder (``batch=N``; a batch replayed after a restart finds it committed
+# and writes nothing), and readers take the minimum per key over all batches. The
+# result thus equals the batch rule whatever the batch sizes, and a restart emits
+# nothing twice.
 
 INGESTED = StructType([
     StructField("file_id", LongType()), StructField("feed", StringType()),
@@ -56,9 +57,8 @@ def _batch_writer(folder: str):
     return write
 
 
-def _first_per_key(folder: str, key: str, schema: str, order: list[str]) -> DataFrame:
+def _first_per_key(spark: SparkSession, folder: str, key: str, schema: str, order: list[str]) -> DataFrame:
     """Per key, the smallest row (by ``order``) over every emitted batch."""
-    spark = SparkSession.getActiveSession()
     try:
         rows = spark.read.parquet(folder)
     except Exception:
@@ -83,8 +83,9 @@ def stream_ingest_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
     stream = table_stream(spark, tables_dir, "landed_files", max_files_per_trigger)
     run(ingest_stream(stream).writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/ingested")),
         f"{out}/checkpoint", trigger)
-    got = _first_per_key(f"{out}/ingested", "full_path", INGESTED.simpleString()[7:-1].replace(":", " "),
-                         ["landed_at", "file_id"])
+    got = _first_per_key(spark, f"{out}/ingested", "full_path",
+                         "full_path string, landed_at timestamp, file_id long, feed string, size long, "
+                         "modified_at timestamp", ["landed_at", "file_id"])
     return got.select([f.name for f in INGESTED.fields])
 
 
@@ -114,7 +115,7 @@ def stream_late_file_alerts(spark: SparkSession, tables_dir: str, out_dir: str |
                     f"{out}/monitoring", batch_id)
 
     run(first.writeStream.outputMode("update").foreachBatch(emit), f"{out}/checkpoint", trigger)
-    rows = _first_per_key(f"{out}/first_rows", "file_id",
+    rows = _first_per_key(spark, f"{out}/first_rows", "file_id",
                           "file_id long, landed_at timestamp, feed string, filename string", ["landed_at"])
     alerts = rows.withColumn("lag_hours", lag.cast("long")).where(F.col("lag_hours") > late_after_hours)
     return alerts.select([f.name for f in ALERT.fields])
