@@ -54,7 +54,7 @@ def select_slot_bundles(spark: SparkSession, tables_dir: str, as_of: datetime =
 
 
 def bundle_hourly_zips(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, keep_dirs: bool = False) -> DataFrame:
     """The hourly job: each feed's previous-hour bundle by its configured mode, packed into a zip."""
     use_utc(spark)
     t = Tables(spark, tables_dir)
@@ -65,23 +65,25 @@ def bundle_hourly_zips(spark: SparkSession, tables_dir: str, as_of: datetime = A
     slot = B.select_slot(cand.where(~F.coalesce(F.col("bundle_mode") == "times", F.lit(False))), as_of)
     chosen = cutoff.unionByName(slot).drop("bundle_mode")
     out = out_dir or fresh_dir(spark, "bundles")
-    return _write_and_summarise(t, chosen, out).select("feed", "bundle", "members", "bytes", "entries")
+    return _write_and_summarise(t, chosen, out, keep_dirs).select("feed", "bundle", "members", "bytes", "entries")
 
 
-def backfill_hourly_zips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfill: every file into its feed's zip for the hour of its modify time."""
+def backfill_hourly_zips(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         keep_dirs: bool = False) -> DataFrame:
+    """Backfill: every file into its feed's zip for the hour of its modify time.
+    ``keep_dirs`` stores every entry under its relative directory."""
     use_utc(spark)
     t = Tables(spark, tables_dir)
     chosen = B.hourly_backfill(_candidates(t))
     out = out_dir or fresh_dir(spark, "backfill")
-    return _write_and_summarise(t, chosen, out)
+    return _write_and_summarise(t, chosen, out, keep_dirs)
 
 
-def _write_and_summarise(t: Tables, chosen: DataFrame, out: str) -> DataFrame:
+def _write_and_summarise(t: Tables, chosen: DataFrame, out: str, keep_dirs: bool = False) -> DataFrame:
     """Write the zips of ``chosen`` members under ``out``; return the bundle summary
     read back from a saved manifest, so the result reflects what was written."""
     spark = chosen.sparkSession
-    members = B.with_entry_names(chosen)
+    members = B.with_entry_names(chosen, keep_dirs=keep_dirs)
     members.select("file_id", "feed", "bundle", "entry", "path", "filename", "size") \
         .write.mode("errorifexists").parquet(f"{out}/_manifest")
     manifest = spark.read.parquet(f"{out}/_manifest")

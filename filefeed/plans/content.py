@@ -43,9 +43,11 @@ def archive_compress_by_feed(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.parquet(target).select("file_id", "route", "new_filename", "new_mime_type", "restored_md5")
 
 
-def decompress_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decompress every file by its MIME type; refuse what cannot be read."""
-    out = C.decompress_files(_files(spark, tables_dir))
+def decompress_files(spark: SparkSession, tables_dir: str, rename: bool = True,
+                     max_output: int | None = None) -> DataFrame:
+    """Decompress every file by its MIME type; refuse what cannot be read. ``rename``
+    strips the codec's extension; ``max_output`` caps decoded size (larger is a failure)."""
+    out = C.decompress_files(_files(spark, tables_dir), rename=rename, max_output=max_output)
     return out.select("file_id", "route", "new_filename", "new_mime_type",
                       F.octet_length("content").cast("long").alias("size"), F.md5("content").alias("md5"))
 

@@ -15,10 +15,11 @@ from filefeed.sinks.files import filesystem, write_atomic
 from filefeed.sources.tables import Tables
 
 
-def split_into_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each file cut into tenths (at least one byte each; one empty piece for an empty file)."""
+def split_into_chunks(spark: SparkSession, tables_dir: str, chunk_size: int | None = None) -> DataFrame:
+    """Each file cut into tenths (at least one byte each; one empty piece for an empty file),
+    or into pieces of a fixed ``chunk_size``."""
     files = one_per_file(Tables(spark, tables_dir).landed_files.select("file_id", "content", "landed_at"))
-    return split_chunks(files).select("file_id", "offset", "length", "total_size", F.md5("bytes").alias("md5"))
+    return split_chunks(files, chunk_size=chunk_size).select("file_id", "offset", "length", "total_size", F.md5("bytes").alias("md5"))
 
 
 def chunk_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

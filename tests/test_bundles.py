@@ -105,3 +105,9 @@ def test_zip_manifest_matches_member_bytes(spark, sf0001, scratch):
     for r in got:
         data = expect[(r.feed, r.bundle, r.entry)]
         assert r.size == len(data) and r.crc32 == f"{zlib.crc32(data):08x}"
+
+
+def test_keep_dirs_entries(spark):
+    rows = [(1, "F", "a", "x/", None), (2, "F", "b", "/", None)]
+    df = B.with_entry_names(cands(spark, rows).withColumn("bundle", F.lit("z.zip")), keep_dirs=True)
+    assert sorted(r.entry for r in df.collect()) == ["b", "x/a"]

@@ -59,3 +59,9 @@ def test_empty_file_is_one_empty_piece(spark):
     r = reassemble(df).collect()[0]
     assert r.route == "success" and bytes(r.content) == b""
     assert hashlib.md5(b"").hexdigest() == "d41d8cd98f00b204e9800998ecf8427e"
+
+
+def test_fixed_chunk_size(spark):
+    df = spark.createDataFrame([(1, bytearray(b"abcdefghij"))], "file_id long, content binary")
+    got = sorted((r.offset, r.length, bytes(r.bytes)) for r in split_chunks(df, chunk_size=4).collect())
+    assert got == [(0, 4, b"abcd"), (4, 4, b"efgh"), (8, 2, b"ij")]
