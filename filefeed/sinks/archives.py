@@ -9,7 +9,7 @@ the concatenation (ZIP64 records where offsets, sizes or counts need them). Memb
 bytes do not depend on where a part boundary falls, so reruns write equal archives.
 
 Compression, the costly step, is spread over all tasks; the per-bundle step only
-copies bytes. Archives and parts go through temporary names and renames, and parts
+copies bytes, and a bundle that fits in one part is simply renamed into place. Archives and parts go through temporary names and renames, and parts
 are removed once every archive is in place (only the run-unique folders this call
 created).
 """
@@ -186,6 +186,12 @@ def _assembler(root: str):
         folder = f"{base}/{feed}"
         fs.create_dir(folder, recursive=True)
         final = f"{folder}/{bundle}"
+        if len(parts) == 1:
+            # A bundle that fits in one part is already a complete archive.
+            fs.move(parts["part_path"].iloc[0], final)
+            size = fs.get_file_info(final).size
+            return pd.DataFrame([(feed, bundle, final, int(parts["members"].iloc[0]), size)],
+                                columns=[f.name for f in ZIP_RESULT.fields])
         tmp = temp_name(final)
         offset, central, members = 0, [], 0
         with fs.open_output_stream(tmp) as out:
@@ -228,7 +234,19 @@ def write_zip_bundles(members: DataFrame, out_root: str, partitions: int | None
     parts_dir, manifest = f"_parts-{run}", f"_parts_manifest-{run}"
     ordered.mapInPandas(_part_writer(out_root, parts_dir), PART).write.parquet(f"{out_root}/{manifest}")
     parts = spark.read.parquet(f"{out_root}/{manifest}")
-    archives = parts.groupBy("feed", "bundle").applyInPandas(_assembler(out_root), ZIP_RESULT)
+    # Parts of one bundle land in one partition; each task assembles its bundles in turn.
+    assemble_one = _assembler(out_root)
+
+    def assemble_all(batches):
+        frames = [pdf for pdf in batches if len(pdf)]
+        if not frames:
+            return
+        allparts = pd.concat(frames)
+        for _, group in allparts.groupby(["feed", "bundle"], sort=False):
+            yield assemble_one(group)
+
+    archives = (parts.repartition(n, "feed", "bundle")
+                .mapInPandas(assemble_all, ZIP_RESULT))
     archives.write.parquet(f"{out_root}/_archives-{run}")
     fs, base = filesystem(out_root)
     for made in (f"{base}/{parts_dir}", f"{base}/{manifest}"):  # made by this call only
