@@ -82,8 +82,11 @@ def ship_package(spark: SparkSession) -> None:
     unset, as on a single machine) and added with ``addPyFile``. Skipped when the
     package is installed, since every node then imports it from its own environment.
     """
-    sc = spark.sparkContext
-    key = sc.applicationId
+    try:
+        sc = spark.sparkContext
+        key = sc.applicationId
+    except Exception:
+        return  # no SparkContext here (Spark Connect): the package must be installed on the cluster
     with _LOCK:
         if key in _SHIPPED:
             return
