@@ -78,7 +78,9 @@ def write_routes(result: DataFrame, out_dir: str, route_col: str = "route") -> d
     result.write.mode("errorifexists").partitionBy(route_col).parquet(out_dir)
     spark = result.sparkSession
     written = spark.read.parquet(out_dir)
-    routes = [r[0] for r in written.select(route_col).distinct().limit(10_000).collect()]
+    routes = [r[0] for r in written.select(route_col).distinct().limit(10_001).collect()]
+    if len(routes) > 10_000:
+        raise ValueError("more than 10000 distinct routes; read the partitioned output directly")
     return {r: written.where(written[route_col] == r) for r in routes}
 
 
