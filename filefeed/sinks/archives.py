@@ -16,6 +16,7 @@ created).
 
 from __future__ import annotations
 
+import hashlib
 import io
 import struct
 import warnings
@@ -23,6 +24,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -73,8 +75,9 @@ def _part_writer(root: str, parts_dir: str):
                     close()
                     folder = f"{base}/{parts_dir}/{feed}/{bundle}"
                     fs.create_dir(folder, recursive=True)
-                    key = entry.encode("utf-8", "surrogateescape").hex()[:64]
-                    final = f"{folder}/{key}.part"
+                    # Unique per task and first entry: parts of one bundle never collide.
+                    digest = hashlib.sha1(entry.encode("utf-8", "surrogateescape")).hexdigest()
+                    final = f"{folder}/{TaskContext.get().partitionId():06d}-{digest}.part"
                     tmp = temp_name(final)
                     stream = fs.open_output_stream(tmp)
                     zf = zipfile.ZipFile(_Seekless(stream), "w", compression=zipfile.ZIP_DEFLATED,

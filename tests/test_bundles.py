@@ -111,3 +111,16 @@ def test_keep_dirs_entries(spark):
     rows = [(1, "F", "a", "x/", None), (2, "F", "b", "/", None)]
     df = B.with_entry_names(cands(spark, rows).withColumn("bundle", F.lit("z.zip")), keep_dirs=True)
     assert sorted(r.entry for r in df.collect()) == ["b", "x/a"]
+
+
+def test_parts_with_shared_name_prefixes_do_not_collide(spark, scratch):
+    import zipfile
+
+    from filefeed.sinks.archives import write_zip_bundles
+    # Entry names sharing a long prefix, spread over many range partitions.
+    prefix = "Z_SURF_I_50119_20260301000000_O_AWS_" + "X" * 40
+    rows = [("F", "b.zip", f"{prefix}{i:05d}", bytearray(str(i).encode())) for i in range(400)]
+    df = spark.createDataFrame(rows, "feed string, bundle string, entry string, content binary")
+    out = write_zip_bundles(df, f"{scratch}/z", partitions=12).collect()
+    with zipfile.ZipFile(out[0].zip_path) as zf:
+        assert [(i.filename, zf.read(i)) for i in zf.infolist()] == [(e, bytes(c)) for _, _, e, c in rows]
