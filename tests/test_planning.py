@@ -97,3 +97,15 @@ def test_plan_writes_on_tables(spark, sf001):
                          conflict="replace"))
     expect = sequential(rows, _existing(t))
     assert {k: v[1] for k, v in got.items()} == expect
+
+
+def test_outcome_reports_add_up(spark, sf001):
+    from filefeed.plans.delivery import delivery_outcomes_by_day, delivery_outcomes_by_feed
+    by_feed = {r.feed: r for r in delivery_outcomes_by_feed(spark, sf001).collect()}
+    by_day = delivery_outcomes_by_day(spark, sf001).collect()
+    for r in list(by_feed.values()) + by_day:
+        assert r.written + r.replaced + r.ignored + r.refused == r.files
+    for feed, r in by_feed.items():
+        assert sum(d.files for d in by_day if d.feed == feed) == r.files
+    files = Tables(spark, sf001).landed_files.select("file_id").distinct().count()
+    assert sum(r.files for r in by_feed.values()) == files
