@@ -17,9 +17,11 @@ def exact_rank(values, q):
     return v[max(1, math.ceil(q * len(v))) - 1]
 
 
-def test_latency_quantiles_within_tolerance(spark, sf001):
-    got = {r.feed: r for r in arrival_latency_quantiles(spark, sf001).collect()}
-    lf = Tables(spark, sf001).landed_files
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_latency_quantiles_within_tolerance(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    got = {r.feed: r for r in arrival_latency_quantiles(spark, tables).collect()}
+    lf = Tables(spark, tables).landed_files
     files = (lf.groupBy("file_id", "feed", "filename").agg(F.min("landed_at").alias("landed"))
              .withColumn("ts", N.name_ts("filename")).where(F.col("ts").isNotNull())
              .select("feed", ((F.unix_micros("landed") - F.unix_micros("ts")) / 1e6).alias("d")).collect())
