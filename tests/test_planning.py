@@ -1,5 +1,7 @@
 """Delivery planning against a plain sequential loop over the same rules."""
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -85,15 +87,16 @@ def test_deliver_plan_on_tables(spark, sf001):
     assert {r.route for r in rows if r.action == "failure"} == {"failure"}
 
 
-def test_plan_writes_on_tables(spark, sf001):
+@pytest.mark.parametrize("quota", [200, 3])
+def test_plan_writes_on_tables(spark, sf001, quota):
     t = Tables(spark, sf001)
-    got = {r.file_id: (r.dir, r.action) for r in plan_writes(spark, sf001).collect()}
+    got = {r.file_id: (r.dir, r.action) for r in plan_writes(spark, sf001, max_files=quota).collect()}
     files = t.landed_files.select("file_id", "path", "filename").distinct().collect()
     rows = []
     for f in files:
         d = "/data/archive/" + ("" if f.path == "/" else f.path)
         d = d if d.endswith("/") else d + "/"
-        rows.append(dict(file_id=f.file_id, dir=d, filename=f.filename, quota=200, create_dirs=False,
+        rows.append(dict(file_id=f.file_id, dir=d, filename=f.filename, quota=quota, create_dirs=False,
                          conflict="replace"))
     expect = sequential(rows, _existing(t))
     assert {k: v[1] for k, v in got.items()} == expect
