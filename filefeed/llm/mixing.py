@@ -17,6 +17,17 @@ from pyspark.sql import functions as F
 from filefeed.session import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
+#: The margins of a document mix, with the power that tempers their present shares.
+MARGINS = {"source": 0.8, "lang": 0.8, "topic": 0.8}
+
+
+def with_topic(texts: DataFrame, text: str = "text", topics: int = 8) -> DataFrame:
+    """Adds ``n_tokens``, the words of the text, and ``topic``: its first word of five letters
+    or more, hashed to one of ``topics`` themes. A text without such a word, and a null,
+    belong to the theme of the empty word. Replaces earlier columns of both names."""
+    lead = F.lower(F.regexp_extract(F.coalesce(F.col(text), F.lit("")), r"\p{L}{5,}", 0))
+    count = F.size(F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"[\t-\r ]+"), ""))
+    return texts.withColumns({"n_tokens": count.cast("long"), "topic": F.pmod(F.xxhash64(lead), F.lit(topics))})
 
 
 def _value(name: str) -> Column:

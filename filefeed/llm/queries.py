@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filefeed.llm import language
+from filefeed.llm import jaccard, language, mixing, quality, repeats, toxicity, winnowing
 from filefeed.llm.samples import remainder
 
 
@@ -23,3 +23,45 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(docs.filter(~F.col("held_out")))
     found = language.identify(docs.select("doc_id", "held_out", "text"), model)
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "lang_rejected")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from two thirds of the labelled ones."""
+    held = F.coalesce(remainder("doc_id", 3) == 1, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", held.alias("held_out"), "text")
+    model = toxicity.fit(docs, _table(spark, folder, "labels").filter(~held))
+    return toxicity.score(docs, model).select(
+        "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of each document and whether it passes fixed and learned quality rules."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    rules = quality.learn_rules(docs, _table(spark, folder, "labels"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return quality.with_counts(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (quality.verdict(rules) == 0)).alias("kept"), quality.verdict(rules).alias("rule"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 4-word shingles have a similarity of 0.85 or more."""
+    return jaccard.similar_groups(_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur elsewhere."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages of ten words or more in each document."""
+    found = winnowing.find_passages(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling weights that even out sources, languages and topics, and the sample drawn by them."""
+    return mixing.mix(mixing.with_topic(_table(spark, folder, "documents")).drop("text"), mixing.MARGINS)

@@ -24,3 +24,13 @@ def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int) -> Da
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_label / n))])
     place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
     return rows.filter(place < shares[F.col(label)])
+
+
+def labelled_rows(rows: DataFrame, labels: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+    """``rows`` with ``label`` from the table ``labels``, for a sample as above.
+
+    The sample is drawn from the labels alone; its size is bounded by ``per_label``, so it is
+    sent to the rows. Of several labels for a key, the largest counts.
+    """
+    own = labels.groupBy(key).agg(F.max(label).alias(label))
+    return rows.join(F.broadcast(labelled_sample(own, label, key, per_label)), key)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from filefeed.llm import words as W
-from filefeed.llm.samples import labelled_sample
+from filefeed.llm.samples import labelled_rows
 from filefeed.session import ship_package
 
 BITS = 18
@@ -54,9 +54,9 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (both & np.uint64((1 << BITS) - 1)).astype(np.int64), np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
-def fit(texts: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text", per_label: int = 4000,
+def fit(texts: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text", per_label: int = 4000,
         width: int = 4, epochs: int = 8, rate: float = 0.1, evidence: float = 12.0) -> ToxicityModel:
-    """Fit on about ``per_label`` texts labelled 1 and as many labelled 0.
+    """Fit on ``texts`` with a label in the table ``labels``: about ``per_label`` labelled 1 and as many 0.
 
     A term is used if its chi-square statistic against the label reaches ``evidence``. The
     bias is moved afterwards to the labels' real shares. If a label is missing altogether,
@@ -71,12 +71,12 @@ def fit(texts: DataFrame, label: str = "toxic", key: str = "doc_id", text: str =
                 lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(rows, pa.int32()))
                 yield pa.RecordBatch.from_arrays([part.column(label).cast(pa.int32()), lists], ["label", "rows"])
 
-    labelled = texts.filter(texts[label].isin(0, 1))
+    labelled = labels.filter(labels[label].isin(0, 1) & labels[key].isNotNull())
     real = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}
     nothing = ToxicityModel(-50.0, np.zeros(1 << BITS, np.float32), np.zeros((1 << BITS, width), np.float32))
     if len(real) < 2:
         return nothing
-    sample = labelled_sample(labelled, label, key, per_label).select(label, text).mapInArrow(
+    sample = labelled_rows(texts.select(key, text), labelled, label, key, per_label).select(label, text).mapInArrow(
         features, "label int, rows array<int>").toArrow()
     target = sample.column("label").to_numpy()
     rows = [np.asarray(x.values) for x in sample.column("rows")]
