@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filefeed.operators.joins import broadcast_if_small
 from filefeed.session import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
 #: The margins of a document mix, with the power that tempers their present shares.
 MARGINS = {"source": 0.8, "lang": 0.8, "topic": 0.8}
 
@@ -89,9 +89,8 @@ def mix(texts: DataFrame, margins: dict[str, float], tokens: str = "n_tokens", k
         else:
             wanted[names[margin]] = materialize(tempered_shares(cells, names[margin], power))
     cells = fit_weights(cells, wanted)
-    heaviest = cells.agg(F.max("weight"), F.count("*")).first()
-    cells = cells.select(*names.values(), "weight")
-    cells = F.broadcast(cells) if heaviest[1] <= MAX_BROADCAST_ROWS else cells
+    heaviest = cells.agg(F.max("weight")).first()[0]
+    cells = broadcast_if_small(cells.select(*names.values(), "weight"))
     place = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 40)) / float(1 << 40)
     return (rows.join(cells, list(names.values()), "left").drop(*names.values())
-            .withColumn("probability", F.col("weight") / F.lit(heaviest[0] or 1.0)).withColumn("sampled", place < F.col("probability")))
+            .withColumn("probability", F.col("weight") / F.lit(heaviest or 1.0)).withColumn("sampled", place < F.col("probability")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filefeed.llm import jaccard, language, mixing, quality, repeats, toxicity, winnowing
+from filefeed.llm import jaccard, language, mixing, quality, repeats, templates, toxicity, warc, winnowing
 from filefeed.llm.samples import remainder
 
 
@@ -65,3 +65,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling weights that even out sources, languages and topics, and the sample drawn by them."""
     return mixing.mix(mixing.with_topic(_table(spark, folder, "documents")).drop("text"), mixing.MARGINS)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as a WARC record, written and read back through the index."""
+    index = warc.write_archives(_table(spark, folder, "pages"))
+    return warc.read_records(index, keep_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = templates.main_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -17,12 +17,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filefeed.operators.joins import broadcast_if_small
 from filefeed.session import materialize
 
 #: ASCII characters that are no digits or lower-case letters part words.
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW, GRAM = 10, 5
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -42,11 +42,6 @@ def _fingerprint(hashes: str, first: str) -> Column:
     return F.least(*[F.xxhash64(*at[i:i + GRAM]) for i in range(WINDOW - GRAM + 1)])
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """``rows`` marked for broadcast if their counted number allows it."""
-    return F.broadcast(rows) if rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS else rows
-
-
 def find_passages(texts: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id",
                   item_text: str = "text") -> DataFrame:
     """Every row of ``texts`` with ``n_words``, ``n_hit`` and ``items``.
@@ -71,9 +66,9 @@ def find_passages(texts: DataFrame, items: DataFrame, text: str = "text", item:
         own, places = (x.select("*", F.posexplode_outer("h").alias("start", "_")).filter(F.col("start") + size <= F.size("h")) for x in (own, rows))
         if size == WINDOW:
             places = places.withColumn("f", _fingerprint("h", "start")).join(
-                _small(own.select(_fingerprint("h", "start").alias("f")).distinct()), "f", "left_semi")
+                broadcast_if_small(own.select(_fingerprint("h", "start").alias("f")).distinct()), "f", "left_semi")
         hits.append(places.select("_t1", "_t2", "start", (F.col("start") + size).alias("end"), _window(F.col("h"), F.col("start"), size).alias("w"))
-                    .join(_small(own.select("item", _window(F.col("h"), F.col("start"), size).alias("w")).distinct()), "w"))
+                    .join(broadcast_if_small(own.select("item", _window(F.col("h"), F.col("start"), size).alias("w")).distinct()), "w"))
     if not hits:
         return texts.select(*passed, F.size(word_hashes(F.col(text))).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
                             F.array().cast("array<string>").alias("items"))
@@ -86,6 +81,6 @@ def find_passages(texts: DataFrame, items: DataFrame, text: str = "text", item:
         lambda a: a["n"])
     found = materialize(found.select("_t1", "_t2", covered.alias("n_hit"), F.array_sort("items").alias("items")))
     return texts.select(*passed, *identity, F.size(word_hashes(F.col(text))).cast("long").alias("n_words")).join(
-        _small(found), ["_t1", "_t2"], "left").select(
+        broadcast_if_small(found), ["_t1", "_t2"], "left").select(
         *passed, "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
