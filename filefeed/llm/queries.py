@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filefeed.llm import jaccard, language, mixing, quality, repeats, templates, toxicity, warc, winnowing
+from filefeed.llm import jaccard, language, lattice, mixing, quality, repeats, templates, toxicity, warc, winnowing
 from filefeed.llm.samples import remainder
 
 
@@ -77,3 +77,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = templates.main_text(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of each document, learned from six sevenths of them."""
+    held = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False)).alias("held_out")
+    return lattice.score(_table(spark, folder, "documents").select("doc_id", held, "text"), ~F.col("held_out"), lattice.load_pieces())
