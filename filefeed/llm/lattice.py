@@ -1,8 +1,8 @@
 """Language-model scores of texts: word counts backed by a subword lattice.
 
 A word's probability sums over all ways to cut it into pieces of an existing vocabulary, by
-a forward recursion over its characters in log space. The pieces' weights come from the
-vocabulary's own scores. A word seen in training is a piece of its own too, weighted by its
+a forward recursion over its characters in log space. The pieces' weights start from
+the vocabulary's own scores and are then fitted to the corpus's distinct words. A word seen in training is a piece of its own too, weighted by its
 count, so the lattice decides about rare and new words and the corpus about common ones.
 Pieces do not cross white space, so a text's probability is the product over its words, and
 the recursion runs once per distinct word of the corpus, not per occurrence.
@@ -25,17 +25,19 @@ from filefeed.session import materialize, ship_package
 
 #: The end of a text counts as a word; no real word holds white space.
 END = b"\n"
-#: The chance that a word ends after a piece.
-STOP = 0.5
 COMMON_WORDS = 100_000
+#: Words of as many bytes are strings such as addresses, which say nothing about pieces.
+LONG_WORD = 100
 
 
 class Pieces(NamedTuple):
-    """Log weights of the pieces that begin a word, of those that continue one, and the longest."""
+    """Log weights of the pieces that begin a word and of those that continue one, the longest
+    piece, and the chance that a word ends after a piece."""
 
     first: dict[bytes, float]
     later: dict[bytes, float]
     longest: int
+    stop: float = 0.5
 
 
 def load_pieces(path: str | None = None) -> Pieces:
@@ -66,9 +68,9 @@ def load_pieces(path: str | None = None) -> Pieces:
     return Pieces(out[0], out[1], max(map(len, [*first, *later])))
 
 
-def word_log_probability(word: bytes, pieces: Pieces) -> float:
-    """The natural log of the summed probabilities of all cuts of ``word``."""
-    go_on = math.log(1 - STOP)
+def _forward(word: bytes, pieces: Pieces) -> list[float]:
+    """For each place in ``word``, the log of the summed probabilities of all cuts up to it."""
+    go_on = math.log(1 - pieces.stop)
     forward = [0.0] * (len(word) + 1)
     for end in range(1, len(word) + 1):
         terms = []
@@ -78,7 +80,61 @@ def word_log_probability(word: bytes, pieces: Pieces) -> float:
                 terms.append(forward[begin] + weight + (go_on if begin else 0.0))
         top = max(terms)
         forward[end] = top if len(terms) == 1 else top + math.log(sum(math.exp(t - top) for t in terms))
-    return forward[-1] + math.log(STOP)
+    return forward
+
+
+def word_log_probability(word: bytes, pieces: Pieces) -> float:
+    """The natural log of the summed probabilities of all cuts of ``word``."""
+    return _forward(word, pieces)[-1] + math.log(pieces.stop)
+
+
+def expected_uses(word: bytes, pieces: Pieces, uses: dict[tuple[bool, bytes], float]) -> None:
+    """Add to ``uses`` how often each piece occurs in a cut of ``word`` drawn by probability;
+    the key also says whether it continues the word."""
+    forward = _forward(word, pieces)
+    onward = [0.0] * len(word) + [1.0]
+    go_on = 1 - pieces.stop
+    for end in range(len(word), 0, -1):
+        if onward[end] < 1e-4:
+            continue
+        for begin in range(max(0, end - pieces.longest), end):
+            piece = word[begin:end]
+            weight = (pieces.later if begin else pieces.first).get(piece)
+            if weight is not None:
+                # The chance of this piece, given that the cut passes through its end.
+                chance = onward[end] * math.exp(forward[begin] + weight - forward[end]) * (go_on if begin else 1.0)
+                onward[begin] += chance
+                key = (begin > 0, piece)
+                uses[key] = uses.get(key, 0.0) + chance
+
+
+def adapt(pieces: Pieces, words: DataFrame, turns: int = 2) -> Pieces:
+    """``pieces`` reweighted by how often all distinct ``words`` use them, in ``turns`` turns.
+
+    New words resemble the distinct words of the corpus, not its frequent ones, so each
+    counts once. Tasks return sums per piece, whose number the vocabulary bounds.
+    """
+    for _ in range(turns):
+        def use(batches: Iterator[pa.RecordBatch], own: Pieces = pieces) -> Iterator[pa.RecordBatch]:
+            uses: dict[tuple[bool, bytes], float] = {}
+            for batch in batches:
+                for word in batch.column(0).to_pylist():
+                    if len(word) < LONG_WORD:
+                        expected_uses(word, own, uses)
+            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in uses], pa.bool_()), pa.array([k[1] for k in uses], pa.binary()),
+                                              pa.array(uses.values(), pa.float64())], ["later", "piece", "n"])
+
+        sums = words.mapInArrow(use, "later boolean, piece binary, n double").groupBy("later", "piece").agg(F.sum("n").alias("n")).toArrow()
+        found = {(a, b): n for a, b, n in zip(*(sums.column(c).to_pylist() for c in ("later", "piece", "n")), strict=True)}
+        tables = []
+        for later, table in ((False, pieces.first), (True, pieces.later)):
+            # A piece never used keeps a little of its first weight.
+            counts = {k: found.get((later, k), 0.0) + math.exp(w) * 100 for k, w in table.items()}
+            whole = math.log(sum(counts.values()))
+            tables.append({k: math.log(n) - whole for k, n in counts.items()})
+        begun, used = (sum(n for (later, _), n in found.items() if later in kinds) for kinds in ((False,), (False, True)))
+        pieces = Pieces(*tables, pieces.longest, min(0.95, (begun + 1) / (used + 2)))
+    return pieces
 
 
 def score(texts: DataFrame, learn: Column, pieces: Pieces, text: str = "text") -> DataFrame:
@@ -115,6 +171,7 @@ def score(texts: DataFrame, learn: Column, pieces: Pieces, text: str = "text") -
     pairs = counted.select("id", "learn", F.explode(F.arrays_zip("words", "counts")).alias("x")).select("id", "learn", "x.*")
     types = materialize(pairs.groupBy("words").agg(
         F.sum(F.when(F.col("learn"), F.col("counts")).otherwise(0)).alias("c"), F.count("*").alias("texts")))
+    pieces = adapt(pieces, types.filter("c > 0").select("words"))
     total, distinct = types.filter("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,10 +179,11 @@ def score(texts: DataFrame, learn: Column, pieces: Pieces, text: str = "text") -
             out = []
             for word, c in zip(batch.column("words").to_pylist(), batch.column("c").to_pylist(), strict=True):
                 # The lattice has the weight of as many counts as there are distinct words.
-                subword = math.exp(word_log_probability(word, pieces)) if len(word) < 200 else 0.0
-                chance = (c + (distinct + 1) * subword) / (total + distinct + 1)
-                out.append(math.log10(chance) if chance > 1e-300 else
-                           word_log_probability(word, pieces) / math.log(10) + math.log10((distinct + 1) / (total + distinct + 1)))
+                subword = word_log_probability(word, pieces) + math.log(distinct + 1)
+                own = math.log(c) if c else -math.inf
+                top = max(own, subword)
+                chance = top + math.log(math.exp(own - top) + math.exp(subword - top)) - math.log(total + distinct + 1)
+                out.append(chance / math.log(10))
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("words", "c", "texts")), pa.array(out)], ["words", "c", "texts", "model"])
 
     weighed = materialize(types.mapInArrow(weigh, "words binary, c long, texts long, model double").select(

@@ -188,12 +188,25 @@ def _exact_repeats(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, len
     return np.array([seen[k] > 1 for k in keys], bool)
 
 
-def remove_repeats(texts: DataFrame, text: str = "text", length: int = 400, crowded: int = 2000) -> DataFrame:
+def _joined(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
+    """Maximal runs of overlapping or touching spans, in order."""
+    out: list[tuple[int, int]] = []
+    for first, end in sorted((s["first"], s["end"]) for s in spans):
+        if out and first <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((first, end))
+    return out
+
+
+def remove_repeats(texts: DataFrame, text: str = "text", length: int = 400, crowded: int = 2000,
+                   whole_characters: bool = False) -> DataFrame:
     """Every row of ``texts`` with ``kept_text`` (binary), ``n_bytes``, ``n_removed``, ``n_spans``.
 
     Texts are UTF-8 bytes and a null is empty. Removed are bytes that a repeated string of
     ``length`` bytes covers, judged on the input; ``n_spans`` counts the maximal runs removed.
-    Matches end at a text's borders. Texts under ``length`` bytes, and texts of an empty
+    ``whole_characters`` keeps every character that a removed run would split, so that what
+    is left is valid UTF-8. Matches end at a text's borders. Texts under ``length`` bytes, and texts of an empty
     table, stay as they are. Other columns pass through, but for earlier ones of these names.
     """
     spark = texts.sparkSession
@@ -304,12 +317,16 @@ def remove_repeats(texts: DataFrame, text: str = "text", length: int = 400, crow
                 for body, spans_ in zip(part.column(text), part.column("_spans").to_pylist(), strict=True):
                     body = body.as_buffer().to_pybytes() if body.is_valid else b""
                     parts, at, removed, n = [], 0, 0, 0
-                    for span in sorted(spans_ or [], key=lambda s: s["first"]):
-                        if span["end"] > at:
-                            n += span["first"] > at or not n
-                            parts.append(body[at:max(at, span["first"])])
-                            removed += span["end"] - max(at, span["first"])
-                            at = span["end"]
+                    for first, end in _joined(spans_ or []):
+                        if whole_characters:
+                            while first < end and body[first] & 0xC0 == 0x80:
+                                first += 1
+                            while end > first and end < len(body) and body[end] & 0xC0 == 0x80:
+                                end -= 1
+                        n += end > first
+                        parts.append(body[at:first])
+                        removed += end - first
+                        at = end
                     kept.append(b"".join([*parts, body[at:]]))
                     counts.append((len(body), removed, n))
                 numbers = [pa.array([c[j] for c in counts], pa.int64()) for j in range(3)]
