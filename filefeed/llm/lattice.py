@@ -68,61 +68,72 @@ def load_pieces(path: str | None = None) -> Pieces:
     return Pieces(out[0], out[1], max(map(len, [*first, *later])))
 
 
-def _forward(word: bytes, pieces: Pieces) -> list[float]:
-    """For each place in ``word``, the log of the summed probabilities of all cuts up to it."""
-    go_on = math.log(1 - pieces.stop)
-    forward = [0.0] * (len(word) + 1)
-    for end in range(1, len(word) + 1):
-        terms = []
-        for begin in range(max(0, end - pieces.longest), end):
-            weight = (pieces.later if begin else pieces.first).get(word[begin:end])
-            if weight is not None:
-                terms.append(forward[begin] + weight + (go_on if begin else 0.0))
-        top = max(terms)
-        forward[end] = top if len(terms) == 1 else top + math.log(sum(math.exp(t - top) for t in terms))
-    return forward
-
-
-def word_log_probability(word: bytes, pieces: Pieces) -> float:
-    """The natural log of the summed probabilities of all cuts of ``word``."""
-    return _forward(word, pieces)[-1] + math.log(pieces.stop)
-
-
-def expected_uses(word: bytes, pieces: Pieces, uses: dict[tuple[bool, bytes], float]) -> None:
-    """Add to ``uses`` how often each piece occurs in a cut of ``word`` drawn by probability;
-    the key also says whether it continues the word."""
-    forward = _forward(word, pieces)
-    onward = [0.0] * len(word) + [1.0]
-    go_on = 1 - pieces.stop
-    for end in range(len(word), 0, -1):
-        if onward[end] < 1e-4:
-            continue
-        for begin in range(max(0, end - pieces.longest), end):
-            piece = word[begin:end]
-            weight = (pieces.later if begin else pieces.first).get(piece)
-            if weight is not None:
-                # The chance of this piece, given that the cut passes through its end.
-                chance = onward[end] * math.exp(forward[begin] + weight - forward[end]) * (go_on if begin else 1.0)
-                onward[begin] += chance
-                key = (begin > 0, piece)
-                uses[key] = uses.get(key, 0.0) + chance
+class Cuts:
+    """The forward recursion over words. It keeps its values for the last word, so a sorted run
+    of words costs only the bytes in which each differs from the one before."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        self.pieces = pieces
+        self.word = b""
+        self.sums = [0.0]
+        self.begins = [0]
+
+    def read(self, word: bytes) -> None:
+        """For each place in ``word``, the log of the summed probabilities of all cuts up to it
+        (``sums``), and where the last piece of the likeliest one begins (``begins``)."""
+        shared = 0
+        for a, b in zip(word, self.word, strict=False):
+            if a != b:
+                break
+            shared += 1
+        first, later, longest = self.pieces.first, self.pieces.later, self.pieces.longest
+        go_on = math.log(1 - self.pieces.stop)
+        sums, begins = self.sums, self.begins
+        del sums[shared + 1:], begins[shared + 1:]
+        for end in range(shared + 1, len(word) + 1):
+            terms, top, best = [], -math.inf, 0
+            for begin in range(max(0, end - longest), end):
+                weight = later.get(word[begin:end]) if begin else first.get(word[:end])
+                if weight is not None:
+                    term = sums[begin] + weight + (go_on if begin else 0.0)
+                    terms.append(term)
+                    if term > top:
+                        top, best = term, begin
+            sums.append(top if len(terms) == 1 else top + math.log(sum([math.exp(t - top) for t in terms])))
+            begins.append(best)
+        self.word = word
+
+    def log_probability(self, word: bytes) -> float:
+        """The natural log of the summed probabilities of all cuts of ``word``."""
+        self.read(word)
+        return self.sums[-1] + math.log(self.pieces.stop)
+
+    def likeliest(self, word: bytes) -> Iterator[tuple[bool, bytes]]:
+        """The pieces of the likeliest cut, from the last one on, and whether each continues the word."""
+        self.read(word)
+        end = len(word)
+        while end:
+            begin = self.begins[end]
+            yield begin > 0, word[begin:end]
+            end = begin
 
 
 def adapt(pieces: Pieces, words: DataFrame, turns: int = 2) -> Pieces:
-    """``pieces`` reweighted by how often all distinct ``words`` use them, in ``turns`` turns.
+    """``pieces`` reweighted by their uses in the likeliest cuts of all distinct ``words``, in ``turns`` turns.
 
     New words resemble the distinct words of the corpus, not its frequent ones, so each
     counts once. Tasks return sums per piece, whose number the vocabulary bounds.
     """
     for _ in range(turns):
         def use(batches: Iterator[pa.RecordBatch], own: Pieces = pieces) -> Iterator[pa.RecordBatch]:
-            uses: dict[tuple[bool, bytes], float] = {}
+            uses: Counter[tuple[bool, bytes]] = Counter()
+            cuts = Cuts(own)
             for batch in batches:
                 for word in batch.column(0).to_pylist():
                     if len(word) < LONG_WORD:
-                        expected_uses(word, own, uses)
+                        uses.update(cuts.likeliest(word))
             yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in uses], pa.bool_()), pa.array([k[1] for k in uses], pa.binary()),
-                                              pa.array(uses.values(), pa.float64())], ["later", "piece", "n"])
+                                              pa.array(list(uses.values()), pa.float64())], ["later", "piece", "n"])
 
         sums = words.mapInArrow(use, "later boolean, piece binary, n double").groupBy("later", "piece").agg(F.sum("n").alias("n")).toArrow()
         found = {(a, b): n for a, b, n in zip(*(sums.column(c).to_pylist() for c in ("later", "piece", "n")), strict=True)}
@@ -170,16 +181,17 @@ def score(texts: DataFrame, learn: Column, pieces: Pieces, text: str = "text") -
     counted = materialize(rows.mapInArrow(count, f"row {row_type}, learn boolean, id long, words array<binary>, counts array<int>"))
     pairs = counted.select("id", "learn", F.explode(F.arrays_zip("words", "counts")).alias("x")).select("id", "learn", "x.*")
     types = materialize(pairs.groupBy("words").agg(
-        F.sum(F.when(F.col("learn"), F.col("counts")).otherwise(0)).alias("c"), F.count("*").alias("texts")))
+        F.sum(F.when(F.col("learn"), F.col("counts")).otherwise(0)).alias("c"), F.count("*").alias("texts")).repartitionByRange("words").sortWithinPartitions("words"))
     pieces = adapt(pieces, types.filter("c > 0").select("words"))
     total, distinct = types.filter("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cuts = Cuts(pieces)
         for batch in batches:
             out = []
             for word, c in zip(batch.column("words").to_pylist(), batch.column("c").to_pylist(), strict=True):
                 # The lattice has the weight of as many counts as there are distinct words.
-                subword = word_log_probability(word, pieces) + math.log(distinct + 1)
+                subword = cuts.log_probability(word) + math.log(distinct + 1)
                 own = math.log(c) if c else -math.inf
                 top = max(own, subword)
                 chance = top + math.log(math.exp(own - top) + math.exp(subword - top)) - math.log(total + distinct + 1)
