@@ -38,7 +38,8 @@ def _value(name: str) -> Column:
 def tempered_shares(cells: DataFrame, margin: str, power: float) -> DataFrame:
     """Targets that lie between the present shares (``power`` 1) and equal ones (0)."""
     raised = cells.groupBy(margin).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("part"))
-    return raised.crossJoin(F.broadcast(raised.agg(F.sum("part").alias("whole")))).select(margin, (F.col("part") / F.col("whole")).alias("share"))
+    whole = raised.agg(F.sum("part")).first()[0]
+    return raised.select(margin, (F.col("part") / F.lit(whole or 1.0)).alias("share"))
 
 
 def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, most_turns: int = 50) -> DataFrame:
