@@ -4,6 +4,7 @@ and the whole unpack-deliver-announce job."""
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from filefeed.functions.destinations import target_dir
 from filefeed.operators.joins import broadcast_if_small
 from filefeed.plans.notices import routed_messages
 from filefeed.session import fresh_dir, use_utc
+from filefeed.sinks.files import folder_exists
 from filefeed.sinks.http import send_requests
 from filefeed.sinks.messages import publish
-from filefeed.sinks.tables import append, write_batch
+from filefeed.sinks.tables import append, read_batches, write_batch
 from filefeed.sources.remote import fetch_remote
 from filefeed.sources.tables import Tables
 from filefeed.streaming.jobs import run
@@ -64,8 +66,10 @@ def stream_remote_polling(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Poll remote listings as a stream; each micro-batch fetches files that are visible,
     at least ``min_age`` old at poll time, and not fetched successfully before.
 
-    Successful fetches are recorded in a receipts table that later batches (and
-    restarts) consult, so each file is fetched once; failed fetches are retried.
+    Every file that was ready is kept in a pending table. Each micro-batch fetches from it,
+    in passes of ``per_directory`` files, until it has tried every file that is not fetched
+    yet; so failed fetches are retried with the next batch and none is forgotten. The bytes
+    are saved in the same write as the receipt (``receipts``, column ``content``).
     """
     use_utc(spark)
     out = out_dir or fresh_dir(spark, "remote_polling")
@@ -82,23 +86,26 @@ def stream_remote_polling(spark: SparkSession, tables_dir: str, out_dir: str | N
                         & (F.col("modified_at") <= F.col("listed_at") - F.expr(
                             f"interval {int(min_age.total_seconds())} seconds")))
                  .withColumn("uri", F.concat(F.lit("ftp://"), "host", "dir", F.lit("/"), "name")))
-        fetched = done_log
-        try:
-            prior = s.read.parquet(receipts).where((F.col("route") == "success") & (F.col("batch") < batch_id))
-            fetched = fetched.unionByName(prior.select("uri"))
-        except Exception:
-            pass
-        todo = L.cap_per_directory(ready.join(fetched.distinct(), "uri", "left_anti"), per_directory)
-        reqs = todo.select(F.col("entry_id").alias("order_id"), "host", F.lit(None).cast("int").alias("port"),
-                           F.concat("dir", F.lit("/"), "name").alias("remote_path"), "uri")
-        got = fetch_remote(reqs.drop("uri"), opener).join(reqs.select("order_id", "uri"), "order_id")
-        write_batch(got.drop("content").withColumn("batch", F.lit(batch_id)), receipts, batch_id)
+        write_batch(ready, f"{out}/pending", batch_id)
+        pending = current_remote(read_batches(s, f"{out}/pending", before=batch_id + 1).drop("batch"))
+        for turn in count():
+            tried = done_log
+            if folder_exists(receipts):
+                prior = s.read.parquet(receipts)
+                tried = tried.unionByName(prior.where((F.col("route") == "success") | (F.col("batch") == batch_id)).select("uri"))
+            todo = L.cap_per_directory(pending.join(tried.distinct(), "uri", "left_anti"), per_directory)
+            if todo.isEmpty():
+                break
+            reqs = todo.select(F.col("entry_id").alias("order_id"), "host", F.lit(None).cast("int").alias("port"),
+                               F.concat("dir", F.lit("/"), "name").alias("remote_path"), "uri")
+            got = fetch_remote(reqs.drop("uri"), opener).join(reqs.select("order_id", "uri"), "order_id")
+            write_batch(got, f"{receipts}/turn={turn}", batch_id)
 
     run(stream.writeStream.foreachBatch(poll), f"{out}/checkpoint", trigger)
-    try:
+    if folder_exists(receipts):
         return spark.read.parquet(receipts).select("order_id", "host", "remote_path", "route", "size", "md5",
                                                    "uri", "batch")
-    except Exception:
+    else:
         return spark.createDataFrame([], "order_id long, host string, remote_path string, route string, "
                                          "size long, md5 string, uri string, batch int")
 
@@ -145,7 +152,10 @@ def unpack_deliver_announce(spark: SparkSession, tables_dir: str, as_of: datetim
     content = items.select(F.col("item_id").alias("file_id"), "content")
     write_planned_files(plan.withColumn("modified_at", F.lit(None).cast("timestamp")), content,
                         f"{out}/tree").write.mode("errorifexists").parquet(f"{out}/_written")
-    delivered = (plan.where(F.col("action").isin("write", "replace"))
+    errors = spark.read.parquet(f"{out}/_written").where("status <> 'written'").select("target_path", "status")
+    plan = (plan.join(errors, "target_path", "left")
+            .withColumn("route", F.when(F.col("status").isNotNull(), "failure").otherwise(F.col("route"))).drop("status"))
+    delivered = (plan.where((F.col("route") == "success") & F.col("action").isin("write", "replace"))
                  .select("file_id", F.col("dir").alias("absolute_path"))
                  .join(items.select(F.col("item_id").alias("file_id"), "feed", "filename", "content",
                                     F.octet_length("content").cast("long").alias("size")), "file_id"))

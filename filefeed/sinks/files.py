@@ -17,9 +17,18 @@ import pyarrow.fs as pafs
 
 
 def filesystem(root: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in root and not root.startswith("file://"):
+    """The file system of a path or URI, and the path in it. Spark writes local URIs with one
+    slash (``file:/x``) or three."""
+    if root.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + root.removeprefix("file:").lstrip("/")
+    if "://" in root:
         return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root.removeprefix("file://")
+    return pafs.LocalFileSystem(), root
+
+
+def folder_exists(root: str) -> bool:
+    fs, path = filesystem(root)
+    return fs.get_file_info(path.rstrip("/")).type == pafs.FileType.Directory
 
 
 NAME_MAX = 255
@@ -81,9 +90,9 @@ def write_atomic(fs: pafs.FileSystem, final_path: str, data: bytes, mtime_s: flo
     Parent folders are created once per worker process; local paths use plain OS calls.
     """
     parent, name = final_path.rsplit("/", 1)
-    if len(name.encode("utf-8", "surrogateescape")) > NAME_MAX:
-        raise OSError(errno.ENAMETOOLONG, "file name longer than 255 bytes", final_path)
     local = isinstance(fs, pafs.LocalFileSystem)
+    if local and len(name.encode("utf-8", "surrogateescape")) > NAME_MAX:
+        raise OSError(errno.ENAMETOOLONG, "file name longer than 255 bytes", final_path)
     key = (id(fs), parent)
     if parent and key not in _MADE:
         if local:

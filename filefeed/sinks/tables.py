@@ -14,17 +14,13 @@ import re
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^version=(\d{6})$")
-
+from filefeed.sinks.files import filesystem, folder_exists
 
-def _fs(path: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+_VERSION = re.compile(r"^version=(\d{6})$")
 
 
 def _versions(table_dir: str) -> list[int]:
-    fs, base = _fs(table_dir)
+    fs, base = filesystem(table_dir)
     info = fs.get_file_info(base)
     if info.type != pafs.FileType.Directory:
         return []
@@ -66,7 +62,7 @@ def append(df: DataFrame, table_dir: str, partition_by: list[str] | None = None)
 
 def read_or_empty(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """Read an appended table, or an empty frame with ``schema`` if it does not exist yet."""
-    fs, base = _fs(table_dir)
+    fs, base = filesystem(table_dir)
     if fs.get_file_info(base).type == pafs.FileType.Directory:
         return spark.read.schema(schema).parquet(table_dir)
     return spark.createDataFrame([], schema)
@@ -84,9 +80,20 @@ def write_routes(result: DataFrame, out_dir: str, route_col: str = "route") -> d
     return {r: written.where(written[route_col] == r) for r in routes}
 
 
+def read_batches(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """All rows of a per-batch table, or those of batches below ``before``; None if there are none."""
+    if not folder_exists(table_dir):
+        return None
+    fs, base = filesystem(table_dir)
+    names = [e.base_name for e in fs.get_file_info(pafs.FileSelector(base)) if e.base_name.startswith("batch=")]
+    chosen = sorted(n for n in names if before is None or int(n[6:]) < before)
+    root = table_dir.rstrip("/")
+    return spark.read.option("basePath", root).parquet(*[f"{root}/{n}" for n in chosen]) if chosen else None
+
+
 def batch_committed(table_dir: str, batch_id: int) -> bool:
     """True when micro-batch ``batch_id`` of a per-batch table has been written completely."""
-    fs, base = _fs(table_dir)
+    fs, base = filesystem(table_dir)
     marker = f"{base.rstrip('/')}/batch={batch_id:08d}/_SUCCESS"
     return fs.get_file_info(marker).type == pafs.FileType.File
 

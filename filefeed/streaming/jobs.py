@@ -18,7 +18,8 @@ from filefeed.functions import names as N
 from filefeed.operators import bundles as B
 from filefeed.session import fresh_dir, use_utc
 from filefeed.sinks.archives import write_zip_bundles
-from filefeed.sinks.tables import batch_committed, read_current, upsert, write_batch
+from filefeed.sinks.files import folder_exists
+from filefeed.sinks.tables import batch_committed, read_batches, read_current, upsert, write_batch
 from filefeed.sources.tables import Tables
 from filefeed.streaming.sources import table_stream
 
@@ -40,9 +41,8 @@ def run(writer, checkpoint: str, trigger: dict | None = None):
 # key, the smallest (landed_at, ...) struct seen so far, and update mode emits a key
 # only when that minimum changes. Each micro-batch's emitted rows are written once to
 # their own folder (``batch=N``; a batch replayed after a restart finds it committed
-# and writes nothing), and readers take the minimum per key over all batches. The
-# result thus equals the batch rule whatever the batch sizes, and a restart emits
-# nothing twice.
+# and writes nothing). A key that an earlier batch has written is left out, so the sink
+# holds each key once, even if an earlier row of it arrives late.
 
 INGESTED = StructType([
     StructField("file_id", LongType()), StructField("feed", StringType()),
@@ -51,17 +51,22 @@ INGESTED = StructType([
 ])
 
 
-def _batch_writer(folder: str):
+def _not_yet_written(batch: DataFrame, folder: str, key: str, batch_id: int) -> DataFrame:
+    """Rows of ``batch`` whose key no earlier batch has written to ``folder``."""
+    earlier = read_batches(batch.sparkSession, folder, before=batch_id)
+    return batch if earlier is None else batch.join(earlier.select(key), key, "left_anti")
+
+
+def _batch_writer(folder: str, key: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, folder, batch_id)
+        write_batch(_not_yet_written(batch, folder, key, batch_id), folder, batch_id)
     return write
 
 
 def _first_per_key(spark: SparkSession, folder: str, key: str, schema: str, order: list[str]) -> DataFrame:
     """Per key, the smallest row (by ``order``) over every emitted batch."""
-    try:
-        rows = spark.read.parquet(folder)
-    except Exception:
+    rows = read_batches(spark, folder)
+    if rows is None:
         return spark.createDataFrame([], schema)
     first = rows.groupBy(key).agg(F.min(F.struct(*order, *[c for c in rows.columns
                                                             if c not in order + [key, "batch"]])).alias("r"))
@@ -81,7 +86,7 @@ def stream_ingest_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
     use_utc(spark)
     out = out_dir or fresh_dir(spark, "stream_ingest")
     stream = table_stream(spark, tables_dir, "landed_files", max_files_per_trigger)
-    run(ingest_stream(stream).writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/ingested")),
+    run(ingest_stream(stream).writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/ingested", "full_path")),
         f"{out}/checkpoint", trigger)
     got = _first_per_key(spark, f"{out}/ingested", "full_path",
                          "full_path string, landed_at timestamp, file_id long, feed string, size long, "
@@ -109,7 +114,7 @@ def stream_late_file_alerts(spark: SparkSession, tables_dir: str, out_dir: str |
     lag = F.floor((F.unix_micros("landed_at") - F.unix_micros(N.name_ts("filename"))) / F.lit(3_600_000_000))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/first_rows", batch_id)
+        write_batch(_not_yet_written(batch, f"{out}/first_rows", "file_id", batch_id), f"{out}/first_rows", batch_id)
         saved = batch.sparkSession.read.parquet(f"{out}/first_rows/batch={batch_id:08d}")
         write_batch(saved.withColumn("lag_hours", lag.cast("long")).where(F.col("lag_hours") > late_after_hours),
                     f"{out}/monitoring", batch_id)
@@ -166,7 +171,7 @@ def stream_hourly_bundles(spark: SparkSession, tables_dir: str, out_dir: str | N
     closed = (stream.withWatermark("landed_at", delay)
               .groupBy("feed", F.window("landed_at", "1 hour"))
               .agg(F.collect_set(member).alias("members")))
-    landed = Tables(spark, tables_dir).landed_files.select("file_id", "content").dropDuplicates(["file_id"])
+    landed = Tables(spark, tables_dir).landed_files.select("file_id", "content")
 
     def close(batch: DataFrame, batch_id: int) -> None:
         b = batch.select("feed", F.col("window.start").alias("window_start"),
@@ -180,14 +185,16 @@ def stream_hourly_bundles(spark: SparkSession, tables_dir: str, out_dir: str | N
         rows = exploded.select("feed", F.concat("_stamp", F.lit(".zip")).alias("bundle"), "m.*")
         one = rows.dropDuplicates(["feed", "bundle", "file_id"])
         named = B.with_entry_names(one)
-        write_batch(write_zip_bundles(named.join(landed, "file_id"), f"{out}/zips"), f"{out}/zip_receipts", batch_id)
+        # Only the members' bytes are shuffled, not those of everything landed so far.
+        content = landed.join(one.select("file_id"), "file_id", "left_semi").dropDuplicates(["file_id"])
+        write_batch(write_zip_bundles(named.join(content, "file_id"), f"{out}/zips"), f"{out}/zip_receipts", batch_id)
 
     run(closed.writeStream.outputMode("append").foreachBatch(close), f"{out}/checkpoint", trigger)
     schema = (f"feed string, window_start timestamp, window_end timestamp, members array<{BUNDLE_MEMBER}>, "
               "batch int")
-    try:
+    if folder_exists(f"{out}/bundles"):
         saved = spark.read.schema(schema).parquet(f"{out}/bundles")
-    except Exception:
+    else:
         return spark.createDataFrame([], "feed string, window_start timestamp, window_end timestamp, "
                                          "files long, bytes long, paths array<string>")
     files = F.array_distinct(F.transform("members", lambda m: F.struct(m["file_id"], m["size"])))

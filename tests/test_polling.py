@@ -1,5 +1,6 @@
 """Remote polling as a stream: each file is fetched once, across restarts."""
 
+import os
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -48,3 +49,37 @@ def test_each_file_fetched_once_across_restarts(spark, scratch):
     batch = {r.remote_path: r.batch for r in both}
     assert batch["/pub/a.txt"] == first[0].batch < batch["/pub/young.txt"]
     assert all(r.route == "success" for r in both)
+
+
+def test_no_file_is_lost_to_the_cap_or_a_failed_fetch(spark, scratch):
+    def opener(host, port):
+        class Session:
+            def retrbinary(self, cmd, callback):
+                # The second poll finds the flag file, from which on b.txt can be read.
+                if cmd.endswith("b.txt") and not os.path.exists(f"{scratch}/repaired"):
+                    raise OSError("broken connection")
+                callback(b"data for " + cmd[5:].encode())
+
+            def quit(self):
+                pass
+        return Session()
+
+    tables, at = f"{scratch}/tables", "2026-03-10 00:00:00"
+    ddl = ", ".join(f"{f.name} {'string' if f.dataType.simpleString() == 'timestamp' else f.dataType.simpleString()}"
+                    for f in SCHEMAS["remote_listing"].fields)
+
+    def land(poll, names):
+        rows = [(100 * poll + i, "h.invalid", "/pub", n, False, False, 10, at, "rw-r--r--", None, None, 2, f"2026-03-10 0{poll}:05:00")
+                for i, n in enumerate(names)]
+        df = spark.createDataFrame(rows, ddl)
+        df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["remote_listing"].fields]).write.parquet(
+            f"{tables}/remote_listing.parquet/poll={poll}")
+
+    land(1, ["a.txt", "b.txt", "c.txt", "d.txt", "e.txt"])
+    spark.createDataFrame([], SCHEMAS["transfer_events"]).write.parquet(f"{tables}/transfer_events.parquet")
+    stream_remote_polling(spark, tables, f"{scratch}/out", per_directory=2, opener=opener)
+    open(f"{scratch}/repaired", "w").close()
+    land(2, ["f.txt"])
+    stream_remote_polling(spark, tables, f"{scratch}/out", per_directory=2, opener=opener)
+    saved = spark.read.parquet(f"{scratch}/out/receipts").where("route = 'success'").collect()
+    assert sorted(bytes(r.content) for r in saved) == [f"data for /pub/{n}.txt".encode() for n in "abcdef"]

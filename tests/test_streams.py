@@ -56,3 +56,19 @@ def test_hourly_bundles_close_behind_watermark(spark, sf001, scratch):
     expect = per.where(F.col("window_end") <= F.lit(limit - dt.timedelta(minutes=10)))
     cols = ["feed", "window_start", "files", "paths"]
     assert rows(got, cols) == rows(expect, cols)
+
+
+def test_sinks_hold_each_key_once_when_files_repeat_them(spark, sf001, scratch):
+    """The same rows land again in a second file, and again after a restart."""
+    tables = f"{scratch}/tables"
+    some = spark.read.parquet(f"{sf001}/landed_files.parquet").limit(300).coalesce(1)
+    some.write.parquet(f"{tables}/landed_files.parquet")
+    some.write.mode("append").parquet(f"{tables}/landed_files.parquet")
+    for turn in range(2):
+        stream_ingest_files(spark, tables, f"{scratch}/in")
+        stream_late_file_alerts(spark, tables, f"{scratch}/late", late_after_hours=0)
+        paths = spark.read.parquet(f"{scratch}/in/ingested")
+        assert 0 < paths.count() == paths.select("full_path").distinct().count()
+        alerts = spark.read.parquet(f"{scratch}/late/monitoring")
+        assert 0 < alerts.count() == alerts.select("file_id").distinct().count()
+        some.write.mode("append").parquet(f"{tables}/landed_files.parquet")
