@@ -7,6 +7,8 @@ completely raises, and the caller routes that file to ``failure``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import bz2
 import gzip
 import lzma
@@ -129,6 +131,32 @@ def _snappy_hadoop(data: bytes) -> bytes:
     return b"".join(out)
 
 
+def _streams(data: bytes, decoder: Callable, padding: int = 0) -> bytes:
+    """Decode streams that follow each other; anything else after a stream raises. Zeros may
+    follow in multiples of ``padding`` bytes."""
+    out = []
+    while data:
+        d = decoder()
+        out.append(d.decompress(data))
+        if not d.eof:
+            raise ValueError("incomplete stream")
+        data = d.unused_data
+        if padding:
+            rest = data.lstrip(b"\0")
+            if (len(data) - len(rest)) % padding:
+                raise ValueError("trailing data after a stream")
+            data = rest
+    return b"".join(out)
+
+
+def _lzma_alone(data: bytes) -> bytes:
+    d = lzma.LZMADecompressor(lzma.FORMAT_ALONE)
+    out = d.decompress(data)
+    if not d.eof or d.unused_data:
+        raise ValueError("incomplete or trailing lzma data")
+    return out
+
+
 def _zlib_strict(data: bytes) -> bytes:
     d = zlib.decompressobj()
     out = d.decompress(data) + d.flush()
@@ -161,9 +189,9 @@ COMPRESSORS = {
 DECOMPRESSORS = {
     "gzip": gzip.decompress,
     "deflate": _zlib_strict,
-    "bzip2": bz2.decompress,
-    "xz-lzma2": lambda d: lzma.decompress(d, format=lzma.FORMAT_XZ),
-    "lzma": lambda d: lzma.decompress(d, format=lzma.FORMAT_ALONE),
+    "bzip2": lambda d: _streams(d, bz2.BZ2Decompressor),
+    "xz-lzma2": lambda d: _streams(d, lambda: lzma.LZMADecompressor(lzma.FORMAT_XZ), padding=4),
+    "lzma": _lzma_alone,
     "lz4-framed": _unlz4_frame,
     "snappy": _unsnappy_java,
     "snappy framed": _unsnappy_framed,

@@ -176,6 +176,10 @@ def read_tar(data: bytes) -> list[tuple[str, bool, bytes | None]]:
                 if len(body) != m.size:
                     raise ValueError("truncated member")
                 out.append((name, False, body))
+        # The reader also stops quietly at a damaged header or at the end of the data.
+        end = data[tf.offset:tf.offset + 512]
+        if len(end) < 512 or any(end):
+            raise ValueError("no end-of-archive block after the last member")
     if len(data) % 512:
         raise ValueError("archive length is not a multiple of 512")
     return out

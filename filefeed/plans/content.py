@@ -6,7 +6,7 @@ Python stage works on Arrow batches; MD5 and sizes are computed by Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filefeed.functions import names as N
@@ -17,10 +17,13 @@ from filefeed.session import fresh_dir, use_utc
 from filefeed.sources.tables import Tables
 
 
-def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _files(spark: SparkSession, tables_dir: str, keep: Column | None = None) -> DataFrame:
+    """One row per file with its bytes; ``keep`` filters before the bytes are shuffled, so it
+    must give the same answer for all rows of a file."""
     use_utc(spark)
     C.limit_arrow_batches(spark)
     lf = Tables(spark, tables_dir).landed_files
+    lf = lf if keep is None else lf.where(keep)
     return one_per_file(lf.select("file_id", "feed", "filename", "path", "mime_type", "size", "content",
                                   "landed_at"))
 
@@ -63,7 +66,7 @@ def split_codec_routes(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def _tars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _files(spark, tables_dir).where(F.lower("filename").endswith(".tar"))
+    return _files(spark, tables_dir, F.lower("filename").endswith(".tar"))
 
 
 TAR_COLUMNS = ["file_id", "entry_index", "route", "entry_name", "is_dir", "size", "md5", "untar_dir_name"]

@@ -8,6 +8,7 @@ import lzma
 import tarfile
 import zlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -128,3 +129,29 @@ def test_unpack_stage(spark):
         (2, -1, "failure", "Z_SURF_I_1_2026030913_O.gz", None, "2026-03-09 13"),
         (3, -1, "success", "Z_SURF_I_1_2026030914_O.txt", hashlib.md5(b"plain").hexdigest(), "2026-03-09 14"),
     ]
+
+
+def test_damaged_tars_fail():
+    # Made-up archive of three members, then damaged on purpose.
+    buf = io.BytesIO()
+    with tarfile.open(fileobj=buf, mode="w") as tf:
+        for name in ("a", "b", "c"):
+            info = tarfile.TarInfo(name)
+            info.size = 600
+            tf.addfile(info, io.BytesIO(name.encode() * 600))
+    data = buf.getvalue()
+    member = 512 + 1024
+    assert [m[0] for m in C.read_tar(data)] == ["a", "b", "c"]
+    for bad in (data[:member], data[:member] + b"\xff" * 512 + data[member + 512:]):
+        with pytest.raises(Exception):
+            C.read_tar(bad)
+
+
+def test_garbage_after_a_stream_fails_and_streams_may_follow():
+    for codec in ("bzip2", "xz-lzma2", "lzma"):
+        one = CB.compress(codec, b"abc")
+        assert CB.decompress(codec, one) == b"abc"
+        with pytest.raises(Exception):
+            CB.decompress(codec, one + b"garbage!")
+        if codec != "lzma":
+            assert CB.decompress(codec, one + one) == b"abcabc"
