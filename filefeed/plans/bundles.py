@@ -87,7 +87,9 @@ def _write_and_summarise(t: Tables, chosen: DataFrame, out: str, keep_dirs: bool
     members.select("file_id", "feed", "bundle", "entry", "path", "filename", "size") \
         .write.mode("errorifexists").parquet(f"{out}/_manifest")
     manifest = spark.read.parquet(f"{out}/_manifest")
-    content = t.landed_files.select("file_id", "content").dropDuplicates(["file_id"])
+    # Only the members' bytes are shuffled, not those of everything landed so far.
+    content = (t.landed_files.select("file_id", "content").join(manifest.select("file_id"), "file_id", "left_semi")
+               .dropDuplicates(["file_id"]))
     write_zip_bundles(manifest.join(content, "file_id"), f"{out}/zips")
     return B.bundle_summary(manifest)
 

@@ -28,10 +28,14 @@ def publish(messages: DataFrame, out_dir: str, sink_format: str = "parquet",
     if sink_format == "kafka":
         if not options:
             raise ValueError("kafka sink needs options per cluster (kafka.bootstrap.servers)")
+        unknown = [r[0] for r in messages.where(~F.coalesce(F.col("cluster").isin(list(options)), F.lit(False)))
+                   .select("cluster").distinct().limit(10).collect()]
+        if unknown:
+            raise ValueError(f"no kafka options for clusters {unknown}; nothing was sent")
         for cluster, opts in options.items():
             (messages.where(F.col("cluster") == cluster)
              .select("topic", F.col("key").cast("binary").alias("key"), "value")
              .write.format("kafka").options(**{**PRODUCER_OPTIONS, **opts}).save())
-        return messages.where(F.col("cluster").isin(list(options)))
+        return messages
     messages.write.mode("errorifexists").partitionBy("cluster").format(sink_format).save(out_dir)
     return messages.sparkSession.read.format(sink_format).load(out_dir)

@@ -8,10 +8,9 @@ from filefeed.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session(master="local[4]", conf={"spark.sql.shuffle.partitions": "8"})
+    s = build_session(master="local[4]", conf={"spark.sql.shuffle.partitions": "8",
+                                               "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
 
 
