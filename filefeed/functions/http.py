@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +45,31 @@ def request_columns(method: str = "method", body_format: str = "body_format", ur
         "content_type": F.when(as_json, F.lit(JSON_TYPE)).when(m == "POST", F.lit(FORM_TYPE)),
         "body": F.when(as_json, json_body).when(m == "POST", encoded),
     }
+
+
+def multipart_form(field: str, filename: str, content: bytes) -> tuple[str, bytes]:
+    """Content type and body of a form with one file. Quotes and backslashes in the name are
+    escaped, line breaks (which would end the header) percent-encoded."""
+    boundary = uuid.uuid4().hex
+    while boundary.encode() in content:
+        boundary = uuid.uuid4().hex
+    name = filename.replace("\\", "\\\\").replace('"', '\\"').replace("\r", "%0D").replace("\n", "%0A")
+    head = (f'--{boundary}\r\nContent-Disposition: form-data; name="{field}"; filename="{name}"\r\n'
+            "Content-Type: application/octet-stream\r\n\r\n")
+    return f"multipart/form-data; boundary={boundary}", head.encode() + content + f"\r\n--{boundary}--\r\n".encode()
+
+
+_FILE_PART = re.compile(rb'Content-Disposition: form-data; name="([^"]*)"; filename="((?:[^"\\]|\\.)*)"', re.DOTALL)
+
+
+def read_form(content_type: str, body: bytes) -> tuple[str, str, bytes]:
+    """Field, file name and bytes of the one file in a form; ``ValueError`` if malformed."""
+    boundary = content_type.partition("boundary=")[2].encode()
+    parts = (b"\r\n" + body).split(b"\r\n--" + boundary) if boundary else []
+    if len(parts) != 3 or parts[0] or parts[2] != b"--\r\n":
+        raise ValueError("not a form with one part")
+    head, blank, content = parts[1].partition(b"\r\n\r\n")
+    found = _FILE_PART.search(head)
+    if not blank or not found:
+        raise ValueError("the form's part is not a file")
+    return found[1].decode(), re.sub(r"\\(.)", r"\1", found[2].decode(), flags=re.DOTALL), content

@@ -63,9 +63,10 @@ def _common(filename: Column, feed: Column, absolute_path: Column) -> dict[str,
 
 
 def structured_key(as_of: datetime, filename: str = "filename", feed: str = "feed",
-                   absolute_path: str = "absolute_path", size: str = "size") -> Column:
-    """The 18-field key of a structured notice (17 for corrections)."""
-    fn, sz = F.col(filename), F.col(size)
+                   absolute_path: str = "absolute_path", size: str | None = "size") -> Column:
+    """The 18-field key of a structured notice (17 for corrections). With ``size=None`` it
+    lacks the two size fields."""
+    fn = F.col(filename)
     fields = _common(fn, F.col(feed), F.col(absolute_path))
     obs = N.obs_time_text(fn)
     fields.update({
@@ -74,9 +75,9 @@ def structured_key(as_of: datetime, filename: str = "filename", feed: str = "fee
         "InTime": obs,
         "STime": _ts_text(as_of, "yyyy-MM-dd HH:mm:ss"),
         "Format": F.lit("txt"),
-        "FileSize": kib_text(sz),
-        "Lenth": sz.cast("string"),
     })
+    if size is not None:
+        fields.update({"FileSize": kib_text(F.col(size)), "Lenth": F.col(size).cast("string")})
     return _json(fields)
 
 

@@ -80,6 +80,11 @@ def backlog_per_feed(spark: SparkSession, tables_dir: str, as_of: datetime = AS_
                         .cast("long")))
 
 
+def sent_files(events: DataFrame) -> DataFrame:
+    """The ``file_id`` of each file with a successful send."""
+    return events.where(_is("send", "success") & F.col("file_id").isNotNull()).select("file_id").distinct()
+
+
 def ledger_states(events: DataFrame) -> DataFrame:
     """One current state per source path from the event log.
 

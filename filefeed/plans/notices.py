@@ -7,19 +7,23 @@ except the per-file de-duplication.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filefeed.functions.http import request_columns
-from filefeed.functions.messages import (MONITORING_TOPIC, monitoring_value, pointer_key,
-                                         route_columns, structured_key)
-from filefeed.operators.dedupe import one_per_file
+from filefeed.functions.messages import (CORRECTIONS_TOPIC, MAIN_CLUSTER, MONITORING_TOPIC, monitoring_value,
+                                         pointer_key, route_columns, structured_key)
+from filefeed.functions.names import full_path, is_correction
+from filefeed.operators.dedupe import first_per_key, one_per_file
 from filefeed.operators.joins import broadcast_if_small
-from filefeed.session import fresh_dir, use_utc
+from filefeed.plans.ledger import sent_files
+from filefeed.session import fresh_dir, materialize, use_utc
 from filefeed.sinks.messages import publish
-from filefeed.sources.tables import Tables
+from filefeed.sinks.tables import append, read_or_empty
+from filefeed.sources.tables import SCHEMAS, Tables
 
 AS_OF = datetime(2026, 3, 10, 9, 30, tzinfo=timezone.utc)
 
@@ -109,6 +113,33 @@ def publish_monitoring_records(spark: SparkSession, tables_dir: str, as_of: date
             .agg(F.count("*").alias("messages"), F.countDistinct("key").alias("keys")))
 
 
+def send_structured_backlog(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF,
+                            out_dir: str | None = None, sink_format: str = "parquet",
+                            options: dict[str, dict[str, str]] | None = None) -> DataFrame:
+    """Publish every structured file that was never sent, with notices without size fields,
+    and log a successful send for each.
+
+    Sends are logged in ``out_dir/events``, which counts as part of the event log: a rerun
+    with the same ``out_dir`` publishes nothing again.
+    """
+    use_utc(spark)
+    t = Tables(spark, tables_dir)
+    out, run = out_dir or fresh_dir(spark, "backlog"), uuid.uuid4().hex
+    log = t.transfer_events.unionByName(read_or_empty(spark, f"{out}/events", SCHEMAS["transfer_events"]))
+    structured = broadcast_if_small(t.feed_config.where("structured = '1'").select("feed", F.col("topic").alias("_topic")))
+    waiting = t.landed_files.join(structured, "feed").join(sent_files(log), "file_id", "left_anti")
+    latest = first_per_key(waiting, ["file_id"], [F.col("landed_at").desc()])
+    messages = latest.select(
+        F.lit(MAIN_CLUSTER).alias("cluster"), F.when(is_correction("filename"), CORRECTIONS_TOPIC).otherwise(F.col("_topic")).alias("topic"),
+        structured_key(as_of, size=None).alias("key"), F.col("content").alias("value"), "file_id", full_path().alias("full_path"))
+    sent = materialize(publish(messages, f"{out}/messages/{run}", sink_format, options)
+                       .select("file_id", "full_path", "topic", "key", F.md5("value").alias("md5")))
+    append(sent.select(F.xxhash64(F.lit(run), "file_id").alias("event_id"), "file_id", "full_path", F.lit("send").alias("event"),
+                       F.lit("success").alias("outcome"), F.current_timestamp().alias("event_at"),
+                       F.concat(F.lit("topic://"), "topic").alias("uri")), f"{out}/events")
+    return sent.select("file_id", "topic", "key", "md5")
+
+
 def build_http_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outgoing HTTP request of each notification: method, URL, content type and body."""
     r = Tables(spark, tables_dir).outbound_requests

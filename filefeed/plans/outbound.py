@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from filefeed.functions.http import request_columns
 from filefeed.operators import listing as L
-from filefeed.operators.dedupe import current_remote
+from filefeed.operators.dedupe import current_remote, first_per_key
 from filefeed.plans.content import _files, unpack
 from filefeed.plans.delivery import existing_entries, quota_levels, write_planned_files
 from filefeed.operators.planning import plan_deliveries
 from filefeed.functions.destinations import target_dir
 from filefeed.operators.joins import broadcast_if_small
 from filefeed.plans.notices import routed_messages
-from filefeed.session import fresh_dir, use_utc
+from filefeed.session import fresh_dir, materialize, use_utc
 from filefeed.sinks.files import folder_exists
-from filefeed.sinks.http import send_requests
+from filefeed.sinks.http import send_requests, upload_files
 from filefeed.sinks.messages import publish
 from filefeed.sinks.tables import append, read_batches, write_batch
-from filefeed.sources.remote import fetch_remote
+from filefeed.sources.folders import fetch_files, write_tree
+from filefeed.sources.remote import apply_completions, fetch_remote
 from filefeed.sources.tables import Tables
 from filefeed.streaming.jobs import run
 from filefeed.streaming.sources import table_stream
@@ -60,6 +61,82 @@ def notify_http(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return spark.read.parquet(out).select("request_id", "route", "status", "body")
 
 
+def upload_files_over_http(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           make_transport=None) -> DataFrame:
+    """Upload the file behind each POST notification (its latest landed version) to the
+    notification's URL as a multipart form; requests without a file route to ``not.found``."""
+    t = Tables(spark, tables_dir)
+    posts = t.outbound_requests.where(F.upper("method") == "POST").select("request_id", "file_id", "url")
+    wanted = posts.select("file_id").distinct()
+    versions = t.landed_files.select("file_id", "landed_at", "filename", "content").join(wanted, "file_id", "left_semi")
+    files = first_per_key(versions, ["file_id"], [F.col("landed_at").desc()])
+    out = out_dir or fresh_dir(spark, "uploads")
+    upload_files(posts.join(files, "file_id"), make_transport).write.mode("errorifexists").parquet(out)
+    sent = spark.read.parquet(out)
+    return posts.join(sent, "request_id", "left").select(
+        "request_id", F.coalesce("route", F.lit("not.found")).alias("route"), "url", "field", "filename", "size", "md5")
+
+
+def carry_out_orders(orders: DataFrame, out_dir: str, opener=None) -> DataFrame:
+    """Fetch each ordered file, save all bytes, then complete the sources of fetched files.
+
+    ``source`` is ``kept``, ``moved``, ``gone`` (an earlier order moved or deletes it),
+    ``warning`` (the move failed; the fetch stands) or ``delete``: sources are never removed
+    here, so these are left to the owner of the remote tree. Writes ``fetched`` (with the
+    bytes) and one ``fetch`` event per order to ``events`` below ``out_dir``.
+    """
+    spark = orders.sparkSession
+    folder = F.regexp_replace("dir", "/+$", "")
+    asked = orders.withColumn("remote_path", F.concat(folder, F.lit("/"), "name"))
+    fetch_remote(asked, opener).write.mode("errorifexists").parquet(f"{out_dir}/fetched")
+    fetched = spark.read.parquet(f"{out_dir}/fetched").select("order_id", "route", "size", "md5")
+
+    completion = F.lower("completion")
+    action = (F.when((completion == "move file") & F.col("move_to").isNotNull(), "move")
+              .when(completion == "delete file", "delete").otherwise("keep"))
+    done = asked.withColumn("action", action).join(fetched, "order_id")
+    changing = (F.col("route") == "success") & (F.col("action") != "keep")
+    first = first_per_key(done.where(changing), ["host", "remote_path"], [F.col("requested_at"), F.col("order_id")])
+    target = F.concat(F.regexp_replace("move_to", "/+$", ""), F.lit("/"), "name")
+    plan = first.select("order_id", "host", "port", "requested_at", F.col("remote_path").alias("source"), "action", target.alias("target"))
+    apply_completions(plan, opener).write.mode("errorifexists").parquet(f"{out_dir}/completions")
+    status = spark.read.parquet(f"{out_dir}/completions")
+    source = (F.when(F.col("route") != "success", None).when(F.col("action") == "keep", "kept")
+              .when(F.col("status").isNull(), "gone").when(F.col("action") == "delete", "delete")
+              .when(F.col("status") == "done", "moved").otherwise("warning"))
+    result = done.join(status, "order_id", "left").withColumn("source", source)
+    append(result.select(F.xxhash64(F.lit(out_dir), "order_id").alias("event_id"), F.lit(None).cast("long").alias("file_id"),
+                         F.col("remote_path").alias("full_path"), F.lit("fetch").alias("event"), F.col("route").alias("outcome"),
+                         F.current_timestamp().alias("event_at"), F.concat(F.lit("ftp://"), "host", "remote_path").alias("uri")),
+           f"{out_dir}/events")
+    return result.select("order_id", "route", "size", "md5", "source")
+
+
+def mirror_files(files: DataFrame, root: str) -> DataFrame:
+    """Bring a folder tree up to date with ``files(dir, name, content)``, writing only what is
+    new or changed; other files of the tree stay.
+
+    ``action`` is ``create``, ``update``, ``same`` or ``failure`` (unreadable source, or not
+    written); size and md5 are read back from the tree. The actions are saved before
+    anything is written, so a repeated task does not change them.
+    """
+    folder = F.regexp_replace("dir", "/+$", "")
+    named = files.select(folder.alias("dir"), "name", "content",
+                         F.ltrim(F.concat(folder, F.lit("/"), "name"), F.lit("/")).alias("rel_path"))
+    there = fetch_files(named.where("content IS NOT NULL"), root).select("rel_path", F.col("route").alias("found"), F.sha2("content", 256).alias("old"))
+    action = (F.when(F.col("new").isNull(), "failure").when(F.col("found") == "not.found", "create")
+              .when(F.col("old") == F.col("new"), "same").otherwise("update"))
+    plan = materialize(named.select("dir", "name", "rel_path", F.sha2("content", 256).alias("new"))
+                       .join(there, "rel_path", "left").select("dir", "name", "rel_path", action.alias("action")))
+    changed = named.join(plan.where(F.col("action").isin("create", "update")).select("rel_path"), "rel_path", "left_semi")
+    receipts = materialize(write_tree(changed.withColumn("modified_at", F.lit(None).cast("timestamp")), root))
+    failed = receipts.where("status <> 'written'").select("rel_path", "status")
+    final = plan.join(failed, "rel_path", "left").withColumn("action", F.when(F.col("status").isNull(), F.col("action")).otherwise("failure"))
+    after = fetch_files(final.where("action <> 'failure'"), root).select(
+        "rel_path", F.octet_length("content").cast("long").alias("size"), F.md5("content").alias("md5"))
+    return final.join(after, "rel_path", "left").select("dir", "name", "action", "size", "md5")
+
+
 def stream_remote_polling(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           min_age: timedelta = timedelta(minutes=1), per_directory: int = 5000,
                           opener=None, trigger: dict | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import errno
 import os
+import shutil
 import time
 import uuid
 
@@ -52,16 +53,22 @@ RENAME_TRIES = 10
 RENAME_PAUSE_S = 0.1
 
 
+def _account(name: str | None) -> str | int | None:
+    """An account as ``shutil.chown`` takes it: numeric ids as numbers."""
+    return int(name) if name is not None and name.isascii() and name.isdigit() else name
+
+
 def _apply_metadata(path: str, mode: int | None, owner: str | None, group: str | None) -> None:
-    """Set permissions, owner and group; failures are tolerated (the file stands)."""
-    try:
-        if mode is not None:
-            os.chmod(path, mode)
-        if owner is not None or group is not None:
-            import shutil
-            shutil.chown(path, user=owner, group=group)
-    except (OSError, LookupError):
-        pass
+    """Set owner, group and permissions, each as far as possible: an unknown account or a
+    refused change leaves the file as it is."""
+    changes = [lambda: shutil.chown(path, user=_account(owner)) if owner else None,
+               lambda: shutil.chown(path, group=_account(group)) if group else None,
+               lambda: os.chmod(path, mode) if mode is not None else None]
+    for change in changes:
+        try:
+            change()
+        except (OSError, LookupError, OverflowError):
+            pass
 
 
 # Rename errors worth another try (a busy target, a stale handle on a network share);

@@ -38,4 +38,4 @@ def publish(messages: DataFrame, out_dir: str, sink_format: str = "parquet",
              .write.format("kafka").options(**{**PRODUCER_OPTIONS, **opts}).save())
         return messages
     messages.write.mode("errorifexists").partitionBy("cluster").format(sink_format).save(out_dir)
-    return messages.sparkSession.read.format(sink_format).load(out_dir)
+    return messages.sparkSession.read.format(sink_format).schema(messages.schema).load(out_dir)

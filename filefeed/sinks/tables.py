@@ -80,15 +80,19 @@ def write_routes(result: DataFrame, out_dir: str, route_col: str = "route") -> d
     return {r: written.where(written[route_col] == r) for r in routes}
 
 
-def read_batches(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """All rows of a per-batch table, or those of batches below ``before``; None if there are none."""
+def batch_ids(table_dir: str) -> list[int]:
+    """The micro-batches that a per-batch table holds, in order."""
     if not folder_exists(table_dir):
-        return None
+        return []
     fs, base = filesystem(table_dir)
-    names = [e.base_name for e in fs.get_file_info(pafs.FileSelector(base)) if e.base_name.startswith("batch=")]
-    chosen = sorted(n for n in names if before is None or int(n[6:]) < before)
+    return sorted(int(e.base_name[6:]) for e in fs.get_file_info(pafs.FileSelector(base)) if e.base_name.startswith("batch="))
+
+
+def read_batches(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """All rows of a per-batch table, or those of batches below ``before``; None if there are none."""
+    chosen = [n for n in batch_ids(table_dir) if before is None or n < before]
     root = table_dir.rstrip("/")
-    return spark.read.option("basePath", root).parquet(*[f"{root}/{n}" for n in chosen]) if chosen else None
+    return spark.read.option("basePath", root).parquet(*[f"{root}/batch={n:08d}" for n in chosen]) if chosen else None
 
 
 def batch_committed(table_dir: str, batch_id: int) -> bool:

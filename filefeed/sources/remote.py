@@ -108,6 +108,24 @@ def fetch_remote(requests: DataFrame, opener: Callable | None = None, connection
 COMPLETED = StructType([StructField("order_id", LongType()), StructField("status", StringType())])
 
 
+def _make_dirs(session, folder: str) -> None:
+    """Create a remote directory and its parents; those that exist are refused and stay."""
+    names = folder.strip("/").split("/")
+    for depth in range(1, len(names) + 1):
+        try:
+            session.mkd("/" + "/".join(names[:depth]))
+        except ftplib.error_perm:
+            pass
+
+
+def _is_gone(session, path: str) -> bool:
+    try:
+        session.size(path)
+        return False
+    except ftplib.error_perm as exc:
+        return str(exc)[:3] == "550" and classify(exc) == "not.found"
+
+
 def _completer(opener: Callable):
     def complete(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sessions: dict = {}
@@ -126,11 +144,15 @@ def _completer(opener: Callable):
                 key = (host, int(port) if pd.notna(port) else DEFAULT_PORT)
                 try:
                     s = sessions.get(key) or sessions.setdefault(key, opener(*key))
-                    s.rename(src, target)
+                    try:
+                        s.rename(src, target)
+                    except ftplib.error_perm:
+                        # Servers answer 550 for a missing source, a missing target
+                        # directory and other refusals alike.
+                        if not _is_gone(s, src):
+                            _make_dirs(s, target.rsplit("/", 1)[0])
+                            s.rename(src, target)
                     out.append((oid, "done"))
-                except ftplib.error_perm as exc:
-                    # A source that is already gone counts as done.
-                    out.append((oid, "done" if str(exc)[:3] == "550" else f"warning: {exc}"[:300]))
                 except Exception as exc:
                     out.append((oid, f"warning: {type(exc).__name__}: {exc}"[:300]))
             yield pd.DataFrame(out, columns=["order_id", "status"])
@@ -144,13 +166,18 @@ def _completer(opener: Callable):
 
 def apply_completions(plan: DataFrame, opener: Callable | None = None) -> DataFrame:
     """Carry out completion decisions (``order_id, host, port, source, action, target``):
-    ``move`` renames the remote source; ``keep`` does nothing; ``delete`` is reported as
-    pending and left to the tree's owner, since sources are never removed here. A
-    source already gone counts as done; other failures are warnings and the delivery
-    stands."""
+    ``move`` renames the remote source, creating the target's directory; ``keep`` does
+    nothing; ``delete`` is reported as pending and left to the tree's owner, since sources
+    are never removed here. A source already gone counts as done; other failures are
+    warnings and the delivery stands.
+
+    Moves keep a file's name, so only files of one host and name can meet. They go to one
+    task and run by ``requested_at`` (where given) and ``order_id``."""
     ship_package(plan.sparkSession)
-    return plan.select("order_id", "host", "port", "source", "action", "target") \
-        .mapInPandas(_completer(opener or ftp_opener()), COMPLETED)
+    order = [c for c in ("requested_at", "order_id") if c in plan.columns]
+    spread = plan.repartition("host", F.substring_index("source", "/", -1)).sortWithinPartitions(*order)
+    return (spread.select("order_id", "host", "port", "source", "action", "target")
+            .mapInPandas(_completer(opener or ftp_opener()), COMPLETED))
 
 
 REMOTE_ENTRY = StructType([

@@ -26,6 +26,7 @@ SCHEMAS: dict[str, StructType] = {
         ("entry_id", L), ("host", S), ("dir", S), ("name", S), ("is_dir", B), ("is_link", B),
         ("size", L), ("modified_at", T), ("permissions", S), ("owner", S), ("grp", S),
         ("depth", I), ("listed_at", T)),
+    "remote_files": _schema(("object_id", L), ("host", S), ("dir", S), ("name", S), ("content", BinaryType())),
     "fetch_orders": _schema(
         ("order_id", L), ("host", S), ("port", I), ("dir", S), ("name", S),
         ("completion", S), ("move_to", S), ("requested_at", T)),

@@ -7,12 +7,13 @@ import os
 
 import duckdb
 
-from filefeed.plans import (bundles, content, delivery, file_names, folders, landing_reports, ledger, notices,
+from filefeed.plans import (archive, bundles, content, delivery, file_names, folders, landing_reports, ledger, notices,
                             outbound, remote, transfer)
 from filefeed.streaming import jobs as streams
+from filefeed.streaming import landing_poll
 
-MODULES = [bundles, content, delivery, file_names, folders, landing_reports, ledger, notices, outbound, remote,
-           transfer, streams]
+MODULES = [archive, bundles, content, delivery, file_names, folders, landing_reports, ledger, notices, outbound, remote,
+           transfer, streams, landing_poll]
 
 
 def job(name):
