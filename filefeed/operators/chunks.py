@@ -2,7 +2,7 @@
 
 All native: pieces come from ``sequence`` + ``explode`` + binary ``substring``, and
 reassembly is ``listagg(bytes) WITHIN GROUP (ORDER BY offset)`` per transfer, after
-exact repeats are removed map-side. Coverage is checked with a running maximum of
+exact repeats are removed. Coverage is checked with a running maximum of
 piece ends in offset order.
 """
 
@@ -61,6 +61,8 @@ def reassemble(chunks: DataFrame, key: str = "transfer_id") -> DataFrame:
     tile ``[0, total_size)`` exactly (no gap, no overlap). Output: ``key, filename,
     route, content`` (content null on failure).
     """
+    # Dealt out by transfer once; all steps below keep that partitioning, so bytes move once.
+    chunks = chunks.repartition(key)
     # One row per (offset, bytes); a length that disagrees with the bytes on any copy is kept as a flag.
     uniq = (chunks.withColumn("_d", F.sha2("bytes", 256))
             .withColumn("_bad_len", (F.octet_length("bytes") != F.col("length")).cast("int"))

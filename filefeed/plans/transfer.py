@@ -46,10 +46,11 @@ def write_rebuilt(rebuilt: DataFrame, out_root: str, name_col: str = "filename",
                   key: str = "transfer_id") -> DataFrame:
     """Write each successful file under its name; when names repeat, the largest key wins."""
     ship_package(rebuilt.sparkSession)
-    w = Window.partitionBy(name_col).orderBy(F.col(key).desc())
-    final = (rebuilt.where(F.col("route") == "success")
-             .withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-             .select(F.col(name_col).alias("target_path"), "content"))
+    complete = rebuilt.where(F.col("route") == "success")
+    # Repeated names are few and found without the bytes, which then stay where they are.
+    later = F.max(key).over(Window.partitionBy(name_col))
+    replaced = complete.select(key, name_col, later.alias("_last")).where(F.col(key) < F.col("_last")).select(key)
+    final = complete.join(replaced, key, "left_anti").select(F.col(name_col).alias("target_path"), "content")
     return final.mapInPandas(_writer(out_root), WRITE_RESULT)
 
 
@@ -71,7 +72,7 @@ def transfer_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | Non
     files = one_per_file(Tables(spark, tables_dir).landed_files.select("file_id", "filename", "content",
                                                                           "landed_at"))
     pieces = split_chunks(files.drop("landed_at"))
-    pieces.repartition(F.rand(7)).write.mode("errorifexists").parquet(f"{out}/pieces")
+    pieces.write.mode("errorifexists").parquet(f"{out}/pieces")
     carried = spark.read.parquet(f"{out}/pieces")
     rebuilt = reassemble(carried, key="file_id")
     counts = carried.groupBy("file_id").agg(F.count("*").alias("pieces"))
@@ -79,8 +80,10 @@ def transfer_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | Non
     stored = spark.read.parquet(f"{out}/rebuilt")
     write_rebuilt(stored.withColumn("filename", F.concat(F.col("file_id").cast("string"), F.lit("/"), "filename")),
                   f"{out}/files", key="file_id").write.mode("errorifexists").parquet(f"{out}/_written")
-    same = stored.join(files.select("file_id", F.col("content").alias("_src")), "file_id")
-    ok = (F.col("route") == "success") & (F.col("content") == F.col("_src"))
-    return same.join(counts, "file_id").select(
-        "file_id", "pieces", F.when(ok, "success").otherwise("failure").alias("route"),
-        F.octet_length("content").cast("long").alias("size"), F.md5("content").alias("md5"))
+    # Compared by digest, so neither side's bytes are shuffled.
+    landed = Tables(spark, tables_dir).landed_files.select("file_id", "landed_at", F.sha2("content", 256).alias("_source"))
+    rows = stored.select("file_id", "route", F.octet_length("content").cast("long").alias("size"), F.md5("content").alias("md5"),
+                         F.sha2("content", 256).alias("_copy"))
+    ok = (F.col("route") == "success") & (F.col("_copy") == F.col("_source"))
+    return rows.join(one_per_file(landed), "file_id").join(counts, "file_id").select(
+        "file_id", "pieces", F.when(ok, "success").otherwise("failure").alias("route"), "size", "md5")
