@@ -4,8 +4,12 @@ A word's probability sums over all ways to cut it into pieces of an existing voc
 a forward recursion over its characters in log space. The pieces' weights start from
 the vocabulary's own scores and are then fitted to the corpus's distinct words. A word seen in training is a piece of its own too, weighted by its
 count, so the lattice decides about rare and new words and the corpus about common ones.
-Pieces do not cross white space, so a text's probability is the product over its words, and
-the recursion runs once per distinct word of the corpus, not per occurrence.
+Pieces do not cross white space, so the recursion runs once per distinct word of the corpus,
+not per occurrence.
+
+Words recur within a text far more often than their share of the corpus says. So each next word
+comes from the corpus or repeats one of the text's words so far, the likelier the longer the text
+is (a Polya urn). The probability of a text then follows from its word counts alone.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ END = b"\n"
 COMMON_WORDS = 100_000
 #: Words of as many bytes are strings such as addresses, which say nothing about pieces.
 LONG_WORD = 100
+#: After as many words, a text's own words weigh as much as the corpus for the next one.
+OWN_WORDS = 1600
 
 
 class Pieces(NamedTuple):
@@ -148,14 +154,26 @@ def adapt(pieces: Pieces, words: DataFrame, turns: int = 2) -> Pieces:
     return pieces
 
 
-def score(texts: DataFrame, learn: Column, pieces: Pieces, text: str = "text") -> DataFrame:
+def log_rising(log_x: Column, n: Column) -> Column:
+    """The natural log of ``x * (x + 1) * ... * (x + n - 1)`` for ``x > 0`` and a whole ``n > 0``."""
+    def log_gamma(y: Column) -> Column:
+        # Stirling's series, exact to nine digits from 7 on; smaller values come down from there.
+        z = y + 6
+        series = (z - 0.5) * F.log(z) - z + 1 / (12 * z) - 1 / (360 * z * z * z) + 1 / (1260 * z * z * z * z * z)
+        return series - F.log(y * (y + 1) * (y + 2) * (y + 3) * (y + 4) * (y + 5))
+
+    x = F.exp(log_x)
+    return F.when(n == 1, log_x).otherwise(log_x + log_gamma(x + n) - log_gamma(x + 1))
+
+
+def score(texts: DataFrame, learn: Column, pieces: Pieces, text: str = "text", own_words: float = OWN_WORDS) -> DataFrame:
     """Every row of ``texts`` without its text, with ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` and ``score``.
 
     Rows where ``learn`` holds give the word counts; a null counts as false. Words are runs
     without ASCII white space, A-Z folded, and each text has one end token. ``base_score`` is
     the sum of ``log10((c + 1) / (N + V + 1))``, ``score`` the model's log10 probability of the
-    text. A null text is an empty one. Earlier columns of these names are replaced.
+    text, in which words recur the more, the smaller ``own_words`` is. A null text is an empty one. Earlier columns of these names are replaced.
     """
     ship_package(texts.sparkSession)
     passed = [c for c in texts.columns if c not in (text, "n_tokens", "n_known", "train_tokens", "base_score", "score")]
@@ -194,8 +212,7 @@ def score(texts: DataFrame, learn: Column, pieces: Pieces, text: str = "text") -
                 subword = cuts.log_probability(word) + math.log(distinct + 1)
                 own = math.log(c) if c else -math.inf
                 top = max(own, subword)
-                chance = top + math.log(math.exp(own - top) + math.exp(subword - top)) - math.log(total + distinct + 1)
-                out.append(chance / math.log(10))
+                out.append(top + math.log(math.exp(own - top) + math.exp(subword - top)) - math.log(total + distinct + 1))
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("words", "c", "texts")), pa.array(out)], ["words", "c", "texts", "model"])
 
     weighed = materialize(types.mapInArrow(weigh, "words binary, c long, texts long, model double").select(
@@ -205,10 +222,11 @@ def score(texts: DataFrame, learn: Column, pieces: Pieces, text: str = "text") -
     common = materialize(weighed.orderBy(F.desc("texts"), "h").limit(COMMON_WORDS)).drop("texts")
     hashed = pairs.select("id", F.xxhash64("words").alias("h"), F.col("counts").alias("n"))
     sums = [F.sum("n").alias("n_tokens"), F.sum(F.col("n") * F.col("known")).alias("n_known"),
-            F.sum(F.col("n") * F.col("base")).alias("base_score"), F.sum(F.col("n") * F.col("model")).alias("score")]
+            F.sum(F.col("n") * F.col("base")).alias("base_score"), F.sum(log_rising(F.col("model") + math.log(own_words), F.col("n"))).alias("score")]
     parts = [hashed.join(F.broadcast(common), "h").groupBy("id").agg(*sums),
              hashed.join(F.broadcast(common.select("h")), "h", "left_anti").join(
                  weighed.drop("texts").join(F.broadcast(common.select("h")), "h", "left_anti"), "h").groupBy("id").agg(*sums)]
     scores = parts[0].union(parts[1]).groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    chance = (F.col("score") - log_rising(F.lit(math.log(own_words)), F.col("n_tokens"))) / math.log(10)
     return counted.select("row", "id").join(scores, "id").select(
-        "row.*", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+        "row.*", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", chance.alias("score"))

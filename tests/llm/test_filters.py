@@ -121,6 +121,16 @@ def test_lattice_sums_all_cuts():
     assert math.exp(cuts.log_probability(b"aa")) == pytest.approx(0.5 * 0.5 * 0.5 * 0.5)
 
 
+def test_words_recur_within_a_text(spark, docs):
+    cases = [(x, n) for x in (1e-9, 0.3, 1.0, 40.0, 1e5) for n in (1, 2, 3, 50, 10**6)] + [(0.0, 1)]
+    table = spark.createDataFrame([(math.log(x) if x else -5000.0, n) for x, n in cases], "log_x double, n int")
+    found = [r[0] for r in table.select(lattice.log_rising(F.col("log_x"), F.col("n"))).collect()]
+    assert found == pytest.approx([math.lgamma(x + n) - math.lgamma(x) if x else -5000.0 for x, n in cases], rel=1e-8, abs=1e-7)
+    rows = spark.createDataFrame([(1, "same same same same"), (2, "same other third last")] + [(i, "same other third last") for i in range(3, 9)], "doc_id long, text string")
+    urn, flat = ({r.doc_id: r.score for r in lattice.score(rows, F.lit(True), lattice.load_pieces(), own_words=n).collect()} for n in (5, 1e9))
+    assert urn[1] > flat[1] and urn[2] < flat[2]
+
+
 def test_mix_meets_its_targets(spark, docs, no_docs):
     rows = [(i, f"s{min(i % 10, 3)}", "en" if i % 3 else None, 10) for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_tokens long")
