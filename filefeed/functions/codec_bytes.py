@@ -2,7 +2,9 @@
 
 Each codec maps to a standard library or PyArrow routine; the snappy containers
 wrap PyArrow's raw snappy blocks. Decoding is strict: input that does not decode
-completely raises, and the caller routes that file to ``failure``.
+completely raises, and the caller routes that file to ``failure``. Decoders take the
+most bytes that they may return and stop with an error beyond, so a small file that would
+expand without end never fills a worker's memory.
 """
 
 from __future__ import annotations
@@ -15,12 +17,14 @@ import lzma
 import struct
 import zlib
 
+import numpy as np
 import pyarrow as pa
 
 SNAPPY_JAVA_MAGIC = b"\x82SNAPPY\x00"
 SNAPPY_FRAMED_ID = b"\xff\x06\x00\x00sNaPpY"
 FRAME_CHUNK = 65536
 CASTAGNOLI = 0x82F63B78
+UNLIMITED = 1 << 62
 
 
 def _crc32c_table() -> list[int]:
@@ -36,10 +40,50 @@ def _crc32c_table() -> list[int]:
 _CRC_TABLE = _crc32c_table()
 
 
+def _read_column(registers: np.ndarray, column: np.ndarray | int) -> np.ndarray:
+    """CRC registers after each has read one more byte."""
+    return _CRC_STEPS[(registers ^ column) & 0xFF] ^ (registers >> 8)
+
+
+def _skip_tables() -> list[list[int]]:
+    """For each byte of a register, what it becomes after ``CRC_ROW`` zero bytes."""
+    tables = []
+    for shift in (0, 8, 16, 24):
+        registers = np.arange(256, dtype=np.uint32) << np.uint32(shift)
+        for _ in range(CRC_ROW):
+            registers = _read_column(registers, 0)
+        tables.append(registers.tolist())
+    return tables
+
+
+CRC_ROW = 256
+_CRC_STEPS = np.array(_CRC_TABLE, np.uint32)
+_CRC_SKIPS = _skip_tables()
+
+
 def crc32c(data: bytes) -> int:
-    crc = 0xFFFFFFFF
-    for b in data:
-        crc = _CRC_TABLE[(crc ^ b) & 0xFF] ^ (crc >> 8)
+    """CRC-32C of ``data``, in rows of 256 bytes that numpy reads side by side.
+
+    A register is linear in what it has read: leading zeros leave an empty one unchanged, and
+    the starting value equals inverting the first four bytes.
+    """
+    if len(data) < 4:
+        crc = 0xFFFFFFFF
+        for b in data:
+            crc = _CRC_TABLE[(crc ^ b) & 0xFF] ^ (crc >> 8)
+        return crc ^ 0xFFFFFFFF
+    padding = -len(data) % CRC_ROW
+    rows = np.zeros(padding + len(data), np.uint8)
+    rows[padding:] = np.frombuffer(data, np.uint8)
+    rows[padding:padding + 4] ^= 0xFF
+    columns = np.ascontiguousarray(rows.reshape(-1, CRC_ROW).T).astype(np.uint32)
+    registers = np.zeros(columns.shape[1], np.uint32)
+    for column in columns:
+        registers = _read_column(registers, column)
+    a, b, c, d = _CRC_SKIPS
+    crc = 0
+    for register in registers.tolist():
+        crc = a[crc & 0xFF] ^ b[crc >> 8 & 0xFF] ^ c[crc >> 16 & 0xFF] ^ d[crc >> 24] ^ register
     return crc ^ 0xFFFFFFFF
 
 
@@ -63,8 +107,17 @@ def _snappy(data: bytes) -> bytes:
     return pa.compress(data, codec="snappy", asbytes=True)
 
 
-def _unsnappy(block: bytes) -> bytes:
-    return pa.decompress(block, decompressed_size=_raw_snappy_length(block), codec="snappy", asbytes=True)
+def _left(most: int, n: int) -> int:
+    """How many of ``most`` bytes are left after ``n``; raises if there are fewer."""
+    if n > most:
+        raise ValueError("output exceeds its limit")
+    return most - n
+
+
+def _unsnappy(block: bytes, most: int) -> bytes:
+    n = _raw_snappy_length(block)
+    _left(most, n)
+    return pa.decompress(block, decompressed_size=n, codec="snappy", asbytes=True)
 
 
 def _snappy_java(data: bytes) -> bytes:
@@ -75,7 +128,7 @@ def _snappy_java(data: bytes) -> bytes:
     return b"".join(out)
 
 
-def _unsnappy_java(data: bytes) -> bytes:
+def _unsnappy_java(data: bytes, most: int) -> bytes:
     if not data.startswith(SNAPPY_JAVA_MAGIC) or len(data) < 16:
         raise ValueError("not a snappy-java stream")
     pos, out = 16, []
@@ -86,7 +139,8 @@ def _unsnappy_java(data: bytes) -> bytes:
         block = data[pos + 4:pos + 4 + n]
         if len(block) != n:
             raise ValueError("truncated snappy-java block")
-        out.append(_unsnappy(block))
+        out.append(_unsnappy(block, most))
+        most = _left(most, len(out[-1]))
         pos += 4 + n
     return b"".join(out)
 
@@ -100,7 +154,7 @@ def _snappy_framed(data: bytes) -> bytes:
     return b"".join(out)
 
 
-def _unsnappy_framed(data: bytes) -> bytes:
+def _unsnappy_framed(data: bytes, most: int) -> bytes:
     if not data.startswith(SNAPPY_FRAMED_ID):
         raise ValueError("not a framed snappy stream")
     pos, out = len(SNAPPY_FRAMED_ID), []
@@ -112,7 +166,8 @@ def _unsnappy_framed(data: bytes) -> bytes:
         if len(body) != n:
             raise ValueError("truncated frame")
         if kind in (0x00, 0x01):
-            piece = _unsnappy(body[4:]) if kind == 0x00 else body[4:]
+            piece = _unsnappy(body[4:], most) if kind == 0x00 else body[4:]
+            most = _left(most, len(piece))
             if _masked_crc(piece) != struct.unpack("<I", body[:4])[0]:
                 raise ValueError("frame checksum mismatch")
             out.append(piece)
@@ -131,13 +186,14 @@ def _snappy_hadoop(data: bytes) -> bytes:
     return b"".join(out)
 
 
-def _streams(data: bytes, decoder: Callable, padding: int = 0) -> bytes:
+def _streams(data: bytes, most: int, decoder: Callable, padding: int = 0) -> bytes:
     """Decode streams that follow each other; anything else after a stream raises. Zeros may
     follow in multiples of ``padding`` bytes."""
     out = []
     while data:
         d = decoder()
-        out.append(d.decompress(data))
+        out.append(d.decompress(data, most + 1))
+        most = _left(most, len(out[-1]))
         if not d.eof:
             raise ValueError("incomplete stream")
         data = d.unused_data
@@ -149,19 +205,13 @@ def _streams(data: bytes, decoder: Callable, padding: int = 0) -> bytes:
     return b"".join(out)
 
 
-def _lzma_alone(data: bytes) -> bytes:
-    d = lzma.LZMADecompressor(lzma.FORMAT_ALONE)
-    out = d.decompress(data)
+def _one_stream(data: bytes, most: int, decoder: Callable) -> bytes:
+    """Decode a single stream; anything after it raises."""
+    d = decoder()
+    out = d.decompress(data, most + 1)
+    _left(most, len(out))
     if not d.eof or d.unused_data:
-        raise ValueError("incomplete or trailing lzma data")
-    return out
-
-
-def _zlib_strict(data: bytes) -> bytes:
-    d = zlib.decompressobj()
-    out = d.decompress(data) + d.flush()
-    if not d.eof or d.unused_data:
-        raise ValueError("incomplete or trailing zlib data")
+        raise ValueError("incomplete stream or trailing data")
     return out
 
 
@@ -169,9 +219,15 @@ def _lz4_frame(data: bytes) -> bytes:
     return pa.compress(data, codec="lz4", asbytes=True)
 
 
-def _unlz4_frame(data: bytes) -> bytes:
+def _unlz4_frame(data: bytes, most: int) -> bytes:
     stream = pa.CompressedInputStream(pa.BufferReader(data), "lz4")
-    return stream.read()
+    if most == UNLIMITED:
+        return stream.read()
+    out = []
+    while piece := stream.read(1 << 20):
+        most = _left(most, len(piece))
+        out.append(piece)
+    return b"".join(out)
 
 
 COMPRESSORS = {
@@ -187,11 +243,11 @@ COMPRESSORS = {
 }
 
 DECOMPRESSORS = {
-    "gzip": gzip.decompress,
-    "deflate": _zlib_strict,
-    "bzip2": lambda d: _streams(d, bz2.BZ2Decompressor),
-    "xz-lzma2": lambda d: _streams(d, lambda: lzma.LZMADecompressor(lzma.FORMAT_XZ), padding=4),
-    "lzma": _lzma_alone,
+    "gzip": lambda d, most: _streams(d, most, lambda: zlib.decompressobj(zlib.MAX_WBITS + 16), padding=1),
+    "deflate": lambda d, most: _one_stream(d, most, zlib.decompressobj),
+    "bzip2": lambda d, most: _streams(d, most, bz2.BZ2Decompressor),
+    "xz-lzma2": lambda d, most: _streams(d, most, lambda: lzma.LZMADecompressor(lzma.FORMAT_XZ), padding=4),
+    "lzma": lambda d, most: _one_stream(d, most, lambda: lzma.LZMADecompressor(lzma.FORMAT_ALONE)),
     "lz4-framed": _unlz4_frame,
     "snappy": _unsnappy_java,
     "snappy framed": _unsnappy_framed,
@@ -204,10 +260,7 @@ def compress(codec: str, data: bytes) -> bytes:
 
 def decompress(codec: str, data: bytes, max_output: int | None = None) -> bytes:
     """Decode ``data`` completely (concatenated gzip, bzip2 and xz streams included);
-    empty or partial input raises."""
+    empty or partial input raises, as does output beyond ``max_output`` bytes."""
     if not data:
         raise ValueError("empty input is not a compressed stream")
-    out = DECOMPRESSORS[codec](data)
-    if max_output is not None and len(out) > max_output:
-        raise ValueError(f"output exceeds {max_output} bytes")
-    return out
+    return DECOMPRESSORS[codec](data, UNLIMITED if max_output is None else max_output)

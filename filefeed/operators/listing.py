@@ -34,17 +34,31 @@ def filter_listing(df: DataFrame, file_pattern: str = r"[^.].*", path_pattern: s
     return df.where(keep)
 
 
-def cap_per_directory(df: DataFrame, n: int, keys: tuple[str, ...] = ("host", "dir"),
-                      order: str = "name") -> DataFrame:
-    """The ``n`` first entries of each directory by name, with their 1-based ``rank``.
+# Spark cuts groups before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold) up to this rank.
+GROUP_LIMIT = 1000
+GROUP_PARTS = 32
+
+
+def first_per_group(df: DataFrame, keys: list[str], order: str, n: int, rank: str = "rank") -> DataFrame:
+    """The ``n`` first rows of each group by ``order``, with their 1-based ``rank``.
 
-    ``rank <= n`` over ``row_number`` is planned as a group limit that also runs
-    before the shuffle, so a crowded directory sends at most ``n`` rows per task.
+    Up to 1000, ``rank <= n`` over ``row_number`` is planned as a group limit that also
+    runs before the shuffle. For a larger ``n`` the parts of a group are ranked first, in
+    tasks of their own, so at most ``32 * n`` rows of a group meet in one task.
     """
+    by_order = F.col(order).asc()
+    if n > GROUP_LIMIT:
+        part = F.pmod(F.xxhash64(order), F.lit(GROUP_PARTS))
+        df = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys, part).orderBy(by_order))).where(F.col(rank) <= n)
+    return df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(by_order))).where(F.col(rank) <= n)
+
+
+def cap_per_directory(df: DataFrame, n: int, keys: tuple[str, ...] = ("host", "dir"),
+                      order: str = "name") -> DataFrame:
+    """The ``n`` first entries of each directory by name, with their 1-based ``rank``."""
     if n <= 0:
         return df.withColumn("rank", F.lit(0)).where(F.lit(False))
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
-    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return first_per_group(df, list(keys), order, n)
 
 
 def lookup_case_blind(requests: DataFrame, listing: DataFrame, req_dir: Column,

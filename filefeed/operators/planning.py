@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filefeed.operators.listing import first_per_group
 from filefeed.session import materialize
 
 NO_QUOTA = 2**62  # stands for "unlimited" in comparisons
@@ -75,9 +76,7 @@ def plan_deliveries(rows: DataFrame, existing: DataFrame, quota_levels: list[int
             ok = (F.col("_q") >= v) | (F.col("_pos") <= _threshold(F.col("_t"), F.col("_q"), F.col("_e")))
             eligible = eligible.where(ok).drop("_t")
         writes = eligible.groupBy("dir", "filename", "_e").agg(F.min("_pos").alias("_wpos"))
-        w = Window.partitionBy("dir").orderBy("_wpos")
-        kth = (writes.withColumn("_k", F.row_number().over(w))
-               .where(F.col("_k") <= v)
+        kth = (first_per_group(writes, ["dir"], "_wpos", v, "_k")
                .where(F.col("_k") == F.lit(v) - F.col("_e"))
                .select("dir", F.lit(v).cast("long").alias("_q"), F.col("_wpos").alias("_t")))
         thresholds = materialize(kth if thresholds is None else thresholds.unionByName(kth))

@@ -36,6 +36,26 @@ def test_independent_readers():
     assert CB.crc32c(b"123456789") == 0xE3069283
 
 
+@pytest.mark.parametrize("codec", READABLE)
+def test_output_limit(codec):
+    data = b"0123456789" * 20_000
+    packed = CB.compress(codec, data)
+    assert CB.decompress(codec, packed, len(data)) == data
+    with pytest.raises(ValueError):
+        CB.decompress(codec, packed, len(data) - 1)
+
+
+@settings(max_examples=60, deadline=None)
+@given(data=st.binary(max_size=1200))
+def test_checksum_equals_bit_by_bit(data):
+    register = 0xFFFFFFFF
+    for byte in data:
+        register ^= byte
+        for _ in range(8):
+            register = register >> 1 ^ (CB.CASTAGNOLI if register & 1 else 0)
+    assert CB.crc32c(data) == register ^ 0xFFFFFFFF
+
+
 def rows(spark, items):
     return spark.createDataFrame(items, "file_id long, filename string, mime_type string, content binary")
 

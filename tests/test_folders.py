@@ -1,10 +1,13 @@
 """Folder round trip: what is written is what is listed and read back."""
 
+import os
+
+import pyarrow.fs as pafs
 from pyspark.sql import functions as F
 
 from filefeed.operators.dedupe import current_per_path
-from filefeed.plans.folders import fetch_local_files, folder_round_trip, list_folder_tree, rel_path
-from filefeed.sources.folders import scan_files
+from filefeed.plans.folders import fetch_local_files, folder_round_trip, list_folder_tree, rel_path, stat_written_files
+from filefeed.sources.folders import entries, file_stat, read_file, scan_files
 from filefeed.sources.tables import Tables
 
 NAME_MAX = 255
@@ -51,3 +54,25 @@ def test_spark_binary_scan_skips_hidden(spark, sf0001, scratch):
     folder_round_trip(spark, sf0001, scratch).collect()
     names = {r.filename for r in scan_files(spark, f"{scratch}/tree").collect()}
     assert names and not any(n.startswith((".", "_")) for n in names)
+
+
+def test_stores_without_local_calls_give_the_same(scratch):
+    os.makedirs(f"{scratch}/sub")
+    for name, data in (("a.gz", b"not unpacked"), (".hidden", b""), ("sub/b", b"b")):
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(data)
+    local, store = pafs.LocalFileSystem(), pafs.SubTreeFileSystem(scratch, pafs.LocalFileSystem())
+    assert sorted(e[:4] for e in entries(store, "")) == sorted(e[:4] for e in entries(local, scratch)) \
+        == [(".hidden", False, False, 0), ("a.gz", False, False, 12), ("sub", True, False, None)]
+    assert read_file(store, "a.gz") == read_file(local, f"{scratch}/a.gz") == b"not unpacked"
+    assert abs(file_stat(store, "a.gz")[0] - file_stat(local, f"{scratch}/a.gz")[0]).total_seconds() < 0.001
+    assert list(entries(local, f"{scratch}/missing")) == []
+
+
+def test_stat_reads_what_was_written(spark, sf0001, scratch):
+    found = {r.rel_path: r for r in stat_written_files(spark, sf0001, scratch).collect()}
+    current = current_per_path(Tables(spark, sf0001).landed_files).withColumn("rel_path", rel_path()).collect()
+    want = {r.rel_path: r.modified_at for r in current if fits(r.rel_path)}
+    assert found.keys() == want.keys()
+    assert all(found[k].modified_at == t for k, t in want.items() if t is not None)
+    assert all(len(r.permissions) == 9 and r.owner and r.group for r in found.values())

@@ -2,7 +2,9 @@
 
 import random
 
-from filefeed.operators.listing import consecutive_pairs
+import pytest
+
+from filefeed.operators.listing import cap_per_directory, consecutive_pairs
 
 
 def test_consecutive_pairs_with_a_hot_key(spark):
@@ -24,3 +26,14 @@ def test_consecutive_pairs_with_a_hot_key(spark):
         for a, b in zip(rs, rs[1:]):
             expect.append((key[2], b[3], b[4], a[3], a[4], a[5], b[5]))
     assert got == sorted(expect)
+
+
+@pytest.mark.parametrize("cap", [3, 1500])
+def test_cap_of_a_crowded_directory(spark, cap):
+    names = [("h", "/crowded", f"n{i:05d}") for i in range(6000)] + [("h", f"/d{i % 7}", f"n{i}") for i in range(40)]
+    random.Random(3).shuffle(names)
+    found = cap_per_directory(spark.createDataFrame(names, "host string, dir string, name string"), cap).collect()
+    want = []
+    for folder in {n[1] for n in names}:
+        want += [("h", folder, name, i + 1) for i, name in enumerate(sorted(n[2] for n in names if n[1] == folder)[:cap])]
+    assert sorted(map(tuple, found)) == sorted(want)
