@@ -35,6 +35,9 @@ from pyspark.sql import types as T
 from filefeed.llm import words as W
 from filefeed.session import materialize, ship_package
 
+#: The first two bytes of characters that count as a word each, as their scripts have no spaces:
+#: Thai and Lao, Burmese, Khmer, kana and ideographs.
+UNSPACED = ((0xE0B8, 0xE0BB), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xF0A0, 0xF0B3))
 POSITION_BITS = 22
 PIECE = 1 << 20
 
@@ -199,18 +202,69 @@ def _joined(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def word_edges(body: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of one text begin and end: runs without ASCII white space, and single
+    characters of ``UNSPACED`` scripts."""
+    inside = ~np.isin(body, np.frombuffer(W.WHITE_SPACE, np.uint8))
+    pairs = body.astype(np.int32) << 8
+    pairs[:-1] |= body[1:]
+    alone = np.zeros(len(body), bool)
+    for first, last in UNSPACED:
+        alone |= (pairs >= first) & (pairs <= last)
+    leads = (body & 0xC0) != 0x80
+    alone = alone[np.maximum.accumulate(np.where(leads, np.arange(len(body)), 0))]
+    begins = inside & leads
+    begins[1:] &= ~inside[:-1] | alone[1:] | alone[:-1]
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:] | begins[1:]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def _repeated_words(named: DataFrame, spans: DataFrame, words: int) -> DataFrame:
+    """Strings of ``words`` whole words that occur more than once, as ``spans`` of their texts.
+
+    ``spans`` hold every repeated string of that many words. But neighbouring parts of a span can
+    repeat different texts, so the strings inside are counted on their own, by two hashes.
+    """
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                body = np.frombuffer(batch.column("text")[row].as_buffer(), np.uint8)
+                start, end = word_edges(body)
+                inner = [np.arange(np.searchsorted(start, a), np.searchsorted(end, b, "right") - words + 1)
+                         for a, b in _joined(batch.column("_spans")[row].as_py())]
+                at = np.concatenate(inner)
+                if not len(at):
+                    continue
+                sums = W.prefix_sums(body)
+                first, last = start[at], end[at + words - 1]
+                hashes = [W.mix(W.range_hashes(sums, first, e)).view(np.int64) for e in (last, end[at + words // 2])]
+                same = [pa.array(np.full(len(at), batch.column(c)[row].as_py(), np.int64)) for c in ("_t1", "_t2", "copies")]
+                yield pa.RecordBatch.from_arrays([*same, *map(pa.array, (*hashes, first, last))], ["_t1", "_t2", "copies", "whole", "head", "first", "end"])
+
+    held = named.join(spans, ["_t1", "_t2"]).groupBy("_t1", "_t2").agg(
+        F.first("text").alias("text"), F.first("_spans").alias("_spans"), F.count("*").alias("copies"))
+    seen = materialize(held.mapInArrow(windows, "_t1 long, _t2 long, copies long, whole long, head long, first long, end long"))
+    repeated = seen.groupBy("whole", "head").agg(F.sum("copies").alias("n")).filter("n > 1").select("whole", "head")
+    return seen.join(repeated, ["whole", "head"]).groupBy("_t1", "_t2").agg(F.collect_list(F.struct("first", "end")).alias("_spans"))
+
+
 def remove_repeats(texts: DataFrame, text: str = "text", length: int = 400, crowded: int = 2000,
-                   whole_characters: bool = False) -> DataFrame:
+                   whole_characters: bool = False, words: int | None = None) -> DataFrame:
     """Every row of ``texts`` with ``kept_text`` (binary), ``n_bytes``, ``n_removed``, ``n_spans``.
 
     Texts are UTF-8 bytes and a null is empty. Removed are bytes that a repeated string of
     ``length`` bytes covers, judged on the input; ``n_spans`` counts the maximal runs removed.
     ``whole_characters`` keeps every character that a removed run would split, so that what
-    is left is valid UTF-8. Matches end at a text's borders. Texts under ``length`` bytes, and texts of an empty
+    is left is valid UTF-8. With ``words``, repeated strings of that many whole words are removed
+    instead, however short (see ``word_edges``). Matches end at a text's borders. Texts under ``length`` bytes, and texts of an empty
     table, stay as they are. Other columns pass through, but for earlier ones of these names.
     """
     spark = texts.sparkSession
     ship_package(spark)
+    if words:
+        # No string of so many words is shorter: one byte each, and what parts them.
+        length = 2 * words - 1
     texts = texts.drop("kept_text", "n_bytes", "n_removed", "n_spans")
     identity = {"_t1": F.xxhash64(text), "_t2": F.xxhash64(F.lit(1), F.col(text))}
 
@@ -307,6 +361,8 @@ def remove_repeats(texts: DataFrame, text: str = "text", length: int = 400, crow
             .repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(compare, "_t1 long, _t2 long, first long, end long"))
     spans = whole.union(ends).groupBy("_t1", "_t2").agg(F.collect_set(F.struct("first", "end")).alias("_spans"))
+    if words:
+        spans = _repeated_words(named, materialize(spans), words)
     schema = T.StructType([*texts.schema.fields, T.StructField("kept_text", T.BinaryType()), *(
         T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans"))])
 
