@@ -2,8 +2,10 @@
 
 The tokens of each combination of the margins' values (a cell) start with weight 1. In turn
 for each margin, the cells of each value are scaled so that the value's share meets its
-target, until all margins fit at once. Documents are then sampled with a probability in
-proportion to their cell's weight.
+target, until all margins fit at once. A document's weight is then how often it should occur in a
+sample as large as the corpus. Those that should occur less than once are drawn with that
+probability; the others are all kept, and count for more in training. So a rare value
+changes the weight of its own documents, not how many others are kept.
 
 Cells are summed before any shuffle, so a value that holds most documents costs no more than
 a rare one, and the fitting works on cells only.
@@ -68,21 +70,21 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: floa
 
 
 def mix(texts: DataFrame, margins: dict[str, float], tokens: str = "n_tokens", key: str = "doc_id", seed: int = 0,
-        targets: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Every row of ``texts`` with ``weight``, ``probability`` and ``sampled``.
+        targets: dict[str, DataFrame] | None = None, size: float = 1.0) -> DataFrame:
+    """Every row of ``texts`` with ``weight``, ``probability``, ``sampled`` and ``training_weight``.
 
     ``margins`` names the columns to fit with the power of their tempered shares; tables in
-    ``targets`` (the column as text, ``share``) replace these for their column. The heaviest
-    cell is kept whole and the others in proportion, so the sample meets the targets. A null
-    is a value of its own. Rows without tokens count as one token, so they are neither lost
+    ``targets`` (the column as text, ``share``) replace these for their column. The sample has
+    ``size`` times the tokens of ``texts`` and meets the targets if each sampled row counts
+    ``training_weight`` times, which is 1 or more. A null is a value of its own. Rows without tokens count as one token, so they are neither lost
     nor favoured. The choice is a hash of ``key``, so a rerun takes the same rows.
-    Earlier columns of the three names are replaced.
+    Earlier columns of the four names are replaced.
     """
-    passed = [c for c in texts.columns if c not in ("weight", "probability", "sampled")]
+    passed = [c for c in texts.columns if c not in ("weight", "probability", "sampled", "training_weight")]
     names = {m: f"_margin{i}" for i, m in enumerate(margins)}
     rows = texts.select(*passed, *[_value(m).alias(n) for m, n in names.items()])
-    size = F.greatest(F.coalesce(F.col(tokens), F.lit(0)), F.lit(1)).cast("long")
-    cells = materialize(rows.groupBy(*names.values()).agg(F.sum(size).alias("tokens")))
+    own = F.greatest(F.coalesce(F.col(tokens), F.lit(0)), F.lit(1)).cast("long")
+    cells = materialize(rows.groupBy(*names.values()).agg(F.sum(own).alias("tokens")))
     wanted = {}
     for margin, power in margins.items():
         if targets and margin in targets:
@@ -90,8 +92,9 @@ def mix(texts: DataFrame, margins: dict[str, float], tokens: str = "n_tokens", k
         else:
             wanted[names[margin]] = materialize(tempered_shares(cells, names[margin], power))
     cells = fit_weights(cells, wanted)
-    heaviest = cells.agg(F.max("weight")).first()[0]
     cells = broadcast_if_small(cells.select(*names.values(), "weight"))
     place = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 40)) / float(1 << 40)
+    times = F.col("weight") * size
     return (rows.join(cells, list(names.values()), "left").drop(*names.values())
-            .withColumn("probability", F.col("weight") / F.lit(heaviest or 1.0)).withColumn("sampled", place < F.col("probability")))
+            .withColumn("probability", F.least(times, F.lit(1.0))).withColumn("sampled", place < F.col("probability"))
+            .withColumn("training_weight", F.greatest(times, F.lit(1.0))))

@@ -143,3 +143,15 @@ def test_mix_meets_its_targets(spark, docs, no_docs):
     assert drawn[1] == pytest.approx(drawn[0], rel=0.1)
     assert mixing.mix(mixing.with_topic(docs), mixing.MARGINS).count() == docs.count()
     assert mixing.mix(mixing.with_topic(no_docs), mixing.MARGINS).count() == 0
+
+
+def test_a_rare_value_does_not_thin_out_the_others(spark):
+    rows = [(i, "en" if i % 4 else "de", 1000) for i in range(4000)] + [(4000, "fo", 1)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, n_tokens long")
+    found = mixing.mix(table, {"lang": 0.8})
+    drawn = {r.lang: r for r in found.filter("sampled").groupBy("lang").agg(
+        F.count("*").alias("n"), F.sum(F.col("n_tokens") * F.col("training_weight")).alias("tokens")).collect()}
+    assert drawn["fo"].n == 1 and drawn["de"].n == 1000 and drawn["en"].n > 2500
+    parts = {"en": 3e6 ** 0.8, "de": 1e6 ** 0.8, "fo": 1.0}
+    for lang, part in parts.items():
+        assert drawn[lang].tokens == pytest.approx(4000001 * part / sum(parts.values()), rel=0.03)
