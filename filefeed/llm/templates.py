@@ -4,8 +4,9 @@ A page's elements form a tree. Parts whose tag, role or class says that they are
 text (menus, adverts, comments, forms, scripts and the like) are dropped while it is read.
 For the rest, each block carries the hashes of the element subtrees around it. Spark counts
 on how many pages of a host each subtree occurs; those found on many pages are the site's
-template, and their blocks go. What a page marks as its article or main part is its own
-text and is never taken for template, even where a site publishes it twice.
+template, and their blocks go. Inside what a page marks as its article or main part, Spark
+counts different articles instead, and only subtrees of the article. So a box that stands in
+many articles goes, while an article stays however often a site publishes it.
 """
 
 from __future__ import annotations
@@ -52,17 +53,28 @@ def _marks_other_part(names: str) -> bool:
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "main", "hash", "blocks")
+    __slots__ = ("tag", "dropped", "main", "nested", "whole", "hash", "blocks")
 
-    def __init__(self, tag: str, dropped: bool, main: bool, names: str) -> None:
+    def __init__(self, tag: str, dropped: bool, main: bool, names: str, nested: bool = False, whole: bool = False) -> None:
         self.tag, self.dropped, self.main = tag, dropped, main
+        # ``nested`` elements lie in an article or are one; ``whole`` ones are judged by their parts only.
+        self.nested, self.whole = nested, whole
         self.hash = hashlib.blake2b(f"{tag} {names}".encode("utf-8", "surrogatepass"), digest_size=8)
-        self.blocks: list[tuple[str, list[int]]] = []
+        self.blocks: list[_Block] = []
 
 
-def page_blocks(page: str) -> list[tuple[str, list[int]]]:
-    """Text blocks in page order, each with the hashes of the subtrees it lies in.
-    Blocks inside an article or main part have none."""
+class _Block:
+    __slots__ = ("text", "around", "within")
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+        self.around: list[int] = []
+        self.within: int | None = None
+
+
+def page_blocks(page: str) -> list[tuple[str, list[int], int]]:
+    """Text blocks in page order, each with the hashes of the subtrees it lies in, up to its
+    article or main part, and the hash of that part; without one, of the page."""
     stack = [_Element("", False, False, "")]
     text: list[str] = []
 
@@ -71,20 +83,20 @@ def page_blocks(page: str) -> list[tuple[str, list[int]]]:
         text.clear()
         top = stack[-1]
         if block and not top.dropped:
-            top.blocks.append((block, []))
+            top.blocks.append(_Block(block))
             top.hash.update(block.encode("utf-8", "surrogatepass"))
 
     def close() -> None:
         flush()
         done = stack.pop()
         digest = done.hash.digest()
-        if not done.main:
-            own = int.from_bytes(digest, "little", signed=True)
-            for block in done.blocks:
-                if block[1] is not None:
-                    block[1].append(own)
-        elif not stack[-1].main:
-            done.blocks = [(b, None) for b, _ in done.blocks]
+        own = int.from_bytes(digest, "little", signed=True)
+        for block in done.blocks:
+            if block.within is None:
+                if done.whole:
+                    block.within = own
+                else:
+                    block.around.append(own)
         stack[-1].blocks += done.blocks
         stack[-1].hash.update(digest)
 
@@ -121,40 +133,45 @@ def page_blocks(page: str) -> list[tuple[str, list[int]]]:
         top = stack[-1]
         dropped = top.dropped or tag in DROPPED or (tag == "header" and not top.main) or (
             tag not in ("html", "body", "main") and _marks_other_part(names))
-        stack.append(_Element(tag, dropped, top.main or tag in ("article", "main") or "main" in names.lower().split(), names))
+        main = tag in ("article", "main") or "main" in names.lower().split()
+        # An article inside another, such as a teaser, is a part of that one.
+        stack.append(_Element(tag, dropped, top.main or main, names, top.nested or tag == "article", main and not top.nested))
     text.append(page[at:])
     while len(stack) > 1:
         close()
     flush()
-    return [(block, hashes or []) for block, hashes in stack[0].blocks]
+    own = int.from_bytes(stack[0].hash.digest(), "little", signed=True)
+    return [(b.text, b.around, own if b.within is None else b.within) for b in stack[0].blocks]
 
 
 def main_text(pages: DataFrame, least_pages: int = 10, least_share: float = 0.2) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``).
 
     White space in a block becomes one space, character references are decoded, and blocks
-    are joined by line breaks. A subtree is template if it occurs on ``least_pages`` pages of
-    a host and on ``least_share`` of them. A null or empty page has an empty text. Pages
+    are joined by line breaks. A subtree is template if it occurs on ``least_pages`` different pages
+    of a host, or in as many different articles, and if these are ``least_share`` of its pages. A null or empty page has an empty text. Pages
     without a URL count as one host.
     """
     ship_package(pages.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = [[{"text": b.encode("utf-8", "replace").decode(), "around": h} for b, h in page_blocks(p or "")]
+            blocks = [[{"text": b.encode("utf-8", "replace").decode(), "around": h, "within": w} for b, h, w in page_blocks(p or "")]
                       for p in batch.column("html").to_pylist()]
-            kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
+            kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64())), ("within", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(blocks, kind)], ["page_id", "url", "blocks"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1))
     read_pages = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")).mapInArrow(
-        read, f"page_id {kind}, url string, blocks array<struct<text:string,around:array<long>>>")
+        read, f"page_id {kind}, url string, blocks array<struct<text:string,around:array<long>,within:long>>")
     found = materialize(read_pages.withColumn("host", host).withColumn("row", F.monotonically_increasing_id()))
     subtrees = F.array_distinct(F.flatten("blocks.around"))
     seen = found.select("row", "host", F.explode(subtrees).alias("subtree"))
     sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
-    repeated = seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= least_pages).join(sizes, "host").filter(
+    places = found.select("host", F.explode(F.transform("blocks", lambda b: F.struct(b["around"].alias("around"), b["within"].alias("within")))).alias("b"))
+    places = places.select("host", "b.within", F.explode("b.around").alias("subtree")).distinct()
+    repeated = places.groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= least_pages).join(sizes, "host").filter(
         F.col("n") >= F.col("pages") * least_share).select("host", "subtree")
     template = seen.join(broadcast_if_small(materialize(repeated)), ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("template"))
     own = F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], F.coalesce("template", F.array().cast("array<long>"))))

@@ -46,3 +46,11 @@ def test_template_is_what_a_host_repeats(spark):
     assert found[21] == "Weather by us\nStory 21"
     assert found[105] == "Told again"
     assert templates.main_text(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_boxes_repeated_in_articles_are_template(spark):
+    box = "<div class=box><p>Get our app</p></div>"
+    rows = [(i, f"http://a.example/{i}", f"<main><h2>Page {i}</h2><article><div><p>Story {i}</p>{box}</div></article></main>") for i in range(12)]
+    rows += [(100 + i, f"http://a.example/{i}", f"<main><p>Day {i}</p><div><article><div><p>Told again</p></div></article></div></main>") for i in range(12)]
+    found = {r.page_id: r.text for r in templates.main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: f"Page {i}\nStory {i}" for i in range(12)} | {100 + i: f"Day {i}\nTold again" for i in range(12)}
