@@ -144,12 +144,12 @@ def page_blocks(page: str) -> list[tuple[str, list[int], int]]:
     return [(b.text, b.around, own if b.within is None else b.within) for b in stack[0].blocks]
 
 
-def main_text(pages: DataFrame, least_pages: int = 10, least_share: float = 0.2) -> DataFrame:
+def main_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``).
 
     White space in a block becomes one space, character references are decoded, and blocks
     are joined by line breaks. A subtree is template if it occurs on ``least_pages`` different pages
-    of a host, or in as many different articles, and if these are ``least_share`` of its pages. A null or empty page has an empty text. Pages
+    of a host, or in as many different articles, however many pages the host has. A null or empty page has an empty text. Pages
     without a URL count as one host.
     """
     ship_package(pages.sparkSession)
@@ -168,11 +168,9 @@ def main_text(pages: DataFrame, least_pages: int = 10, least_share: float = 0.2)
     found = materialize(read_pages.withColumn("host", host).withColumn("row", F.monotonically_increasing_id()))
     subtrees = F.array_distinct(F.flatten("blocks.around"))
     seen = found.select("row", "host", F.explode(subtrees).alias("subtree"))
-    sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
     places = found.select("host", F.explode(F.transform("blocks", lambda b: F.struct(b["around"].alias("around"), b["within"].alias("within")))).alias("b"))
     places = places.select("host", "b.within", F.explode("b.around").alias("subtree")).distinct()
-    repeated = places.groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= least_pages).join(sizes, "host").filter(
-        F.col("n") >= F.col("pages") * least_share).select("host", "subtree")
+    repeated = places.groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= least_pages).select("host", "subtree")
     template = seen.join(broadcast_if_small(materialize(repeated)), ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("template"))
     own = F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], F.coalesce("template", F.array().cast("array<long>"))))
     return found.join(broadcast_if_small(materialize(template)), "row", "left").select(

@@ -54,3 +54,12 @@ def test_boxes_repeated_in_articles_are_template(spark):
     rows += [(100 + i, f"http://a.example/{i}", f"<main><p>Day {i}</p><div><article><div><p>Told again</p></div></article></div></main>") for i in range(12)]
     found = {r.page_id: r.text for r in templates.main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {i: f"Page {i}\nStory {i}" for i in range(12)} | {100 + i: f"Day {i}\nTold again" for i in range(12)}
+
+
+def test_template_does_not_depend_on_the_size_of_a_host(spark):
+    rows = [(i, None, f"<div><p>{'Sports desk' if i < 12 else f'Desk {i}'}</p></div><div><p>Story {i}</p></div>") for i in range(100)]
+    rows += [(100 + i, None, "<div><p>One page, fetched often</p></div>") for i in range(12)]
+    found = {r.page_id: r.text for r in templates.main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[3] == "Story 3"
+    assert found[50] == "Desk 50\nStory 50"
+    assert found[105] == "One page, fetched often"
