@@ -155,3 +155,11 @@ def test_a_rare_value_does_not_thin_out_the_others(spark):
     parts = {"en": 3e6 ** 0.8, "de": 1e6 ** 0.8, "fo": 1.0}
     for lang, part in parts.items():
         assert drawn[lang].tokens == pytest.approx(4000001 * part / sum(parts.values()), rel=0.03)
+
+
+def test_pieces_are_fitted_to_words_of_any_length(spark):
+    # A sentence without spaces is one word of over 100 bytes.
+    sentence = "天气很好" * 12
+    first = {c: math.log(0.003) for c in [*(bytes([b]) for b in range(256)), *(c.encode() for c in "天气很好")]}
+    fitted = lattice.adapt(lattice.Pieces(first, first, 3), spark.createDataFrame([(bytearray(sentence.encode()),)], "words binary"))
+    assert fitted.later["好".encode()] > fitted.later[b"a"] + 1
