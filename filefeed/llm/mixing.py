@@ -13,6 +13,8 @@ a rare one, and the fitting works on cells only.
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,33 @@ from filefeed.session import materialize
 MARGINS = {"source": 0.8, "lang": 0.8, "topic": 0.8}
 
 
+#: Letters of scripts written without spaces; each counts as a word.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
+
+
 def with_topic(texts: DataFrame, text: str = "text", topics: int = 8) -> DataFrame:
-    """Adds ``n_tokens``, the words of the text, and ``topic``: its first word of five letters
-    or more, hashed to one of ``topics`` themes. A text without such a word, and a null,
-    belong to the theme of the empty word. Replaces earlier columns of both names."""
-    lead = F.lower(F.regexp_extract(F.coalesce(F.col(text), F.lit("")), r"\p{L}{5,}", 0))
-    count = F.size(F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"[\t-\r ]+"), ""))
-    return texts.withColumns({"n_tokens": count.cast("long"), "topic": F.pmod(F.xxhash64(lead), F.lit(topics))})
+    """Adds ``n_tokens``, the words of the text, and ``topic``, one of ``topics`` themes.
+
+    Texts are compared by all their words, each weighted by how few texts of the table hold it,
+    and k-means groups those that share the most. Texts without words, and nulls, look alike.
+    Replaces earlier columns of both names.
+    """
+    body = F.coalesce(F.col(text), F.lit(""))
+    count = F.size(F.array_remove(F.split(body, r"[\t-\r ]+"), ""))
+    parted = F.when(body.rlike(UNSPACED), F.regexp_replace(body, f"({UNSPACED})", " $1 ")).otherwise(body)
+    words = F.array_remove(F.split(F.lower(parted), r"[^\p{L}\p{M}]+"), "")
+    hashed = HashingTF(numFeatures=1 << 14, binary=True, inputCol="_words", outputCol="_terms")
+    terms = materialize(hashed.transform(texts.select(words.alias("_words"))).select("_terms"))
+    counted = texts.withColumn("n_tokens", count.cast("long"))
+    if terms.isEmpty():
+        return counted.withColumn("topic", F.lit(0))
+    rarity = IDF(inputCol="_terms", outputCol="_weighted").fit(terms)
+    unit = Normalizer(inputCol="_weighted", outputCol="_unit")
+    themes = KMeans(k=topics, seed=0, maxIter=10, featuresCol="_unit", predictionCol="topic").fit(unit.transform(rarity.transform(terms)))
+    found = counted.drop("topic").withColumn("_words", words)
+    for step in (hashed, rarity, unit, themes):
+        found = step.transform(found)
+    return found.drop("_words", "_terms", "_weighted", "_unit")
 
 
 def _value(name: str) -> Column:

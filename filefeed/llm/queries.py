@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from filefeed.llm import jaccard, language, lattice, mixing, quality, repeats, templates, toxicity, warc, winnowing
 from filefeed.llm.samples import remainder
+from filefeed.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,7 +65,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling weights that even out sources, languages and topics, and the sample drawn by them."""
-    return mixing.mix(mixing.with_topic(_table(spark, folder, "documents")).drop("text"), mixing.MARGINS)
+    return mixing.mix(materialize(mixing.with_topic(_table(spark, folder, "documents")).drop("text")), mixing.MARGINS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

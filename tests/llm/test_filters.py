@@ -163,3 +163,12 @@ def test_pieces_are_fitted_to_words_of_any_length(spark):
     first = {c: math.log(0.003) for c in [*(bytes([b]) for b in range(256)), *(c.encode() for c in "天气很好")]}
     fitted = lattice.adapt(lattice.Pieces(first, first, 3), spark.createDataFrame([(bytearray(sentence.encode()),)], "words binary"))
     assert fitted.later["好".encode()] > fitted.later[b"a"] + 1
+
+
+def test_topics_follow_all_words_of_a_text(spark):
+    rng = random.Random(5)
+    subjects = ["river bridge water flood harbour vessel anchor current".split(), "violin concert melody singer chorus rhythm guitar opera".split(), "天气很好今日大雨"]
+    rows = [(3 * i + k, ("" if k == 2 else " ").join(rng.choices(subject, k=30))) for i in range(60) for k, subject in enumerate(subjects)]
+    found = mixing.with_topic(spark.createDataFrame(rows, "doc_id long, text string"), topics=3).collect()
+    kinds = {(r.doc_id % 3, r.topic) for r in found}
+    assert len(kinds) == 3 and len({topic for _, topic in kinds}) == 3
