@@ -6,10 +6,12 @@ Each takes a session and the folder that holds ``documents``, ``pages``, ``bench
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filefeed.llm import jaccard, language, lattice, mixing, quality, repeats, templates, toxicity, warc, winnowing
+from filefeed.llm import alignment, compression, jaccard, language, lattice, mixing, quality, repeats, templates, toxicity, warc, winnowing
 from filefeed.llm.samples import remainder
 from filefeed.session import materialize
 
@@ -84,3 +86,26 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """The log probability of each document, learned from six sevenths of them."""
     held = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False)).alias("held_out")
     return lattice.score(_table(spark, folder, "documents").select("doc_id", held, "text"), ~F.col("held_out"), lattice.load_pieces())
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, with corpus-wide pair counts.
+
+    ``tokenizers`` is the folder of their files, by default that in ``TOKENIZER_DIR``.
+    """
+    at = tokenizers or os.environ["TOKENIZER_DIR"]
+    first = alignment.load_byte_level(f"{at}/byte_bpe_50k.json")
+    second = alignment.load_sentencepiece(f"{at}/piece_bpe_32k.model")
+    found = alignment.align(_table(spark, folder, "documents").select("doc_id", "text"), first, second)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    saved = materialize(found.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"))
+    return alignment.count_links(saved, second).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def compressed_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document by its compressed sizes, learned from four fifths of the labelled ones."""
+    held = F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", held.alias("held_out"), "text")
+    model = compression.fit(docs, _table(spark, folder, "labels").filter(~held))
+    return compression.score(docs, model).select(
+        "doc_id", "held_out", F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
