@@ -4,7 +4,10 @@ Both tokenizers cut the same bytes, so tokens correspond where their byte ranges
 places where tokens of both end split a text into groups, the smallest parts that either
 tokenizer encodes on its own. They are found by divide and conquer: a common end near the
 middle of an interval, looked up by bisection, splits it in two; an interval without one is a
-group. All intervals of an Arrow batch take each step together.
+group. All intervals of a batch take each step together.
+
+Neither tokenizer has tokens across a space that follows a word. So texts are cut there, each distinct word of
+a batch is encoded and aligned once, and texts are put together from their words.
 
 How often two ids are linked in the whole corpus tells which id of one vocabulary stands for
 which of the other, for example to carry embeddings over.
@@ -12,7 +15,9 @@ which of the other, for example to carry embeddings over.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,16 +29,20 @@ from pyspark.sql import functions as F
 from filefeed.llm import words as W
 from filefeed.session import materialize, ship_package
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 22
 COMMON_PAIRS = 500_000
+#: Texts where splitting at every space would leave an empty part or cut a run of white space.
+SPACES = r"^ | $|[\s\x0b\x{85}\p{Z}] "
+WORD_END = re.compile(r"(?<=\S) (?!\Z)")
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer's file and the bytes of each id: ``bytes`` back to back, ``ends`` of each."""
+    """A tokenizer's file, the bytes of each id, and whether all tokens end where a word does."""
 
     kind: str
     model: bytes
     tokens: pa.Array
+    by_word: bool
 
 
 def byte_characters() -> dict[str, int]:
@@ -54,7 +63,7 @@ def load_byte_level(path: str) -> Vocabulary:
     table = byte_characters()
     names = {i: name for name, i in tokenizer.get_vocab(with_added_tokens=True).items()}
     tokens = [bytes(table[c] for c in names.get(i, "") if c in table) for i in range(max(names) + 1)]
-    return Vocabulary("byte level", body, pa.array(tokens, pa.binary()))
+    return Vocabulary("byte level", body, pa.array(tokens, pa.binary()), True)
 
 
 def load_sentencepiece(path: str) -> Vocabulary:
@@ -71,7 +80,7 @@ def load_sentencepiece(path: str) -> Vocabulary:
             tokens.append(bytes([int(piece[3:5], 16)]))
         else:
             tokens.append(b"" if model.is_control(i) or model.is_unknown(i) else piece.replace("▁", " ").encode())
-    return Vocabulary("sentencepiece", body, pa.array(tokens, pa.binary()))
+    return Vocabulary("sentencepiece", body, pa.array(tokens, pa.binary()), not any(b" " in t.lstrip(b" ") for t in tokens))
 
 
 def encoder(vocabulary: Vocabulary):
@@ -92,13 +101,23 @@ def encoder(vocabulary: Vocabulary):
     return lambda texts: model.encode(texts, num_threads=1)
 
 
-def spell(ids: list[list[int]], tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, memoryview]:
+def spell(ids: list[list[int]], tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All ids, where each text's begin, where each token ends in the joined bytes, and these bytes."""
     first = np.zeros(len(ids) + 1, np.int64)
-    np.cumsum([len(i) for i in ids], out=first[1:])
-    flat = np.fromiter((i for own in ids for i in own), np.int64, first[-1])
+    np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)), out=first[1:])
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, first[-1])
     data, offsets = W.text_bytes(tokens.take(pa.array(flat)).cast(pa.large_binary()))
-    return flat, first, offsets[1:], data.data
+    return flat, first, offsets[1:], data
+
+
+def same_bytes(a: np.ndarray, a_bounds: np.ndarray, b: np.ndarray, b_bounds: np.ndarray) -> np.ndarray:
+    """Whether each of the texts that lie back to back in ``a`` equals that in ``b``."""
+    lengths = np.diff(a_bounds), np.diff(b_bounds)
+    same = lengths[0] == lengths[1]
+    places = np.flatnonzero(same)
+    differ = np.flatnonzero(a[np.repeat(same, lengths[0])] != b[np.repeat(same, lengths[1])])
+    same[places[np.searchsorted(np.cumsum(lengths[0][places]), differ, side="right")]] = False
+    return same
 
 
 def shared_ends(a: np.ndarray, b: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -157,7 +176,10 @@ def align(texts: DataFrame, first: Vocabulary, second: Vocabulary, text: str = "
         labels = pa.concat_arrays(labels)
         for batch in batches:
             for part in W.slices(batch, most=SLICE_BYTES):
-                columns = align_texts(part.column("text"), encoders, (first.tokens, second.tokens), labels)
+                texts = part.column("text").fill_null("")
+                words, lengths = split_words(texts) if first.by_word and second.by_word else (texts, np.ones(len(texts), np.int64))
+                known = words.dictionary_encode()
+                columns = join_words(align_texts(known.dictionary, encoders, (first.tokens, second.tokens), labels), known.indices, lengths)
                 yield pa.RecordBatch.from_arrays([part.column("row"), *(c.cast(t) for c, t in zip(columns, added.values(), strict=True))], ["row", *added])
 
     row_type = rows.schema["row"].dataType.simpleString()
@@ -166,19 +188,48 @@ def align(texts: DataFrame, first: Vocabulary, second: Vocabulary, text: str = "
     return rows.mapInArrow(run, schema).select("row.*", *added)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, cut before each space that follows one, and the number in each text."""
+    lists = pc.split_pattern(texts.cast(pa.large_string()), " ")
+    odd = pc.match_substring_regex(texts, SPACES).to_numpy(zero_copy_only=False)
+    if odd.any():
+        places = np.flatnonzero(odd)
+        cut = pa.array([WORD_END.split(texts[i].as_py()) for i in places.tolist()], lists.type)
+        order = np.arange(len(texts))
+        order[places] = len(texts) + np.arange(len(places))
+        lists = pa.concat_arrays([lists, cut]).take(pa.array(order))
+    return lists.flatten(), pc.list_value_length(lists).to_numpy()
+
+
+def join_words(columns: list[pa.Array], words: pa.Array, lengths: np.ndarray) -> list[pa.Array]:
+    """The columns of texts from those of their ``words``; a text with a word without tokens has none."""
+    counts = [c.take(words).to_numpy() for c in columns[:3]]
+    ends = np.cumsum(lengths)
+    whole = np.diff(np.concatenate([[0], np.cumsum(counts[0] == 0)])[ends], prepend=0) == 0
+    kept = np.repeat(whole, lengths)
+    words = words.filter(pa.array(kept))
+    ends = np.cumsum(np.where(whole, lengths, 0))
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], ends])]
+
+    groups, links = columns[3], columns[4]
+    data, offsets = W.text_bytes(pc.binary_join_element_wise(groups, "", ";").cast(pa.large_string()).take(words))
+    text, stops = data.tobytes(), offsets[np.concatenate([[0], ends])].tolist()
+    forms = [text[s:max(s, e - 1)] for s, e in zip(stops[:-1], stops[1:], strict=True)]
+    found = links.take(words)
+    at = sums(pc.list_value_length(found).to_numpy())
+    return [*(pa.array(np.diff(sums(c[kept]))) for c in counts), pa.array(forms, pa.binary()).cast(pa.string()),
+            pa.ListArray.from_arrays(pa.array(at, pa.int32()), found.flatten())]
+
+
 def align_texts(texts: pa.Array, encoders: tuple, tokens: tuple[pa.Array, pa.Array], labels: pa.Array) -> list[pa.Array]:
     """The columns that ``align`` adds, for the texts of one slice."""
-    bodies = texts.fill_null("").to_pylist()
-    spelled = [spell([own if t else [] for own, t in zip(encode(bodies), bodies, strict=True)], table) for encode, table in zip(encoders, tokens, strict=True)]
-    whole = []
-    for i, body in enumerate(bodies):
-        want = b" " + body.encode() if body else b""
-        parts = []
-        for _, at, ends, data in spelled:
-            start, stop = (int(ends[k - 1]) if k else 0 for k in (at[i], at[i + 1]))
-            parts.append(data[start:stop] == want)
-        whole.append(bool(body) and all(parts))
-    whole = np.array(whole, bool)
+    bodies = texts.to_pylist()
+    spelled = [spell(encode(bodies), table) for encode, table in zip(encoders, tokens, strict=True)]
+    empty, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+    want = W.text_bytes(pc.binary_join_element_wise(empty, texts.cast(pa.large_string()), space))
+    whole = (W.byte_lengths(texts) > 0) & np.logical_and.reduce([same_bytes(*want, data, np.concatenate([[0], ends])[at]) for _, at, ends, data in spelled])
     ids, counts, ends = [], [], []
     for flat, at, end, _ in spelled:
         kept = np.repeat(whole, np.diff(at))
@@ -187,8 +238,8 @@ def align_texts(texts: pa.Array, encoders: tuple, tokens: tuple[pa.Array, pa.Arr
         ends.append(np.cumsum(np.diff(end, prepend=0)[kept]))
     first = [np.concatenate([[0], np.cumsum(n)]) for n in counts]
     if len(ids[0]) == 0:
-        empty = np.zeros(len(bodies), np.int64)
-        return [*map(pa.array, (empty, empty, empty)), pa.array([""] * len(bodies)), pa.array([[]] * len(bodies), pa.list_(pa.int64()))]
+        none = np.zeros(len(bodies), np.int64)
+        return [*map(pa.array, (none, none, none)), pa.array([""] * len(bodies)), pa.array([[]] * len(bodies), pa.list_(pa.int64()))]
 
     shared = shared_ends(ends[0], ends[1], first[0][1:][whole] - 1)
     cuts = ends[0][shared]
@@ -243,7 +294,7 @@ def count_links(aligned: DataFrame, second: Vocabulary, common: int = COMMON_PAI
     passed = [c for c in aligned.columns if c not in ("links", "n_links", "n_best", "count_sum")]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             lists = batch.column("links")
             links, length = lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy()
             owner = np.repeat(np.arange(len(length)), length)
