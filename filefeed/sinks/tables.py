@@ -1,55 +1,89 @@
 """Plain Parquet tables with append and keyed upsert.
 
-An upserted table is a folder of immutable versions (``version=000001``, ...).
-An upsert reads the newest version, replaces the rows whose keys appear in the
-updates, and writes the next version; readers always take the newest complete one.
-Writing a new folder instead of overwriting keeps a failed or retried job from
-leaving a half-written table, and keeps old versions for audit.
+An upserted table is a set of buckets, each a folder of Parquet files, and a manifest per version that names the
+folder of each bucket. An upsert writes new folders for the buckets that its keys fall in, then the next
+manifest; all other files stay as they are. Readers take the newest manifest, so a failed or
+retried job leaves no half-written table, and old versions can still be read.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from filefeed.sinks.files import filesystem, folder_exists
+from filefeed.sinks.files import filesystem, folder_exists, write_atomic
 
-_VERSION = re.compile(r"^version=(\d{6})$")
+_MANIFEST = re.compile(r"^(\d{6})\.json$")
+BUCKETS = 8
 
 
-def _versions(table_dir: str) -> list[int]:
-    fs, base = filesystem(table_dir)
-    info = fs.get_file_info(base)
-    if info.type != pafs.FileType.Directory:
+def versions(table_dir: str) -> list[int]:
+    """The versions of an upserted table, in order."""
+    if not folder_exists(f"{table_dir.rstrip('/')}/manifests"):
         return []
-    out = []
-    for entry in fs.get_file_info(pafs.FileSelector(base)):
-        m = _VERSION.match(entry.base_name)
-        if m and fs.get_file_info(f"{entry.path}/_SUCCESS").type == pafs.FileType.File:
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest complete version of an upserted table, or None if it has none."""
-    versions = _versions(table_dir)
-    if not versions:
+    fs, base = filesystem(f"{table_dir.rstrip('/')}/manifests")
+    return sorted(int(m.group(1)) for e in fs.get_file_info(pafs.FileSelector(base)) if (m := _MANIFEST.match(e.base_name)))
+
+
+def read_manifest(table_dir: str, version: int | None = None) -> dict | None:
+    """``schema`` and ``buckets`` (the folder of each, below the table) of a version, by default the newest."""
+    have = versions(table_dir)
+    if not have:
+        return None
+    fs, base = filesystem(table_dir)
+    with fs.open_input_stream(f"{base.rstrip('/')}/manifests/{version or have[-1]:06d}.json") as file:
+        return json.loads(file.read())
+
+
+def _read_buckets(spark: SparkSession, table_dir: str, schema: StructType, places: list[str]) -> DataFrame:
+    paths = [f"{table_dir.rstrip('/')}/{place}" for place in places]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_current(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame | None:
+    """The newest version of an upserted table, or an earlier one; None if it has none."""
+    manifest = read_manifest(table_dir, version)
+    if manifest is None:
         return None
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={versions[-1]:06d}")
-
-
-def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge ``updates`` into the table by ``keys`` and return the new current version."""
-    current = read_current(spark, table_dir)
-    merged = updates if current is None else (
-        current.join(updates.select(*keys), keys, "left_anti").unionByName(updates))
-    versions = _versions(table_dir)
-    nxt = (versions[-1] + 1) if versions else 1
-    target = f"{table_dir.rstrip('/')}/version={nxt:06d}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return _read_buckets(spark, table_dir, StructType.fromJson(manifest["schema"]), list(manifest["buckets"].values()))
+
+
+def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, keys: list[str], bucket: Column | None = None) -> DataFrame:
+    """Merge ``updates`` into the table by ``keys`` and return the new current version.
+
+    ``bucket`` must follow from the keys. By default it is one of ``BUCKETS`` hash values; a date
+    in the key, say, rewrites only the days that updates belong to. ``updates`` is computed once.
+    """
+    root = table_dir.rstrip("/")
+    manifest = read_manifest(root) or {"schema": updates.schema.jsonValue(), "buckets": {}}
+    schema = StructType.fromJson(manifest["schema"])
+    number = max(versions(root), default=0) + 1
+    folder = f"data/{number:06d}-{uuid.uuid4().hex[:8]}"
+    place = (F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)) if bucket is None else bucket).cast("string")
+
+    def write(rows: DataFrame, part: str) -> dict[str, str]:
+        """Write ``rows`` by bucket and return the folder of each; large buckets get several files."""
+        rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{root}/{folder}/{part}")
+        fs, base = filesystem(f"{root}/{folder}/{part}")
+        names = [e.base_name for e in fs.get_file_info(pafs.FileSelector(base)) if e.type == pafs.FileType.Directory]
+        return {name.removeprefix("_bucket="): f"{folder}/{part}/{name}" for name in names}
+
+    written = write(updates.select(*schema.names).withColumn("_bucket", place), "updates")
+    touched = [name for name in written if name in manifest["buckets"]]
+    if touched:
+        changes = _read_buckets(spark, root, schema, [written[name] for name in touched])
+        before = _read_buckets(spark, root, schema, [manifest["buckets"][name] for name in touched])
+        written |= write(before.join(changes.select(*keys), keys, "left_anti").unionByName(changes).withColumn("_bucket", place), "merged")
+    manifest["buckets"] |= written
+    fs, base = filesystem(f"{root}/manifests")
+    write_atomic(fs, f"{base}/{number:06d}.json", json.dumps(manifest).encode())
+    return read_current(spark, root)
 
 
 def append(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> None:

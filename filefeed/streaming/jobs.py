@@ -39,10 +39,11 @@ def run(writer, checkpoint: str, trigger: dict | None = None):
 #
 # "First row per key" runs as a native streaming aggregation: the state holds, per
 # key, the smallest (landed_at, ...) struct seen so far, and update mode emits a key
-# only when that minimum changes. Each micro-batch's emitted rows are written once to
-# their own folder (``batch=N``; a batch replayed after a restart finds it committed
-# and writes nothing). A key that an earlier batch has written is left out, so the sink
-# holds each key once, even if an earlier row of it arrives late.
+# only when that minimum changes. The ingested files are a keyed table: an emitted row replaces
+# that of its key, so the table holds each key once, and an earlier row that arrives late
+# takes its place. Alerts are sent once: each micro-batch's rows are written to their own
+# folder (``batch=N``; a replayed batch finds it committed and writes nothing), without keys
+# that an earlier batch has written.
 
 INGESTED = StructType([
     StructField("file_id", LongType()), StructField("feed", StringType()),
@@ -57,12 +58,6 @@ def _not_yet_written(batch: DataFrame, folder: str, key: str, batch_id: int) ->
     return batch if earlier is None else batch.join(earlier.select(key), key, "left_anti")
 
 
-def _batch_writer(folder: str, key: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_not_yet_written(batch, folder, key, batch_id), folder, batch_id)
-    return write
-
-
 def _first_per_key(spark: SparkSession, folder: str, key: str, schema: str, order: list[str]) -> DataFrame:
     """Per key, the smallest row (by ``order``) over every emitted batch."""
     rows = read_batches(spark, folder)
@@ -82,16 +77,21 @@ def ingest_stream(stream: DataFrame) -> DataFrame:
 
 def stream_ingest_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int = 1, trigger: dict | None = None) -> DataFrame:
-    """Streaming ingest: each arriving visible path emitted once into the ingested files table."""
+    """Streaming ingest: the ingested files table holds each visible path once, with its earliest row.
+
+    Paths are kept by the day in their directory, so a batch rewrites the days it brings files for.
+    """
     use_utc(spark)
     out = out_dir or fresh_dir(spark, "stream_ingest")
     stream = table_stream(spark, tables_dir, "landed_files", max_files_per_trigger)
-    run(ingest_stream(stream).writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/ingested", "full_path")),
-        f"{out}/checkpoint", trigger)
-    got = _first_per_key(spark, f"{out}/ingested", "full_path",
-                         "full_path string, landed_at timestamp, file_id long, feed string, size long, "
-                         "modified_at timestamp", ["landed_at", "file_id"])
-    return got.select([f.name for f in INGESTED.fields])
+    day = F.concat(F.lit("day"), F.regexp_extract("full_path", r"/(\d{8})/", 1))
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch.sparkSession, f"{out}/ingested", batch.select(*INGESTED.names), ["full_path"], day)
+
+    run(ingest_stream(stream).writeStream.outputMode("update").foreachBatch(keep), f"{out}/checkpoint", trigger)
+    found = read_current(spark, f"{out}/ingested")
+    return spark.createDataFrame([], INGESTED) if found is None else found
 
 
 ALERT = StructType([

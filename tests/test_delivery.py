@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filefeed.functions import codec_bytes as CB
 from filefeed.functions.permissions import permission_mode
 from filefeed.plans.content import archive_compress_by_feed, decompress_files, split_codec_routes
-from filefeed.plans.delivery import announce_delivered_files, merge_deliveries_into_target
+from filefeed.plans.delivery import announce_delivered_files, deliver_files, merge_deliveries_into_target
 from filefeed.sinks.tables import read_current
 from filefeed.sources.tables import Tables
 
@@ -49,13 +49,25 @@ def test_delivered_files_are_announced_and_keep_their_permissions(spark, sf0001,
     for r in sorted(receipts, key=lambda r: r.file_id):
         last[r.target_path] = r.file_id
     checked = 0
+    stored = {r.target_path: r.stored_path for r in receipts}
     for path, file_id in last.items():
         if None not in modes[file_id]:
-            assert stat.S_IMODE(os.stat(f"{scratch}/tree{path}").st_mode) in modes[file_id]
+            assert stat.S_IMODE(os.stat(f"{scratch}/tree{stored[path]}").st_mode) in modes[file_id]
             checked += 1
     assert checked
 
 
+def test_names_too_long_for_a_disk_are_delivered(spark, sf001, scratch):
+    found = deliver_files(spark, sf001, scratch).collect()
+    assert all((r.route == "success") == (r.action != "failure") for r in found)
+    long = [r for r in delivered(spark, scratch) if len(r.filename.encode()) > 255]
+    bodies = {r.file_id: r.content for r in Tables(spark, sf001).landed_files.where(F.octet_length("filename") > 255).collect()}
+    assert long
+    for r in long:
+        with open(f"{scratch}/tree{r.stored_path}", "rb") as f:
+            assert f.read() == bodies[r.file_id]
+
+
 def test_archive_codec_of_each_feed(spark, sf0001, scratch):
     found = archive_compress_by_feed(spark, sf0001, f"{scratch}/packed").collect()
     t = Tables(spark, sf0001)

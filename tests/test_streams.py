@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filefeed.functions import names as N
 from filefeed.streaming.jobs import (stream_feed_hour_counts, stream_hourly_bundles, stream_ingest_files,
                                      stream_late_file_alerts)
+from filefeed.sinks.tables import read_current, read_manifest, upsert
 from filefeed.sources.tables import Tables
 
 
@@ -67,8 +68,42 @@ def test_sinks_hold_each_key_once_when_files_repeat_them(spark, sf001, scratch):
     for turn in range(2):
         stream_ingest_files(spark, tables, f"{scratch}/in")
         stream_late_file_alerts(spark, tables, f"{scratch}/late", late_after_hours=0)
-        paths = spark.read.parquet(f"{scratch}/in/ingested")
+        paths = read_current(spark, f"{scratch}/in/ingested")
         assert 0 < paths.count() == paths.select("full_path").distinct().count()
         alerts = spark.read.parquet(f"{scratch}/late/monitoring")
         assert 0 < alerts.count() == alerts.select("file_id").distinct().count()
         some.write.mode("append").parquet(f"{tables}/landed_files.parquet")
+
+
+def test_an_earlier_row_in_a_later_batch_takes_its_place(spark, scratch):
+    """Made-up arrivals of one path on the 3rd, the earlier one second, and of a path of the 4th."""
+    schema = "file_id long, feed string, filename string, path string, absolute_path string, size long, landed_at timestamp"
+
+    def arrive(file_id, day, clock):
+        row = (file_id, "F", "a.txt", f"{day}/", f"/in/{day}/", file_id, None)
+        rows = spark.createDataFrame([row], schema).withColumn("landed_at", F.to_timestamp(F.lit(f"2026-03-05 {clock}")))
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/landed_files.parquet")
+
+    out = f"{scratch}/out"
+    arrive(2, "20260303", "08:00:00")
+    arrive(4, "20260304", "08:00:00")
+    assert rows(stream_ingest_files(spark, scratch, out), ["file_id"]) == [(2,), (4,)]
+    before = read_manifest(f"{out}/ingested")["buckets"]
+    arrive(1, "20260303", "07:00:00")
+    arrive(3, "20260303", "09:00:00")
+    assert rows(stream_ingest_files(spark, scratch, out), ["file_id"]) == [(1,), (4,)]
+    after = read_manifest(f"{out}/ingested")["buckets"]
+    assert {b for b in after if before.get(b) != after[b]} == {"day20260303"}
+
+
+def test_upserts_rewrite_only_the_buckets_of_their_keys(spark, scratch):
+    table = f"{scratch}/table"
+    first = spark.range(1000).select("id", F.lit("old").alias("value"))
+    assert upsert(spark, table, first.limit(0), ["id"]).count() == 0
+    upsert(spark, table, first, ["id"])
+    before = read_manifest(table)["buckets"]
+    found = upsert(spark, table, spark.createDataFrame([(7, "new")], "id long, value string"), ["id"])
+    assert found.count() == 1000 and [r.id for r in found.where("value = 'new'").collect()] == [7]
+    changed = {b for b, place in read_manifest(table)["buckets"].items() if before[b] != place}
+    assert len(changed) == 1 < len(before)
+    assert read_current(spark, table, version=2).where("value = 'new'").count() == 0
