@@ -15,8 +15,9 @@ which of the other, for example to carry embeddings over.
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -29,7 +30,9 @@ from pyspark.sql import functions as F
 from filefeed.llm import words as W
 from filefeed.session import materialize, ship_package
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
+#: How byte-level vocabularies of this kind split texts before they join bytes.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 COMMON_PAIRS = 500_000
 #: Texts where splitting at every space would leave an empty part or cut a run of white space.
 SPACES = r"^ | $|[\s\x0b\x{85}\p{Z}] "
@@ -37,12 +40,14 @@ WORD_END = re.compile(r"(?<=\S) (?!\Z)")
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer's file, the bytes of each id, and whether all tokens end where a word does."""
+    """The bytes of each id, whether all tokens end where a word does, and the model file of a
+    ``sentencepiece`` tokenizer; a byte-level one follows from its tokens. Of those, the last
+    ``special`` ones are never found in texts."""
 
-    kind: str
-    model: bytes
     tokens: pa.Array
     by_word: bool
+    model: bytes | None = None
+    special: int = 0
 
 
 def byte_characters() -> dict[str, int]:
@@ -54,16 +59,23 @@ def byte_characters() -> dict[str, int]:
 
 
 def load_byte_level(path: str) -> Vocabulary:
-    """A byte-level tokenizer of the ``tokenizers`` library, from its JSON file."""
-    from tokenizers import Tokenizer
+    """A byte-level tokenizer from a JSON file of the ``tokenizers`` library.
 
-    with open(path, "rb") as file:
-        body = file.read()
-    tokenizer = Tokenizer.from_str(body.decode())
+    Its merges must be numbered in order and its texts split by ``PATTERN``, as is usual; then the
+    numbers of the tokens say all about it. Others are refused.
+    """
+    with open(path, encoding="utf-8") as file:
+        saved = json.load(file)
+    split, model = saved["pre_tokenizer"] or {}, saved["model"]
+    pairs = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    special = {t["content"] for t in saved["added_tokens"]}
+    names = sorted((i, name) for name, i in model["vocab"].items() if name not in special)
+    if (split.get("type"), split.get("use_regex"), saved["normalizer"]) != ("ByteLevel", True, None) or [n for _, n in names[256:]] != pairs \
+            or [i for i, _ in names] != list(range(len(names))):
+        raise ValueError(f"not a plain byte-level vocabulary: {path}")
     table = byte_characters()
-    names = {i: name for name, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-    tokens = [bytes(table[c] for c in names.get(i, "") if c in table) for i in range(max(names) + 1)]
-    return Vocabulary("byte level", body, pa.array(tokens, pa.binary()), True)
+    tokens = [bytes(table[c] for c in name) for _, name in names] + [t.encode() for t in sorted(special)]
+    return Vocabulary(pa.array(tokens, pa.binary()), True, special=len(special))
 
 
 def load_sentencepiece(path: str) -> Vocabulary:
@@ -80,21 +92,17 @@ def load_sentencepiece(path: str) -> Vocabulary:
             tokens.append(bytes([int(piece[3:5], 16)]))
         else:
             tokens.append(b"" if model.is_control(i) or model.is_unknown(i) else piece.replace("▁", " ").encode())
-    return Vocabulary("sentencepiece", body, pa.array(tokens, pa.binary()), not any(b" " in t.lstrip(b" ") for t in tokens))
+    return Vocabulary(pa.array(tokens, pa.binary()), not any(b" " in t.lstrip(b" ") for t in tokens), body)
 
 
-def encoder(vocabulary: Vocabulary):
+def encoder(vocabulary: Vocabulary) -> Callable[[list[str]], list[list[int]]]:
     """A function from texts to lists of ids, such that the tokens' bytes make a space and the text."""
-    if vocabulary.kind == "byte level":
-        import os
-
-        from tokenizers import Tokenizer
+    if vocabulary.model is None:
+        from tiktoken import Encoding
 
-        # Spark already runs a task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(vocabulary.model.decode())
-        tokenizer.encode_special_tokens = True
-        return lambda texts: [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        ranks = {token: i for i, token in enumerate(vocabulary.tokens.to_pylist()[:len(vocabulary.tokens) - vocabulary.special])}
+        encode = Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        return lambda texts: [encode(" " + t) for t in texts]
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_proto=vocabulary.model)
@@ -185,7 +193,7 @@ def align(texts: DataFrame, first: Vocabulary, second: Vocabulary, text: str = "
     row_type = rows.schema["row"].dataType.simpleString()
     pair = "int" if kind == pa.int32() else "long"
     schema = f"row {row_type}, n_a long, n_b long, n_groups long, groups string, links array<{pair}>"
-    return rows.mapInArrow(run, schema).select("row.*", *added)
+    return rows.mapInArrow(W.tidy(run), schema).select("row.*", *added)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -214,7 +222,7 @@ def join_words(columns: list[pa.Array], words: pa.Array, lengths: np.ndarray) ->
         return np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], ends])]
 
     groups, links = columns[3], columns[4]
-    data, offsets = W.text_bytes(pc.binary_join_element_wise(groups, "", ";").cast(pa.large_string()).take(words))
+    data, offsets = W.text_bytes(groups.take(words))
     text, stops = data.tobytes(), offsets[np.concatenate([[0], ends])].tolist()
     forms = [text[s:max(s, e - 1)] for s, e in zip(stops[:-1], stops[1:], strict=True)]
     found = links.take(words)
@@ -224,7 +232,7 @@ def join_words(columns: list[pa.Array], words: pa.Array, lengths: np.ndarray) ->
 
 
 def align_texts(texts: pa.Array, encoders: tuple, tokens: tuple[pa.Array, pa.Array], labels: pa.Array) -> list[pa.Array]:
-    """The columns that ``align`` adds, for the texts of one slice."""
+    """The columns that ``align`` adds, for the words of one slice; each group in ``groups`` ends in ``;``."""
     bodies = texts.to_pylist()
     spelled = [spell(encode(bodies), table) for encode, table in zip(encoders, tokens, strict=True)]
     empty, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
@@ -239,7 +247,7 @@ def align_texts(texts: pa.Array, encoders: tuple, tokens: tuple[pa.Array, pa.Arr
     first = [np.concatenate([[0], np.cumsum(n)]) for n in counts]
     if len(ids[0]) == 0:
         none = np.zeros(len(bodies), np.int64)
-        return [*map(pa.array, (none, none, none)), pa.array([""] * len(bodies)), pa.array([[]] * len(bodies), pa.list_(pa.int64()))]
+        return [*map(pa.array, (none, none, none)), pa.array([b""] * len(bodies), pa.large_binary()), pa.array([[]] * len(bodies), pa.list_(pa.int64()))]
 
     shared = shared_ends(ends[0], ends[1], first[0][1:][whole] - 1)
     cuts = ends[0][shared]
@@ -255,15 +263,14 @@ def align_texts(texts: pa.Array, encoders: tuple, tokens: tuple[pa.Array, pa.Arr
     order[places[0]] = 2 * ids[0] + closes[0]
     order[places[1]] = 2 * (len(tokens[0]) + ids[1]) + closes[1]
     data, offsets = W.text_bytes(labels.take(pa.array(order)))
-    stops = offsets[first[0] + first[1]]
-    text = data.tobytes()
-    forms = [text[s:max(s, e - 1)] for s, e in zip(stops[:-1].tolist(), stops[1:].tolist(), strict=True)]
+    stops = offsets[first[0] + first[1]].astype(np.int64)
+    forms = pa.Array.from_buffers(pa.large_binary(), len(bodies), [None, pa.py_buffer(stops), pa.py_buffer(data)])
 
     # Every stretch between neighbouring ends lies in one token of each, and no two in the same pair.
     every = np.sort(np.concatenate([ends[0], ends[1][~closes[1]]]), kind="stable")
     links = ids[0][np.searchsorted(ends[0], every)] * len(tokens[1]) + ids[1][np.searchsorted(ends[1], every)]
     at = pa.array(first[0] + first[1] - groups[first[0]], pa.int32())
-    return [*map(pa.array, (*counts, n_groups)), pa.array(forms, pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(at, pa.array(links))]
+    return [*map(pa.array, (*counts, n_groups)), forms, pa.ListArray.from_arrays(at, pa.array(links))]
 
 
 def count_links(aligned: DataFrame, second: Vocabulary, common: int = COMMON_PAIRS) -> DataFrame:
@@ -313,7 +320,7 @@ def count_links(aligned: DataFrame, second: Vocabulary, common: int = COMMON_PAI
 
     packed = rows.select(F.struct(*passed).alias("row"), "_id", "links")
     row_type = packed.schema["row"].dataType.simpleString()
-    found = materialize(packed.mapInArrow(look_up, f"row {row_type}, _id long, n_links long, n_best long, count_sum long, rest array<long>"))
+    found = materialize(packed.mapInArrow(W.tidy(look_up), f"row {row_type}, _id long, n_links long, n_best long, count_sum long, rest array<long>"))
     more = found.select("_id", F.explode("rest").alias("pair")).join(pairs, "pair").groupBy("_id").agg(
         F.sum("n").alias("more"), F.sum(F.col("best").cast("long")).alias("more_best"))
     return found.join(more, "_id", "left").select(

@@ -191,9 +191,9 @@ def similar_groups(texts: DataFrame, key: str = "doc_id", text: str = "text", si
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found, strict=True)], ["a", "b"])
 
     # One copy of each text is enough: equal texts give equal rows here.
-    sets = wanted.dropDuplicates(["t1", "t2"]).mapInArrow(gather, "class binary, blocks array<long>, grams binary")
+    sets = wanted.dropDuplicates(["t1", "t2"]).mapInArrow(W.tidy(gather), "class binary, blocks array<long>, grams binary")
     links = (sets.select("class", "grams", F.explode("blocks").alias("block"))
-             .repartition("block").sortWithinPartitions("block").mapInArrow(link, "a binary, b binary"))
+             .repartition("block").sortWithinPartitions("block").mapInArrow(W.tidy(link), "a binary, b binary"))
     roots = components(links)
     rows = signed.select("key", "n_shingles", "class").join(
         roots.select(F.col("node").alias("class"), "root"), "class", "left").withColumn("root", F.coalesce("root", "class"))

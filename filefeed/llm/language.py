@@ -92,7 +92,7 @@ def fit(texts: DataFrame, label: str = "lang", key: str = "doc_id", text: str =
 
     chosen = labelled_sample(texts.filter(F.col(text).isNotNull()), label, key, per_label)
     sample = (chosen.select(F.col(label).cast("string").alias(label), text)
-              .mapInArrow(features, "label string, rows array<int>, shares array<float>").toArrow())
+              .mapInArrow(W.tidy(features), "label string, rows array<int>, shares array<float>").toArrow())
     labels = sorted(set(sample.column("label").to_pylist()))
     if not labels:
         return LanguageModel([], np.zeros((1 << BITS, 1), np.float32), np.zeros(0), 1.0, 1.0)
@@ -177,7 +177,7 @@ def identify(texts: DataFrame, model: LanguageModel, text: str = "text") -> Data
                     [*part.columns, pa.array(labels[best], pa.string()), pa.array(top), pa.array(top < max(model.threshold, 1e-9))],
                     [*part.schema.names, *own])
 
-    return texts.mapInArrow(score, schema)
+    return texts.mapInArrow(W.tidy(score), schema)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:

@@ -244,7 +244,7 @@ def _repeated_words(named: DataFrame, spans: DataFrame, words: int) -> DataFrame
 
     held = named.join(spans, ["_t1", "_t2"]).groupBy("_t1", "_t2").agg(
         F.first("text").alias("text"), F.first("_spans").alias("_spans"), F.count("*").alias("copies"))
-    seen = materialize(held.mapInArrow(windows, "_t1 long, _t2 long, copies long, whole long, head long, first long, end long"))
+    seen = materialize(held.mapInArrow(W.tidy(windows), "_t1 long, _t2 long, copies long, whole long, head long, first long, end long"))
     repeated = seen.groupBy("whole", "head").agg(F.sum("copies").alias("n")).filter("n > 1").select("whole", "head")
     return seen.join(repeated, ["whole", "head"]).groupBy("_t1", "_t2").agg(F.collect_list(F.struct("first", "end")).alias("_spans"))
 
@@ -282,7 +282,7 @@ def remove_repeats(texts: DataFrame, text: str = "text", length: int = 400, crow
 
     long = texts.select(F.col(text).alias("text")).filter(F.octet_length("text") >= length)
     rows = (long.select("text", F.xxhash64("text").alias("_t1"), F.xxhash64(F.lit(1), F.col("text")).alias("_t2"))
-            .mapInArrow(anchors, "_t1 long, _t2 long, anchor long, around long, first long, more int"))
+            .mapInArrow(W.tidy(anchors), "_t1 long, _t2 long, anchor long, around long, first long, more int"))
     rows = materialize(rows)
     kinds = rows.groupBy("anchor", "around").agg(
         F.count("*").alias("n"), F.min(F.struct("_t1", "_t2", "first", "more")).alias("one"))
@@ -357,9 +357,9 @@ def remove_repeats(texts: DataFrame, text: str = "text", length: int = 400, crow
 
     named = texts.select(F.col(text).alias("text"), *(c.alias(n) for n, c in identity.items()))
     ends = (named.join(open_, ["_t1", "_t2"]).dropDuplicates(["_t1", "_t2"])
-            .mapInArrow(segments, "_t1 long, _t2 long, bucket long, first long, bytes binary, copies long")
+            .mapInArrow(W.tidy(segments), "_t1 long, _t2 long, bucket long, first long, bytes binary, copies long")
             .repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(compare, "_t1 long, _t2 long, first long, end long"))
+            .mapInArrow(W.tidy(compare), "_t1 long, _t2 long, first long, end long"))
     spans = whole.union(ends).groupBy("_t1", "_t2").agg(F.collect_set(F.struct("first", "end")).alias("_spans"))
     if words:
         spans = _repeated_words(named, materialize(spans), words)
@@ -390,4 +390,4 @@ def remove_repeats(texts: DataFrame, text: str = "text", length: int = 400, crow
                 yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), pa.array(kept, pa.binary()), *numbers],
                                                  [*names, "kept_text", "n_bytes", "n_removed", "n_spans"])
 
-    return texts.withColumns(identity).join(spans, ["_t1", "_t2"], "left").mapInArrow(cut, schema)
+    return texts.withColumns(identity).join(spans, ["_t1", "_t2"], "left").mapInArrow(W.tidy(cut), schema)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from filefeed.llm import alignment
 from filefeed.session import materialize
@@ -64,3 +65,12 @@ def test_empty_tables_align(spark, no_docs, vocabularies):
     saved = materialize(alignment.align(no_docs, *vocabularies))
     assert alignment.count_links(saved, vocabularies[1]).count() == 0
     assert saved.filter(F.col("n_a") > 0).count() == 0
+
+
+def test_ids_equal_those_of_the_vocabularys_own_library(texts, vocabularies):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    tokenizer.encode_special_tokens = True
+    bodies = [t for _, t in texts if t] + [t for t in ODD if t]
+    assert alignment.encoder(vocabularies[0])(bodies) == [tokenizer.encode(" " + t, add_special_tokens=False).ids for t in bodies]
+    with pytest.raises(ValueError):
+        alignment.load_byte_level(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
