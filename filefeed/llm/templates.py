@@ -53,12 +53,13 @@ def _marks_other_part(names: str) -> bool:
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "main", "nested", "whole", "hash", "blocks")
+    __slots__ = ("tag", "dropped", "main", "nested", "whole", "named", "hash", "blocks")
 
     def __init__(self, tag: str, dropped: bool, main: bool, names: str, nested: bool = False, whole: bool = False) -> None:
         self.tag, self.dropped, self.main = tag, dropped, main
         # ``nested`` elements lie in an article or are one; ``whole`` ones are judged by their parts only.
         self.nested, self.whole = nested, whole
+        self.named = bool(names)
         self.hash = hashlib.blake2b(f"{tag} {names}".encode("utf-8", "surrogatepass"), digest_size=8)
         self.blocks: list[_Block] = []
 
@@ -91,11 +92,13 @@ def page_blocks(page: str) -> list[tuple[str, list[int], int]]:
         done = stack.pop()
         digest = done.hash.digest()
         own = int.from_bytes(digest, "little", signed=True)
+        # A single paragraph of an article is prose, however many articles quote it.
+        prose = done.main and len(done.blocks) == 1 and not done.named
         for block in done.blocks:
             if block.within is None:
                 if done.whole:
                     block.within = own
-                else:
+                elif not prose:
                     block.around.append(own)
         stack[-1].blocks += done.blocks
         stack[-1].hash.update(digest)
@@ -149,7 +152,8 @@ def main_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
 
     White space in a block becomes one space, character references are decoded, and blocks
     are joined by line breaks. A subtree is template if it occurs on ``least_pages`` different pages
-    of a host, or in as many different articles, however many pages the host has. A null or empty page has an empty text. Pages
+    of a host, or in as many different articles, however many pages the host has. Inside an article, a single
+    paragraph without a class or id is prose and always stays. A null or empty page has an empty text. Pages
     without a URL count as one host.
     """
     ship_package(pages.sparkSession)

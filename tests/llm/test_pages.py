@@ -63,3 +63,9 @@ def test_template_does_not_depend_on_the_size_of_a_host(spark):
     assert found[3] == "Story 3"
     assert found[50] == "Desk 50\nStory 50"
     assert found[105] == "One page, fetched often"
+
+
+def test_a_sentence_that_many_articles_quote_stays(spark):
+    rows = [(i, f"http://a.example/{i}", f"<article><p>Story {i}</p><div><p>As we said before.</p></div><div class=box><p>Get our app</p></div></article>") for i in range(15)]
+    found = {r.page_id: r.text for r in templates.main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: f"Story {i}\nAs we said before." for i in range(15)}
