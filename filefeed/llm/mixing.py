@@ -71,10 +71,13 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: floa
     each margin's values have the shares in its table of ``targets`` (the margin, ``share``).
 
     Values without a target get weight 0, and the other targets are scaled to fill the rest.
-    It stops when no share is off by more than ``tolerance`` of itself, or after ``most_turns``.
+    It stops when no share is off by more than ``tolerance`` of itself, or after ``most_turns``. Margins
+    that nearly coincide can have targets that contradict each other; then it stops once five turns
+    have brought the worst share no closer.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     cells = cells.withColumn("weight", F.lit(1.0))
+    gaps: list[float] = []
     for _ in range(most_turns if total else 0):
         off = []
         for margin, target in targets.items():
@@ -86,8 +89,9 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: floa
         cells = materialize(cells)
         worst = cells.filter("weight > 0").agg(F.max(F.greatest(*[F.abs(F.col(c) - 1) for c in off], F.lit(0.0)))).first()[0]
         cells = cells.drop(*off)
-        if worst is None or worst <= tolerance:
+        if worst is None or worst <= tolerance or (len(gaps) >= 5 and worst > 0.95 * gaps[-5]):
             break
+        gaps.append(worst)
     return cells
 
 

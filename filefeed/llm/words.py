@@ -47,6 +47,15 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return have[:n]
 
 
+def return_memory() -> None:
+    """Give memory that allocators hold on to back to the system."""
+    _POWERS.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def tidy(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """``task`` for ``mapInArrow``, which gives its memory back to the system when it ends.
 
@@ -57,11 +66,7 @@ def tidy(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -
         try:
             yield from task(batches)
         finally:
-            _POWERS.clear()
-            pa.default_memory_pool().release_unused()
-            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-            if trim is not None:
-                trim(0)
+            return_memory()
     return run
 
 

@@ -145,6 +145,14 @@ def test_mix_meets_its_targets(spark, docs, no_docs):
     assert mixing.mix(mixing.with_topic(no_docs), mixing.MARGINS).count() == 0
 
 
+def test_contradicting_targets_end_early(spark):
+    # Both columns split the rows alike, but one target asks for halves and the other for 9 to 1.
+    cells = spark.createDataFrame([("x", "p", 100), ("y", "q", 100)], "a string, b string, tokens long")
+    targets = {"a": spark.createDataFrame([("x", 0.5), ("y", 0.5)], "a string, share double"), "b": spark.createDataFrame([("p", 0.9), ("q", 0.1)], "b string, share double")}
+    found = {r.a: r.weight for r in mixing.fit_weights(cells, targets).collect()}
+    assert found == pytest.approx({"x": 1.8, "y": 0.2})
+
+
 def test_a_rare_value_does_not_thin_out_the_others(spark):
     rows = [(i, "en" if i % 4 else "de", 1000) for i in range(4000)] + [(4000, "fo", 1)]
     table = spark.createDataFrame(rows, "doc_id long, lang string, n_tokens long")
