@@ -8,14 +8,15 @@ probability; the others are all kept, and count for more in training. So a rare
 changes the weight of its own documents, not how many others are kept.
 
 Cells are summed before any shuffle, so a value that holds most documents costs no more than
-a rare one, and the fitting works on cells only.
+a rare one. The fitting works on cells only; the sums over a value's cells spill to disk where
+they outgrow a task.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filefeed.operators.joins import broadcast_if_small
@@ -33,25 +34,36 @@ def with_topic(texts: DataFrame, text: str = "text", topics: int = 8) -> DataFra
     """Adds ``n_tokens``, the words of the text, and ``topic``, one of ``topics`` themes.
 
     Texts are compared by all their words, each weighted by how few texts of the table hold it,
-    and k-means groups those that share the most. Texts without words, and nulls, look alike.
-    Replaces earlier columns of both names.
+    and k-means groups those that share the most. A theme's number is the hash of its heaviest
+    word, so it does not depend on the order in which themes are found. Texts without words, and
+    nulls, look alike. Replaces earlier columns of both names.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     count = F.size(F.array_remove(F.split(body, r"[\t-\r ]+"), ""))
     parted = F.when(body.rlike(UNSPACED), F.regexp_replace(body, f"({UNSPACED})", " $1 ")).otherwise(body)
     words = F.array_remove(F.split(F.lower(parted), r"[^\p{L}\p{M}]+"), "")
     hashed = HashingTF(numFeatures=1 << 14, binary=True, inputCol="_words", outputCol="_terms")
-    terms = materialize(hashed.transform(texts.select(words.alias("_words"))).select("_terms"))
-    counted = texts.withColumn("n_tokens", count.cast("long"))
+    counted = texts.withColumn("n_tokens", count.cast("long")).drop("topic")
+    # Saved with their terms, so that texts are split into words once.
+    counted = materialize(hashed.transform(counted.withColumn("_words", words)).drop("_words"))
+    terms = counted.select("_terms")
     if terms.isEmpty():
-        return counted.withColumn("topic", F.lit(0))
+        return counted.drop("_terms").withColumn("topic", F.lit(0))
     rarity = IDF(inputCol="_terms", outputCol="_weighted").fit(terms)
     unit = Normalizer(inputCol="_weighted", outputCol="_unit")
-    themes = KMeans(k=topics, seed=0, maxIter=10, featuresCol="_unit", predictionCol="topic").fit(unit.transform(rarity.transform(terms)))
-    found = counted.drop("topic").withColumn("_words", words)
-    for step in (hashed, rarity, unit, themes):
+    themes = KMeans(k=topics, seed=0, maxIter=10, featuresCol="_unit", predictionCol="_theme").fit(unit.transform(rarity.transform(terms)))
+    numbers: list[int] = []
+    for center in themes.clusterCenters():
+        numbers.append(next(int(i) for i in (-center).argsort(kind="stable") if int(i) not in numbers))
+    found = counted
+    for step in (rarity, unit, themes):
         found = step.transform(found)
-    return found.drop("_words", "_terms", "_weighted", "_unit")
+    topic = F.get(F.array(*[F.lit(n) for n in numbers]), F.col("_theme"))
+    return found.withColumn("topic", topic).drop("_terms", "_weighted", "_unit", "_theme")
+
+
+#: Turns of fitting between two looks at the shares.
+TURNS = 5
 
 
 def _value(name: str) -> Column:
@@ -71,28 +83,32 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: floa
     each margin's values have the shares in its table of ``targets`` (the margin, ``share``).
 
     Values without a target get weight 0, and the other targets are scaled to fill the rest.
-    It stops when no share is off by more than ``tolerance`` of itself, or after ``most_turns``. Margins
-    that nearly coincide can have targets that contradict each other; then it stops once five turns
-    have brought the worst share no closer.
+    After every ``TURNS`` turns it stops if no share is off by more than ``tolerance`` of itself. Margins
+    that nearly coincide can have targets that contradict each other; then it stops once further
+    turns bring the worst share hardly closer, or after ``most_turns``.
     """
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    total = cells.agg(F.sum("tokens")).first()[0]
+    if not total:
+        return cells.withColumn("weight", F.lit(1.0))
+    passed = cells.columns
+    for i, (margin, target) in enumerate(targets.items()):
+        cells = cells.join(target.select(margin, F.col("share").alias(f"_share{i}")), margin, "left").fillna(0.0, [f"_share{i}"])
     cells = cells.withColumn("weight", F.lit(1.0))
-    gaps: list[float] = []
-    for _ in range(most_turns if total else 0):
-        off = []
-        for margin, target in targets.items():
-            sums = cells.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("weight")).alias("now"))
-            scale = sums.join(target, margin, "left").select(margin, F.when(
-                F.col("now") > 0, F.coalesce("share", F.lit(0.0)) * total / F.col("now")).otherwise(0.0).alias(f"by_{margin}"))
-            cells = cells.join(scale, margin).withColumn("weight", F.col("weight") * F.col(f"by_{margin}"))
-            off.append(f"by_{margin}")
+    before = None
+    for _ in range(0, most_turns, TURNS):
+        for _ in range(TURNS):
+            for i, margin in enumerate(targets):
+                now = F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(margin))
+                cells = cells.withColumn("_now", now).withColumn(
+                    f"_by{i}", F.when(F.col("_now") > 0, F.col(f"_share{i}") * total / F.col("_now")).otherwise(0.0))
+                cells = cells.withColumn("weight", F.col("weight") * F.col(f"_by{i}"))
         cells = materialize(cells)
-        worst = cells.filter("weight > 0").agg(F.max(F.greatest(*[F.abs(F.col(c) - 1) for c in off], F.lit(0.0)))).first()[0]
-        cells = cells.drop(*off)
-        if worst is None or worst <= tolerance or (len(gaps) >= 5 and worst > 0.95 * gaps[-5]):
+        off = [F.abs(F.col(f"_by{i}") - 1) for i in range(len(targets))]
+        worst = cells.filter("weight > 0").agg(F.max(F.greatest(*off, F.lit(0.0)))).first()[0]
+        if worst is None or worst <= tolerance or (before is not None and worst > 0.95 * before):
             break
-        gaps.append(worst)
-    return cells
+        before = worst
+    return cells.select(*passed, "weight")
 
 
 def mix(texts: DataFrame, margins: dict[str, float], tokens: str = "n_tokens", key: str = "doc_id", seed: int = 0,

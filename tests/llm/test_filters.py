@@ -180,3 +180,11 @@ def test_topics_follow_all_words_of_a_text(spark):
     found = mixing.with_topic(spark.createDataFrame(rows, "doc_id long, text string"), topics=3).collect()
     kinds = {(r.doc_id % 3, r.topic) for r in found}
     assert len(kinds) == 3 and len({topic for _, topic in kinds}) == 3
+
+
+def test_topic_numbers_do_not_depend_on_partitions(spark):
+    subjects = ("ship sail harbour anchor", "bread oven flour yeast", "goal match player league")
+    rows = [(i, " ".join(f"{w} {w}" for w in subjects[i % 3].split()[i % 2:])) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    one, other = ({r.doc_id: r.topic for r in mixing.with_topic(table.repartition(n), topics=3).collect()} for n in (2, 5))
+    assert one == other and len(set(one.values())) == 3
