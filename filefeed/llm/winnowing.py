@@ -2,8 +2,9 @@
 
 A text's words are hashed, every 5 consecutive words give a gram, and of every 6 consecutive
 grams the smallest hash is the fingerprint of the 10 words they span. So any 10 words that a
-document shares with a benchmark item have the same fingerprint in both. Documents and items
-are joined on fingerprints; each hit is then extended to its whole window, which must occur
+document shares with a benchmark item have the same fingerprint in both. Neighbouring windows
+mostly share theirs, so only about two in seven words become rows. Documents and items
+are joined on fingerprints; each hit is then extended to the windows around it, which must occur
 in an item, and overlapping windows join up to passages.
 
 Everything runs in DataFrame functions, and texts are not shuffled while the fingerprints
@@ -36,10 +37,19 @@ def _window(hashes: Column, first: Column, size: int) -> Column:
     return F.xxhash64(F.lit(size), *[F.get(hashes, first + i) for i in range(size)])
 
 
-def _fingerprint(hashes: str, first: str) -> Column:
-    """The smallest gram hash of the window that starts at ``first``."""
-    at = [F.get(hashes, F.col(first) + i) for i in range(WINDOW)]
-    return F.least(*[F.xxhash64(*at[i:i + GRAM]) for i in range(WINDOW - GRAM + 1)])
+def _fingerprints(rows: DataFrame) -> DataFrame:
+    """A row per fingerprint ``f`` of the word hashes ``h``: with ``near``, the words of all windows
+    that it may stand for, and ``first``, the place of these in the text."""
+    size = F.size("h")
+    grams = F.transform(F.sequence(F.lit(0), size - GRAM), lambda i: F.xxhash64(*[F.get("h", i + k) for k in range(GRAM)]))
+    least = F.transform(F.sequence(F.lit(0), size - WINDOW), lambda i: F.least(*[F.get("g", i + k) for k in range(WINDOW - GRAM + 1)]))
+    chosen = F.filter(F.sequence(F.lit(0), size - GRAM), lambda i: reduce(
+        Column.__or__, [F.get("least", i - k) == F.get("g", i) for k in range(WINDOW - GRAM + 1)]))
+    rows = rows.filter(size >= WINDOW).withColumn("g", grams).withColumn("least", least)
+    # The outer form keeps Spark from computing the list a second time, to filter by its size.
+    rows = rows.withColumn("at", F.explode_outer(chosen)).withColumn("first", F.greatest(F.col("at") - (WINDOW - GRAM), F.lit(0)))
+    near = F.slice("h", F.col("first") + 1, 2 * WINDOW - GRAM)
+    return rows.withColumn("f", F.get("g", F.col("at"))).withColumn("near", near).drop("h", "g", "least", "at")
 
 
 def find_passages(texts: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id",
@@ -63,12 +73,17 @@ def find_passages(texts: DataFrame, items: DataFrame, text: str = "text", item:
     for size in sizes:
         # Fewer words than a window are compared as a whole; each length among the items is one pass.
         own = parts.filter(F.size("h") == size if size < WINDOW else F.size("h") >= size)
-        own, places = (x.select("*", F.posexplode_outer("h").alias("start", "_")).filter(F.col("start") + size <= F.size("h")) for x in (own, rows))
+        windows = own.select("*", F.posexplode_outer("h").alias("start", "_")).filter(F.col("start") + size <= F.size("h"))
+        windows = broadcast_if_small(windows.select("item", _window(F.col("h"), F.col("start"), size).alias("w")).distinct())
         if size == WINDOW:
-            places = places.withColumn("f", _fingerprint("h", "start")).join(
-                broadcast_if_small(own.select(_fingerprint("h", "start").alias("f")).distinct()), "f", "left_semi")
-        hits.append(places.select("_t1", "_t2", "start", (F.col("start") + size).alias("end"), _window(F.col("h"), F.col("start"), size).alias("w"))
-                    .join(broadcast_if_small(own.select("item", _window(F.col("h"), F.col("start"), size).alias("w")).distinct()), "w"))
+            prints = broadcast_if_small(_fingerprints(own).select("f").distinct())
+            places = _fingerprints(rows).join(prints, "f", "left_semi").select(
+                "*", F.explode_outer(F.sequence(F.lit(0), F.size("near") - size)).alias("i"))
+            places = places.select("_t1", "_t2", (F.col("first") + F.col("i")).alias("start"), _window(F.col("near"), F.col("i"), size).alias("w"))
+        else:
+            places = rows.select("*", F.posexplode_outer("h").alias("start", "_")).filter(F.col("start") + size <= F.size("h"))
+            places = places.select("_t1", "_t2", "start", _window(F.col("h"), F.col("start"), size).alias("w"))
+        hits.append(places.withColumn("end", F.col("start") + size).join(windows, "w"))
     if not hits:
         return texts.select(*passed, F.size(word_hashes(F.col(text))).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
                             F.array().cast("array<string>").alias("items"))
