@@ -26,6 +26,8 @@ from filefeed.sinks.files import filesystem
 
 LEAST_SHARED = 100
 GAP, RANGE = 64 << 10, 8 << 20
+#: A reading task gets at most about this many bytes of archives; if they are few, at least this many.
+MOST_READ, LEAST_READ = 128 << 20, 1 << 20
 INDEX = ("page_id long, url string, payload_digest string, payload_bytes long, record_type string, refers_to long, "
          "archive string, offset long, length long")
 
@@ -151,4 +153,8 @@ def read_records(index: DataFrame, keep_payload: bool = True) -> DataFrame:
                                              [f.split()[0] for f in schema.split(", ")])
 
     places = index.select("archive", "offset", "length")
-    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, schema)
+    # The index is far smaller than what it points to, so its own size says nothing about the work.
+    total = places.agg(F.sum("length")).first()[0] or 0
+    slots = 3 * index.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 + max(total // MOST_READ, min(total // LEAST_READ, slots))
+    return places.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, schema)
