@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -69,3 +70,18 @@ def test_a_sentence_that_many_articles_quote_stays(spark):
     rows = [(i, f"http://a.example/{i}", f"<article><p>Story {i}</p><div><p>As we said before.</p></div><div class=box><p>Get our app</p></div></article>") for i in range(15)]
     found = {r.page_id: r.text for r in templates.main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {i: f"Story {i}\nAs we said before." for i in range(15)}
+
+
+def test_large_broken_pages_are_read_in_one_pass():
+    assert len(templates.page_blocks("<b " * 300_000)[0]) == 1
+    assert [b["text"] for b in templates.page_blocks('<a ">" ' * 100_000 + "'>end")[0]][0].endswith("end")
+    blocks, subtrees = templates.page_blocks("<div>x" * 100_000 + "</p>" * 100_000)
+    assert len(blocks) == len(subtrees) == 100_000
+
+
+def test_records_are_read_in_many_tasks(spark):
+    rng = random.Random(2)
+    pages = [(i, "u", rng.randbytes(40_000).hex()) for i in range(150)]
+    index = warc.write_archives(spark.createDataFrame(pages, SCHEMA), files=2)
+    tasks = warc.read_records(index).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 5 and max(r["count"] for r in tasks) < 50
