@@ -76,7 +76,7 @@ def ingest_stream(stream: DataFrame) -> DataFrame:
 
 
 def stream_ingest_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        max_files_per_trigger: int = 1, trigger: dict | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Streaming ingest: the ingested files table holds each visible path once, with its earliest row.
 
     Paths are kept by the day in their directory, so a batch rewrites the days it brings files for.

@@ -8,6 +8,7 @@ from filefeed.streaming.jobs import (stream_feed_hour_counts, stream_hourly_bund
                                      stream_late_file_alerts)
 from filefeed.sinks.tables import read_current, read_manifest, upsert
 from filefeed.sources.tables import Tables
+from filefeed.streaming.sources import table_stream
 
 
 def rows(df, cols):
@@ -107,3 +108,17 @@ def test_upserts_rewrite_only_the_buckets_of_their_keys(spark, scratch):
     changed = {b for b, place in read_manifest(table)["buckets"].items() if before[b] != place}
     assert len(changed) == 1 < len(before)
     assert read_current(spark, table, version=2).where("value = 'new'").count() == 0
+
+
+def test_a_batch_takes_several_files_of_a_table(spark, scratch):
+    some = spark.range(6).select(F.col("id").alias("file_id"), F.lit("F").alias("feed"))
+    some.repartition(6, "file_id").write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/landed_files.parquet")
+
+    def sizes(limit):
+        found = []
+        stream = table_stream(spark, scratch, "landed_files", limit).writeStream.foreachBatch(lambda b, i: found.append(b.count()))
+        stream.option("checkpointLocation", f"{scratch}/checkpoint-{limit}").trigger(availableNow=True).start().awaitTermination()
+        return found
+
+    assert sizes(None) == [6]
+    assert sizes(4) == [4, 2]
