@@ -24,57 +24,63 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from filefeed.functions.names import full_path
 from filefeed.operators import bundles as B
 from filefeed.operators.dedupe import first_per_key
-from filefeed.session import fresh_dir, ship_package, use_utc
+from filefeed.session import fresh_dir, ship_package, state_on_disk, use_utc
 from filefeed.sinks.archives import write_zip_bundles
 from filefeed.sinks.files import filesystem
 from filefeed.sinks.tables import batch_committed, read_or_empty, write_batch
 from filefeed.sources.tables import SCHEMAS
 from filefeed.streaming.jobs import run
-from filefeed.streaming.sources import table_stream
+from filefeed.streaming.sources import BACKLOG_FILES, table_stream
 
 HOUR_US = 3_600_000_000
 DUE = "feed string, full_path string, file_id long, due long, source string"
 PACKED = {"file_id": "long", "feed": "string", "full_path": "string", "bundle": "string", "size": "long", "md5": "string"}
 
 
-class Waiting(StatefulProcessor):
-    """The files of one path in a feed: per file its arrival, the hour it is due, and where its row lies.
-    A file stays known after it was packed, as its row may come again."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.files = handle.getMapState("files", "file_id long", "landed long, due long, source string, packed boolean")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        now = timerValues.getCurrentWatermarkInMs() * 1000
-        first: dict[int, Row] = {}
-        for row in rows:
-            if row.file_id is not None and (row.file_id not in first or row.landed < first[row.file_id].landed):
-                first[row.file_id] = row
-        known = {k[0]: v for k, v in self.files.iterator()} if first else {}
-        for file_id, row in first.items():
-            if file_id in known and (known[file_id][3] or known[file_id][0] <= row.landed):
-                continue
-            due = max(-(-row.landed // HOUR_US), (row.modified // HOUR_US + 1) if row.modified is not None else 0) * HOUR_US
-            if due <= now:
-                # That hour is packed already.
-                due = (now // HOUR_US + 1) * HOUR_US
-            self.files.updateValue((file_id,), (row.landed, due, row.source, False))
-            self.handle.registerTimer(due // 1000)
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        files = {k[0]: v for k, v in self.files.iterator()}
-        for file_id, (landed, due, source, packed) in files.items():
-            if packed or due // 1000 > expiredTimerInfo.getExpiryTimeInMs():
-                continue
-            self.files.updateValue((file_id,), (landed, due, source, True))
-            # A file that arrived at the same path in the meantime has replaced this one.
-            if not any((landed, file_id) < (other[0], i) and other[0] <= due for i, other in files.items()):
-                yield Row(feed=key[0], full_path=key[1], file_id=file_id, due=due, source=source)
-
-    def close(self) -> None:
-        pass
+def waiting_files() -> StatefulProcessor:
+    """The state of waiting files. Its class is made here so that Spark sends it with its code: it also
+    runs in a Python process beside the session, where this package need not be importable."""
+
+    class Waiting(StatefulProcessor):
+        """The files of one path in a feed: per file its arrival, the hour it is due, and where its row lies.
+        A file stays known after it was packed, as its row may come again."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.handle = handle
+            self.files = handle.getMapState("files", "file_id long", "landed long, due long, source string, packed boolean")
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+            now = timerValues.getCurrentWatermarkInMs() * 1000
+            first: dict[int, Row] = {}
+            for row in rows:
+                if row.file_id is not None and (row.file_id not in first or row.landed < first[row.file_id].landed):
+                    first[row.file_id] = row
+            known = {k[0]: v for k, v in self.files.iterator()} if first else {}
+            for file_id, row in first.items():
+                if file_id in known and (known[file_id][3] or known[file_id][0] <= row.landed):
+                    continue
+                due = max(-(-row.landed // HOUR_US), (row.modified // HOUR_US + 1) if row.modified is not None else 0) * HOUR_US
+                if due <= now:
+                    # That hour is packed already.
+                    due = (now // HOUR_US + 1) * HOUR_US
+                self.files.updateValue((file_id,), (row.landed, due, row.source, False))
+                self.handle.registerTimer(due // 1000)
+            return iter(())
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+            files = {k[0]: v for k, v in self.files.iterator()}
+            for file_id, (landed, due, source, packed) in files.items():
+                if packed or due // 1000 > expiredTimerInfo.getExpiryTimeInMs():
+                    continue
+                self.files.updateValue((file_id,), (landed, due, source, True))
+                # A file that arrived at the same path in the meantime has replaced this one.
+                if not any((landed, file_id) < (other[0], i) and other[0] <= due for i, other in files.items()):
+                    yield Row(feed=key[0], full_path=key[1], file_id=file_id, due=due, source=source)
+
+        def close(self) -> None:
+            pass
+
+    return Waiting()
 
 
 def _read_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,7 +105,7 @@ def tick(spark: SparkSession, out_dir: str, at: datetime | None = None) -> None:
 
 
 def stream_bundles_with_late_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                   lateness: timedelta = timedelta(hours=24), max_files_per_trigger: int = 1,
+                                   lateness: timedelta = timedelta(hours=24), max_files_per_trigger: int = BACKLOG_FILES,
                                    trigger: dict | None = None) -> DataFrame:
     """Pack the waiting files of each feed at every full hour, and return what was packed.
 
@@ -122,7 +128,7 @@ def stream_bundles_with_late_files(spark: SparkSession, tables_dir: str, out_dir
     ticks = spark.readStream.schema("landed_at timestamp").parquet(f"{out}/clock/*")
     rows = (arrivals.unionByName(ticks, allowMissingColumns=True).withWatermark("landed_at", f"{int(lateness.total_seconds())} seconds")
             .withColumn("landed", F.unix_micros("landed_at")).drop("landed_at"))
-    due = rows.groupBy("feed", "full_path").transformWithState(Waiting(), DUE, "append", "eventTime")
+    due = rows.groupBy("feed", "full_path").transformWithState(waiting_files(), DUE, "append", "eventTime")
 
     def pack(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/due", batch_id)
@@ -146,11 +152,12 @@ def stream_bundles_with_late_files(spark: SparkSession, tables_dir: str, out_dir
         write_batch(named.drop("content").join(entries, ["feed", "bundle", "entry"]).select(*PACKED), f"{out}/packed", batch_id)
 
     stream = due.writeStream.outputMode("append").foreachBatch(pack)
-    run(stream, f"{out}/checkpoint", trigger)
-    if trigger is None:
-        table = spark.read.schema(SCHEMAS["landed_files"]).parquet(f"{tables_dir.rstrip('/')}/landed_files.parquet")
-        last = table.agg(F.max(F.greatest(F.unix_micros("landed_at"), F.unix_micros("modified_at")))).first()[0]
-        if last is not None:
-            tick(spark, out, datetime.fromtimestamp(last / 1e6, timezone.utc) + lateness + timedelta(hours=2))
-            run(stream, f"{out}/checkpoint")
+    with state_on_disk(spark):
+        run(stream, f"{out}/checkpoint", trigger)
+        if trigger is None:
+            table = spark.read.schema(SCHEMAS["landed_files"]).parquet(f"{tables_dir.rstrip('/')}/landed_files.parquet")
+            last = table.agg(F.max(F.greatest(F.unix_micros("landed_at"), F.unix_micros("modified_at")))).first()[0]
+            if last is not None:
+                tick(spark, out, datetime.fromtimestamp(last / 1e6, timezone.utc) + lateness + timedelta(hours=2))
+                run(stream, f"{out}/checkpoint")
     return read_or_empty(spark, f"{out}/packed", ", ".join(f"{name} {kind}" for name, kind in PACKED.items())).select(*PACKED)

@@ -1,9 +1,14 @@
 """Hourly bundles of a stream of made-up arrivals, some of them late."""
 
 import hashlib
+import subprocess
+import sys
 from datetime import datetime, timedelta, timezone
 
-from filefeed.streaming.late_bundles import stream_bundles_with_late_files
+from pyspark import cloudpickle
+
+from filefeed.session import STATE_STORE
+from filefeed.streaming.late_bundles import stream_bundles_with_late_files, waiting_files
 
 SCHEMA = ("file_id long, feed string, filename string, path string, absolute_path string, modified_at timestamp, "
           "landed_at timestamp, content binary")
@@ -45,3 +50,21 @@ def test_a_file_behind_the_clock_joins_the_next_bundle(spark, scratch):
     assert packed(first) == {1: 1}
     arrive(spark, scratch, (3, "late", "0:50", "1:20"), (4, "c", "6:00", "7:15"))
     assert packed(stream_bundles_with_late_files(spark, scratch, out, lateness=timedelta(0), trigger=now)) == {1: 1, 2: 5, 3: 5}
+
+
+def test_the_state_is_sent_with_its_code():
+    """A Python process that cannot import this package can start it."""
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-I", "-c", load], input=cloudpickle.dumps(waiting_files()), cwd="/", check=True)
+
+
+def test_runs_whatever_state_store_the_session_uses(spark, scratch):
+    before = spark.conf.get(STATE_STORE)
+    other = before.replace("RocksDBStateStoreProvider", "HDFSBackedStateStoreProvider")
+    spark.conf.set(STATE_STORE, other)
+    try:
+        arrive(spark, scratch, (1, "a", "0:50", "1:10"))
+        assert packed(stream_bundles_with_late_files(spark, scratch, f"{scratch}/out")) == {1: 1}
+        assert spark.conf.get(STATE_STORE) == other
+    finally:
+        spark.conf.set(STATE_STORE, before)
