@@ -16,12 +16,12 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType, Ti
 
 from filefeed.functions import names as N
 from filefeed.operators import bundles as B
-from filefeed.session import fresh_dir, use_utc
+from filefeed.session import fresh_dir, state_on_disk, use_utc
 from filefeed.sinks.archives import write_zip_bundles
 from filefeed.sinks.files import folder_exists
 from filefeed.sinks.tables import batch_committed, read_batches, read_current, upsert, write_batch
 from filefeed.sources.tables import Tables
-from filefeed.streaming.sources import table_stream
+from filefeed.streaming.sources import BACKLOG_FILES, table_stream
 
 VISIBLE = r"\A(?:[^.].*)\z"
 
@@ -161,21 +161,24 @@ def stream_hourly_bundles(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Close one bundle per feed and arrival hour once the watermark passes the hour,
     list its files, and zip it as it closes (bytes joined back from the landing table).
 
-    The window state keeps only member metadata, never bytes.
+    The window state keeps only member metadata, never bytes. A batch takes the whole backlog, up to
+    ``BACKLOG_FILES`` files of the table: between batches the watermark moves on, and rows of a
+    file that overlaps earlier ones in time would come too late.
     """
     use_utc(spark)
     out = out_dir or fresh_dir(spark, "stream_bundles")
     delay = f"{int(watermark.total_seconds())} seconds"
-    stream = table_stream(spark, tables_dir, "landed_files").where(~F.col("filename").startswith("."))
+    stream = (table_stream(spark, tables_dir, "landed_files", BACKLOG_FILES).where(~F.col("filename").startswith("."))
+              .withColumn("source", F.col("_metadata.file_path")))
     member = F.struct(F.col("file_id"), F.col("size"), N.full_path().alias("full_path"), "path", "filename")
     closed = (stream.withWatermark("landed_at", delay)
               .groupBy("feed", F.window("landed_at", "1 hour"))
-              .agg(F.collect_set(member).alias("members")))
-    landed = Tables(spark, tables_dir).landed_files.select("file_id", "content")
+              .agg(F.collect_set(member).alias("members"), F.collect_set("source").alias("sources")))
+    landed = Tables(spark, tables_dir).landed_files
 
     def close(batch: DataFrame, batch_id: int) -> None:
         b = batch.select("feed", F.col("window.start").alias("window_start"),
-                         F.col("window.end").alias("window_end"), "members")
+                         F.col("window.end").alias("window_end"), "members", "sources")
         if batch_committed(f"{out}/zip_receipts", batch_id):
             return
         write_batch(b, f"{out}/bundles", batch_id)
@@ -185,11 +188,14 @@ def stream_hourly_bundles(spark: SparkSession, tables_dir: str, out_dir: str | N
         rows = exploded.select("feed", F.concat("_stamp", F.lit(".zip")).alias("bundle"), "m.*")
         one = rows.dropDuplicates(["feed", "bundle", "file_id"])
         named = B.with_entry_names(one)
-        # Only the members' bytes are shuffled, not those of everything landed so far.
-        content = landed.join(one.select("file_id"), "file_id", "left_semi").dropDuplicates(["file_id"])
+        # Only the files that members lie in are read, and only the members' bytes are shuffled.
+        sources = [r[0] for r in saved.select(F.explode("sources")).distinct().collect()]
+        held = landed.where(F.col("_metadata.file_path").isin(sources)).select("file_id", "content")
+        content = held.join(one.select("file_id"), "file_id", "left_semi").dropDuplicates(["file_id"])
         write_batch(write_zip_bundles(named.join(content, "file_id"), f"{out}/zips"), f"{out}/zip_receipts", batch_id)
 
-    run(closed.writeStream.outputMode("append").foreachBatch(close), f"{out}/checkpoint", trigger)
+    with state_on_disk(spark):
+        run(closed.writeStream.outputMode("append").foreachBatch(close), f"{out}/checkpoint", trigger)
     schema = (f"feed string, window_start timestamp, window_end timestamp, members array<{BUNDLE_MEMBER}>, "
               "batch int")
     if folder_exists(f"{out}/bundles"):

@@ -122,3 +122,13 @@ def test_a_batch_takes_several_files_of_a_table(spark, scratch):
 
     assert sizes(None) == [6]
     assert sizes(4) == [4, 2]
+
+
+def test_bundles_hold_the_files_of_tables_that_overlap_in_time(spark, scratch):
+    """Made-up arrivals: each file of the table covers the same hours."""
+    for part in range(3):
+        rows = [(10 * part + hour, "F", f"{part}-{hour}.txt", "d/", "/in/d/", 1, f"2026-03-05 0{hour}:30:00", b"x") for hour in range(4)]
+        spark.createDataFrame(rows, "file_id long, feed string, filename string, path string, absolute_path string, size long, landed_at string, content binary"
+                              ).withColumn("landed_at", F.to_timestamp("landed_at")).coalesce(1).write.mode("append").parquet(f"{scratch}/landed_files.parquet")
+    got = stream_hourly_bundles(spark, scratch, f"{scratch}/out")
+    assert [r.files for r in got.orderBy("window_start").collect()] == [3, 3, 3]
