@@ -22,11 +22,13 @@ from pyspark.sql.types import (BinaryType, BooleanType, IntegerType, LongType, S
 
 from filefeed.functions import codec_bytes
 from filefeed.functions.codecs import COMPRESS_ONLY, plan_compress, plan_decompress
+from filefeed.llm.words import return_memory
 from filefeed.session import ship_package
 
 CODEC_RESULT = StructType([StructField("content", BinaryType()), StructField("error", StringType())])
 ARROW_BATCH_ROWS = 2048
 ARROW_BATCH_BYTES = 64 << 20
+PIECE_BYTES = 4 << 20
 
 
 def limit_arrow_batches(spark, rows: int = ARROW_BATCH_ROWS, max_bytes: int = ARROW_BATCH_BYTES) -> None:
@@ -59,7 +61,10 @@ def _codec_udf(mode: str, max_output: int | None):
             except Exception as exc:
                 outs.append(None)
                 errs.append(f"{type(exc).__name__}: {exc}"[:500])
-        return pd.DataFrame({"content": outs, "error": errs})
+        found = pd.DataFrame({"content": outs, "error": errs})
+        del outs, errs
+        return_memory()
+        return found
     return run
 
 
@@ -232,12 +237,17 @@ UNPACKED = StructType([
 
 
 def _unpack_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Results leave in pieces of about ``PIECE_BYTES``, however much a batch of archives holds."""
     cols = [f.name for f in UNPACKED.fields]
     for pdf in batches:
-        rows = []
+        rows, held = [], 0
         for fid, feed, path, route, name, new_name, data in zip(
                 pdf["file_id"], pdf["feed"], pdf["path"], pdf["route"], pdf["filename"], pdf["new_filename"],
                 pdf["content"]):
+            if held > PIECE_BYTES:
+                yield pd.DataFrame(rows, columns=cols)
+                rows, held = [], 0
+            held += len(data) if data is not None else 0
             if route != "success":
                 rows.append([fid, feed, path, None, "failure", name, None])
             elif not str(new_name).lower().endswith(".tar"):
@@ -251,6 +261,8 @@ def _unpack_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for i, (entry, is_dir, body) in enumerate(members):
                     rows.append([fid, feed, path, i, "success", entry, None if is_dir else body])
         yield pd.DataFrame(rows, columns=cols)
+        del pdf, rows
+        return_memory()
 
 
 def unpack_decoded(decoded: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import lzma
 import tarfile
 import zlib
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -175,3 +176,12 @@ def test_garbage_after_a_stream_fails_and_streams_may_follow():
             CB.decompress(codec, one + b"garbage!")
         if codec != "lzma":
             assert CB.decompress(codec, one + one) == b"abcabc"
+
+
+def test_unpacked_files_leave_in_pieces():
+    body = b"x" * (3 << 20)
+    rows = [(i, "F", "d/", "success", f"{i}.txt", f"{i}.txt", body) for i in range(6)]
+    batch = pd.DataFrame(rows, columns=["file_id", "feed", "path", "route", "filename", "new_filename", "content"])
+    pieces = list(C._unpack_rows(iter([batch])))
+    assert [len(p) for p in pieces] == [2, 2, 2]
+    assert [i for p in pieces for i in p["file_id"]] == list(range(6))
