@@ -4,9 +4,8 @@ and the whole unpack-deliver-announce job."""
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
-from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filefeed.functions.http import request_columns
@@ -22,12 +21,12 @@ from filefeed.session import fresh_dir, materialize, use_utc
 from filefeed.sinks.files import folder_exists
 from filefeed.sinks.http import send_requests, upload_files
 from filefeed.sinks.messages import publish
-from filefeed.sinks.tables import append, read_batches, write_batch
+from filefeed.sinks.tables import append, partition_values, read_batches, write_batch
 from filefeed.sources.folders import fetch_files, write_tree
 from filefeed.sources.remote import apply_completions, fetch_remote
 from filefeed.sources.tables import Tables
 from filefeed.streaming.jobs import run
-from filefeed.streaming.sources import table_stream
+from filefeed.streaming.sources import BACKLOG_FILES, table_stream
 
 AS_OF = datetime(2026, 3, 10, 9, 30, tzinfo=timezone.utc)
 
@@ -143,9 +142,10 @@ def stream_remote_polling(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Poll remote listings as a stream; each micro-batch fetches files that are visible,
     at least ``min_age`` old at poll time, and not fetched successfully before.
 
-    Every file that was ready is kept in a pending table. Each micro-batch fetches from it,
-    in passes of ``per_directory`` files, until it has tried every file that is not fetched
-    yet; so failed fetches are retried with the next batch and none is forgotten. The bytes
+    Every file that was ready is kept in a pending table. Each micro-batch plans all of it that
+    is not fetched yet and tries each of these files once, in passes of ``per_directory`` files;
+    so failed fetches are retried with the next batch and none is forgotten. As every batch retries them,
+    one batch takes all listings that have arrived, up to ``BACKLOG_FILES`` files. The bytes
     are saved in the same write as the receipt (``receipts``, column ``content``).
     """
     use_utc(spark)
@@ -154,7 +154,7 @@ def stream_remote_polling(spark: SparkSession, tables_dir: str, out_dir: str | N
     t = Tables(spark, tables_dir)
     done_log = (t.transfer_events.where((F.lower("event") == "fetch") & (F.lower("outcome") == "success"))
                 .select("uri"))
-    stream = table_stream(spark, tables_dir, "remote_listing")
+    stream = table_stream(spark, tables_dir, "remote_listing", BACKLOG_FILES)
 
     def poll(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -165,18 +165,17 @@ def stream_remote_polling(spark: SparkSession, tables_dir: str, out_dir: str | N
                  .withColumn("uri", F.concat(F.lit("ftp://"), "host", "dir", F.lit("/"), "name")))
         write_batch(ready, f"{out}/pending", batch_id)
         pending = current_remote(read_batches(s, f"{out}/pending", before=batch_id + 1).drop("batch"))
-        for turn in count():
-            tried = done_log
-            if folder_exists(receipts):
-                prior = s.read.parquet(receipts)
-                tried = tried.unionByName(prior.where((F.col("route") == "success") | (F.col("batch") == batch_id)).select("uri"))
-            todo = L.cap_per_directory(pending.join(tried.distinct(), "uri", "left_anti"), per_directory)
-            if todo.isEmpty():
-                break
-            reqs = todo.select(F.col("entry_id").alias("order_id"), "host", F.lit(None).cast("int").alias("port"),
-                               F.concat("dir", F.lit("/"), "name").alias("remote_path"), "uri")
-            got = fetch_remote(reqs.drop("uri"), opener).join(reqs.select("order_id", "uri"), "order_id")
-            write_batch(got, f"{receipts}/turn={turn}", batch_id)
+        fetched = done_log
+        if folder_exists(receipts):
+            fetched = fetched.unionByName(s.read.parquet(receipts).where((F.col("route") == "success") & (F.col("batch") < batch_id)).select("uri"))
+        place = F.row_number().over(Window.partitionBy("host", "dir").orderBy("name"))
+        plan = pending.join(fetched.distinct(), "uri", "left_anti").withColumn("turn", F.floor((place - 1) / per_directory).cast("int"))
+        write_batch(plan, f"{out}/plan", batch_id, "turn")
+        for turn in partition_values(f"{out}/plan/batch={batch_id:08d}", "turn"):
+            todo = s.read.schema(plan.drop("turn").schema).parquet(f"{out}/plan/batch={batch_id:08d}/turn={turn}")
+            got = fetch_remote(todo.select(F.col("entry_id").alias("order_id"), "host", F.lit(None).cast("int").alias("port"),
+                                           F.concat("dir", F.lit("/"), "name").alias("remote_path")), opener)
+            write_batch(got.withColumn("uri", F.concat(F.lit("ftp://"), "host", "remote_path")), f"{receipts}/turn={turn}", batch_id)
 
     run(stream.writeStream.foreachBatch(poll), f"{out}/checkpoint", trigger)
     if folder_exists(receipts):

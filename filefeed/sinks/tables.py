@@ -114,12 +114,16 @@ def write_routes(result: DataFrame, out_dir: str, route_col: str = "route") -> d
     return {r: written.where(written[route_col] == r) for r in routes}
 
 
+def partition_values(table_dir: str, column: str) -> list[int]:
+    """The values of a whole-number column that a table's folders are named by, in order."""
+    fs, base = filesystem(table_dir)
+    prefix = f"{column}="
+    return sorted(int(e.base_name.removeprefix(prefix)) for e in fs.get_file_info(pafs.FileSelector(base)) if e.base_name.startswith(prefix))
+
+
 def batch_ids(table_dir: str) -> list[int]:
     """The micro-batches that a per-batch table holds, in order."""
-    if not folder_exists(table_dir):
-        return []
-    fs, base = filesystem(table_dir)
-    return sorted(int(e.base_name[6:]) for e in fs.get_file_info(pafs.FileSelector(base)) if e.base_name.startswith("batch="))
+    return partition_values(table_dir, "batch") if folder_exists(table_dir) else []
 
 
 def read_batches(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
@@ -136,11 +140,11 @@ def batch_committed(table_dir: str, batch_id: int) -> bool:
     return fs.get_file_info(marker).type == pafs.FileType.File
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``table_dir/batch=N`` exactly once.
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, *partition_by: str) -> None:
+    """Write one micro-batch's rows to ``table_dir/batch=N`` exactly once, in folders by ``partition_by``.
 
     A batch replayed after a restart finds its committed folder and writes nothing,
     so nothing is ever overwritten or removed.
     """
     if not batch_committed(table_dir, batch_id):
-        df.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/batch={batch_id:08d}")
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{table_dir.rstrip('/')}/batch={batch_id:08d}")

@@ -83,3 +83,19 @@ def test_no_file_is_lost_to_the_cap_or_a_failed_fetch(spark, scratch):
     stream_remote_polling(spark, tables, f"{scratch}/out", per_directory=2, opener=opener)
     saved = spark.read.parquet(f"{scratch}/out/receipts").where("route = 'success'").collect()
     assert sorted(bytes(r.content) for r in saved) == [f"data for /pub/{n}.txt".encode() for n in "abcdef"]
+
+
+def test_one_poll_takes_all_listings_and_tries_each_file_once(spark, scratch):
+    def opener(host, port):
+        raise OSError("no route")
+
+    at, kinds = F.to_timestamp(F.lit("2026-03-10 00:00:00")), {f.name: f.dataType for f in SCHEMAS["remote_listing"].fields}
+    made_up = {"entry_id": F.col("id"), "host": F.lit("h.invalid"), "dir": F.lit("/pub"), "name": F.concat(F.col("id"), F.lit(".txt")),
+               "is_dir": F.lit(False), "is_link": F.lit(False), "modified_at": at, "listed_at": at + F.expr("interval 1 hour")}
+    for part in range(3):
+        spark.range(part * 3, part * 3 + 3, numPartitions=1).select(
+            *[made_up.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()]).write.mode("append").parquet(
+            f"{scratch}/tables/remote_listing.parquet")
+    spark.createDataFrame([], SCHEMAS["transfer_events"]).write.parquet(f"{scratch}/tables/transfer_events.parquet")
+    tried = stream_remote_polling(spark, f"{scratch}/tables", f"{scratch}/out", per_directory=4, opener=opener)
+    assert sorted(r.order_id for r in tried.where("route = 'comms.failure'").collect()) == list(range(9))
