@@ -12,7 +12,7 @@ from filefeed.operators.dedupe import first_per_key
 from filefeed.session import fresh_dir, use_utc
 from filefeed.sinks.tables import batch_ids, read_batches, write_batch
 from filefeed.streaming.jobs import run
-from filefeed.streaming.sources import table_stream
+from filefeed.streaming.sources import BACKLOG_FILES, table_stream
 
 MINUTE_US = 60_000_000
 TAKEN = "file_id long, full_path string, polled_at timestamp, size long, md5 string"
@@ -52,13 +52,15 @@ def poll_landing_folder(spark: SparkSession, tables_dir: str, out_dir: str | Non
     use_utc(spark)
     out = out_dir or fresh_dir(spark, "landing_poll")
     arrivals, waiting, settled, taken = (f"{out}/{name}" for name in ("arrivals", "waiting", "settled", "taken"))
-    stream = table_stream(spark, tables_dir, "landed_files").where(~F.col("filename").startswith("."))
+    stream = table_stream(spark, tables_dir, "landed_files", BACKLOG_FILES).where(~F.col("filename").startswith("."))
 
     def take(s: SparkSession, rows: DataFrame, part: str, batch_id: int) -> None:
         """Record settled files, then save those taken with their bytes."""
         write_batch(rows.where("settled").drop("settled"), f"{settled}/part={part}", batch_id)
         done = s.read.parquet(f"{settled}/part={part}/batch={batch_id:08d}").where("polled_at IS NOT NULL")
-        content = read_batches(s, arrivals).select("file_id", F.col("batch").alias("arrived_in"), "content")
+        # Only the batches that these files arrived in are read for their bytes.
+        arrived_in = [r[0] for r in done.select("arrived_in").distinct().collect()]
+        content = read_batches(s, arrivals).where(F.col("batch").isin(arrived_in)).select("file_id", F.col("batch").alias("arrived_in"), "content")
         write_batch(done.join(content, ["arrived_in", "file_id"]).withColumn("md5", F.md5("content")),
                     f"{taken}/part={part}", batch_id)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filefeed.plans.outbound import stream_remote_polling
 from filefeed.sources.tables import SCHEMAS
+from filefeed.streaming.landing_poll import poll_landing_folder
 
 
 def test_each_file_fetched_once_across_restarts(spark, scratch):
@@ -99,3 +100,13 @@ def test_one_poll_takes_all_listings_and_tries_each_file_once(spark, scratch):
     spark.createDataFrame([], SCHEMAS["transfer_events"]).write.parquet(f"{scratch}/tables/transfer_events.parquet")
     tried = stream_remote_polling(spark, f"{scratch}/tables", f"{scratch}/out", per_directory=4, opener=opener)
     assert sorted(r.order_id for r in tried.where("route = 'comms.failure'").collect()) == list(range(9))
+
+
+def test_landing_polls_see_files_of_the_table_that_overlap_in_time(spark, scratch):
+    """Made-up arrivals: file 2 replaces file 1 before any poll, but comes in a later file of the table."""
+    for rows in ([(1, "a", "2026-03-01 08:00:10"), (3, "b", "2026-03-05 08:00:00")], [(2, "a", "2026-03-01 08:01:00")]):
+        landed = F.to_timestamp("landed_at")
+        spark.createDataFrame(rows, "file_id long, filename string, landed_at string").select(
+            "file_id", "filename", F.lit("/in/").alias("absolute_path"), landed.alias("landed_at"), landed.alias("modified_at"),
+            F.lit(1).cast("long").alias("size"), F.lit(b"x").alias("content")).coalesce(1).write.mode("append").parquet(f"{scratch}/landed_files.parquet")
+    assert sorted(r.file_id for r in poll_landing_folder(spark, scratch, f"{scratch}/out").collect()) == [2, 3]
