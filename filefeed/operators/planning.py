@@ -82,9 +82,8 @@ def plan_deliveries(rows: DataFrame, existing: DataFrame, quota_levels: list[int
         thresholds = materialize(kth if thresholds is None else thresholds.unionByName(kth))
 
     def passes(df: DataFrame, pos: str) -> DataFrame:
-        if thresholds is None:
-            return df.withColumn("_pass", F.lit(True))
-        j = df.join(thresholds, ["dir", "_q"], "left")
+        # Existing entries alone can reach a quota, also where no row brings a new name.
+        j = df.withColumn("_t", F.lit(None).cast("long")) if thresholds is None else df.join(thresholds, ["dir", "_q"], "left")
         return (j.withColumn("_pass", F.col(pos) <= _threshold(F.col("_t"), F.col("_q"), F.col("_e")))
                 .drop("_t"))
 

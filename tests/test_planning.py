@@ -48,6 +48,11 @@ def test_documented_example(spark):
     assert run(spark, rows, {"/d/": {"a"}}) == {1: "replace", 2: "write", 3: "failure", 4: "failure"}
 
 
+def test_existing_entries_alone_reach_a_quota(spark):
+    row = dict(file_id=1, dir="/d/", filename="a", quota=1, create_dirs=False, conflict="replace")
+    assert run(spark, [row], {"/d/": {"a"}}) == {1: "failure"}
+
+
 row_st = st.fixed_dictionaries({
     "dir": st.sampled_from(["/a/", "/b/", "/c/"]),
     "filename": st.sampled_from(["x", "y", "z", "w", "v", "X"]),
