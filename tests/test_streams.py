@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filefeed.functions import names as N
 from filefeed.streaming.jobs import (stream_feed_hour_counts, stream_hourly_bundles, stream_ingest_files,
                                      stream_late_file_alerts)
-from filefeed.sinks.tables import read_current, read_manifest, upsert
+from filefeed.sinks.tables import batch_ids, read_current, read_manifest, upsert
 from filefeed.sources.tables import Tables
 from filefeed.streaming.sources import table_stream
 
@@ -132,3 +132,13 @@ def test_bundles_hold_the_files_of_tables_that_overlap_in_time(spark, scratch):
                               ).withColumn("landed_at", F.to_timestamp("landed_at")).coalesce(1).write.mode("append").parquet(f"{scratch}/landed_files.parquet")
     got = stream_hourly_bundles(spark, scratch, f"{scratch}/out")
     assert [r.files for r in got.orderBy("window_start").collect()] == [3, 3, 3]
+
+
+def several_files(spark, sf001, scratch):
+    spark.read.parquet(f"{sf001}/landed_files.parquet").limit(300).repartition(4).write.parquet(f"{scratch}/landed_files.parquet")
+
+
+def test_alerts_of_several_files_are_sent_in_one_batch(spark, sf001, scratch):
+    several_files(spark, sf001, scratch)
+    stream_late_file_alerts(spark, scratch, f"{scratch}/out")
+    assert batch_ids(f"{scratch}/out/monitoring") == [0]
