@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filefeed.functions import names as N
 from filefeed.streaming.jobs import (stream_feed_hour_counts, stream_hourly_bundles, stream_ingest_files,
                                      stream_late_file_alerts)
-from filefeed.sinks.tables import batch_ids, read_current, read_manifest, upsert
+from filefeed.sinks.tables import batch_ids, read_current, read_manifest, upsert, versions
 from filefeed.sources.tables import Tables
 from filefeed.streaming.sources import table_stream
 
@@ -142,3 +142,11 @@ def test_alerts_of_several_files_are_sent_in_one_batch(spark, sf001, scratch):
     several_files(spark, sf001, scratch)
     stream_late_file_alerts(spark, scratch, f"{scratch}/out")
     assert batch_ids(f"{scratch}/out/monitoring") == [0]
+
+
+def test_several_files_are_merged_into_the_ingested_files_at_once(spark, sf001, scratch):
+    several_files(spark, sf001, scratch)
+    stream_ingest_files(spark, scratch, f"{scratch}/out")
+    assert versions(f"{scratch}/out/ingested") == [1]
+    stream_ingest_files(spark, scratch, f"{scratch}/one", max_files_per_trigger=1)
+    assert versions(f"{scratch}/one/ingested") == [1, 2, 3, 4]
