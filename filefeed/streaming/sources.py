@@ -2,36 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from filefeed.sources.tables import SCHEMAS
 
 
-FILES_PER_TASK = 4
-# For jobs whose clock follows the arrivals: one batch takes the whole backlog, as files that overlap in
-# time must not fall behind the clock of an earlier batch.
+# One batch takes the whole backlog, up to this many files: each batch has a fixed cost, for its state and its
+# writes, and files that overlap in time must not fall behind the clock of an earlier batch.
 BACKLOG_FILES = 10_000
 
 
-def files_per_batch(spark: SparkSession) -> int:
-    """How many files a micro-batch takes by default: some for each task that the session runs at
-    once, so that all cores work and the fixed cost of a batch is shared."""
-    try:
-        return FILES_PER_TASK * spark.sparkContext.defaultParallelism
-    except PySparkException:
-        return FILES_PER_TASK * 8  # Spark Connect does not tell
-
-
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files of table ``name`` under ``tables_dir``.
 
     New files of the table are picked up as they appear, at most ``max_files_per_trigger``
-    (default: ``files_per_batch``) per micro-batch; the checkpoint records which were read.
+    (default: ``BACKLOG_FILES``) per micro-batch; the checkpoint records which were read.
     """
     root = tables_dir.rstrip("/")
     return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger or files_per_batch(spark))
+            .option("maxFilesPerTrigger", max_files_per_trigger or BACKLOG_FILES)
             .option("basePath", root)
             .parquet(f"{root}/{name}.parque[t]"))
 

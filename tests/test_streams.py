@@ -150,3 +150,17 @@ def test_several_files_are_merged_into_the_ingested_files_at_once(spark, sf001,
     assert versions(f"{scratch}/out/ingested") == [1]
     stream_ingest_files(spark, scratch, f"{scratch}/one", max_files_per_trigger=1)
     assert versions(f"{scratch}/one/ingested") == [1, 2, 3, 4]
+
+
+def many_files(spark, scratch):
+    """Made-up arrivals in 20 files of the table, more than one batch per core would take."""
+    rows = [(i, "F", f"Z_A_I_58476_20260301000000_O_{i}.BIN", "d/", "/in/20260301/", i) for i in range(20)]
+    table = spark.createDataFrame(rows, "file_id long, feed string, filename string, path string, absolute_path string, size long")
+    (table.withColumn("landed_at", F.lit("2026-03-02").cast("timestamp")).repartitionByRange(20, "file_id")
+     .write.parquet(f"{scratch}/landed_files.parquet"))
+
+
+def test_a_backlog_of_many_files_is_ingested_at_once(spark, scratch):
+    many_files(spark, scratch)
+    assert stream_ingest_files(spark, scratch, f"{scratch}/out").count() == 20
+    assert versions(f"{scratch}/out/ingested") == [1]
