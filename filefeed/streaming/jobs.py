@@ -19,7 +19,7 @@ from filefeed.operators import bundles as B
 from filefeed.session import fresh_dir, state_on_disk, use_utc
 from filefeed.sinks.archives import write_zip_bundles
 from filefeed.sinks.files import folder_exists
-from filefeed.sinks.tables import batch_committed, read_batches, read_current, upsert, write_batch
+from filefeed.sinks.tables import batch_committed, read_batches, read_current, read_or_empty, upsert, write_batch
 from filefeed.sources.tables import Tables
 from filefeed.streaming.sources import BACKLOG_FILES, table_stream
 
@@ -58,16 +58,6 @@ def _not_yet_written(batch: DataFrame, folder: str, key: str, batch_id: int) ->
     return batch if earlier is None else batch.join(earlier.select(key), key, "left_anti")
 
 
-def _first_per_key(spark: SparkSession, folder: str, key: str, schema: str, order: list[str]) -> DataFrame:
-    """Per key, the smallest row (by ``order``) over every emitted batch."""
-    rows = read_batches(spark, folder)
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    first = rows.groupBy(key).agg(F.min(F.struct(*order, *[c for c in rows.columns
-                                                            if c not in order + [key, "batch"]])).alias("r"))
-    return first.select(key, "r.*")
-
-
 def ingest_stream(stream: DataFrame) -> DataFrame:
     """Per visible full path, the earliest row so far (ties: smaller file_id), in update mode."""
     rows = stream.where(F.col("filename").rlike(VISIBLE)).withColumn("full_path", N.full_path())
@@ -120,10 +110,7 @@ def stream_late_file_alerts(spark: SparkSession, tables_dir: str, out_dir: str |
                     f"{out}/monitoring", batch_id)
 
     run(first.writeStream.outputMode("update").foreachBatch(emit), f"{out}/checkpoint", trigger)
-    rows = _first_per_key(spark, f"{out}/first_rows", "file_id",
-                          "file_id long, landed_at timestamp, feed string, filename string", ["landed_at"])
-    alerts = rows.withColumn("lag_hours", lag.cast("long")).where(F.col("lag_hours") > late_after_hours)
-    return alerts.select([f.name for f in ALERT.fields])
+    return read_or_empty(spark, f"{out}/monitoring", ALERT).select(*ALERT.names)
 
 
 # ---------------------------------------------------------------- dashboard upserts

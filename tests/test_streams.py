@@ -164,3 +164,9 @@ def test_a_backlog_of_many_files_is_ingested_at_once(spark, scratch):
     many_files(spark, scratch)
     assert stream_ingest_files(spark, scratch, f"{scratch}/out").count() == 20
     assert versions(f"{scratch}/out/ingested") == [1]
+
+
+def test_alerts_of_a_backlog_of_many_files_are_sent_at_once(spark, scratch):
+    many_files(spark, scratch)
+    assert {r.lag_hours for r in stream_late_file_alerts(spark, scratch, f"{scratch}/out").collect()} == {24}
+    assert batch_ids(f"{scratch}/out/monitoring") == [0]
