@@ -6,6 +6,7 @@ import sys
 from datetime import datetime, timedelta, timezone
 
 from pyspark import cloudpickle
+from pyspark.sql import GroupedData
 
 from filefeed.session import STATE_STORE
 from filefeed.streaming.late_bundles import stream_bundles_with_late_files, waiting_files
@@ -68,3 +69,21 @@ def test_runs_whatever_state_store_the_session_uses(spark, scratch):
         assert spark.conf.get(STATE_STORE) == other
     finally:
         spark.conf.set(STATE_STORE, before)
+
+
+def test_later_batches_replace_files_that_wait_or_were_packed(spark, scratch):
+    """Arrivals of one path in three batches: file 3 replaces 2 while it waits, 4 lands late, before 3 was packed."""
+    out, now = f"{scratch}/out", {"availableNow": True}
+    arrive(spark, scratch, (1, "a", "0:50", "1:10"), (2, "a", "0:50", "3:10"), (9, "z", "0:50", "3:20"))
+    assert packed(stream_bundles_with_late_files(spark, scratch, out, lateness=timedelta(0), trigger=now)) == {1: 1}
+    arrive(spark, scratch, (3, "a", "0:50", "3:40"), (2, "a", "0:50", "3:50"), (1, "a", "0:50", "1:05"), (10, "z", "0:50", "4:30"))
+    assert packed(stream_bundles_with_late_files(spark, scratch, out, lateness=timedelta(0), trigger=now)) == {1: 1, 3: 3, 9: 3}
+    arrive(spark, scratch, (4, "a", "0:50", "3:30"), (11, "y", "0:50", "6:30"))
+    assert packed(stream_bundles_with_late_files(spark, scratch, out, lateness=timedelta(0), trigger=now)) == {1: 1, 3: 3, 9: 3, 10: 4}
+
+
+def test_the_state_needs_no_python_process_beside_the_session(spark, scratch, monkeypatch):
+    """Spark starts one for ``transformWithState``, which cannot run everywhere."""
+    monkeypatch.setattr(GroupedData, "transformWithState", None)
+    arrive(spark, scratch, (1, "a", "0:50", "1:10"))
+    assert packed(stream_bundles_with_late_files(spark, scratch, f"{scratch}/out")) == {1: 1}
