@@ -153,6 +153,21 @@ def test_contradicting_targets_end_early(spark):
     assert found == pytest.approx({"x": 1.8, "y": 0.2})
 
 
+def test_more_turns_over_few_cells_need_no_more_jobs(spark, monkeypatch):
+    cells = spark.createDataFrame([(a, b, 10 + 7 * (a == b)) for a in "xyz" for b in "xyz"], "a string, b string, tokens long").repartition(3)
+    targets = {m: spark.createDataFrame([("x", 0.5), ("y", 0.3), ("z", 0.2)], f"{m} string, share double") for m in "ab"}
+    jobs = []
+    for turns in (1, 6):
+        monkeypatch.setattr(mixing, "TURNS", turns)
+        spark.sparkContext.setJobGroup(f"{turns} turns", "")
+        found = mixing.fit_weights(cells, targets, most_turns=1).collect()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{turns} turns")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    for m in "ab":
+        assert sum(r.tokens * r.weight for r in found if r[m] == "x") == pytest.approx(0.5 * 111, rel=2e-3)
+    assert jobs[0] == jobs[1]
+
+
 def test_a_rare_value_does_not_thin_out_the_others(spark):
     rows = [(i, "en" if i % 4 else "de", 1000) for i in range(4000)] + [(4000, "fo", 1)]
     table = spark.createDataFrame(rows, "doc_id long, lang string, n_tokens long")
