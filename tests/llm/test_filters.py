@@ -203,3 +203,11 @@ def test_topic_numbers_do_not_depend_on_partitions(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     one, other = ({r.doc_id: r.topic for r in mixing.with_topic(table.repartition(n), topics=3).collect()} for n in (2, 5))
     assert one == other and len(set(one.values())) == 3
+
+
+def test_topics_without_keeping_the_texts(spark):
+    subjects = ("ship sail harbour anchor", "bread oven flour yeast", "goal match player league")
+    table = spark.createDataFrame([(i, subjects[i % 3]) for i in range(30)], "doc_id long, text string").coalesce(1)
+    whole, slim = (mixing.with_topic(table, topics=3, keep_text=keep) for keep in (True, False))
+    assert slim.columns == ["doc_id", "n_tokens", "topic"]
+    assert sorted(slim.collect()) == sorted(whole.drop("text").collect())
